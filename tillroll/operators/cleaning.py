@@ -82,9 +82,13 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
 
 
 def checked_orders(first_rows: DataFrame) -> DataFrame:
-    """First order rows with parsed ids, quantity and date, and their reject reason."""
+    """First order rows with parsed ids, quantity and date, and their reject reason.
+
+    Helper columns of the input (names starting with '_') are carried along.
+    """
     quantity = coerce_quantity("quantity")
     order_date = coerce_date("order_date")
+    carried = [c for c in first_rows.columns if c.startswith("_")]
     return first_rows.select(
         missing_to_null("order_id").alias("order_id"),
         missing_to_null("customer_id").alias("customer_id"),
@@ -93,7 +97,9 @@ def checked_orders(first_rows: DataFrame) -> DataFrame:
         order_date.alias("order_date"),
         "batch_id",
         "line_no",
+        "landed_at",
         order_reject_reason(quantity, order_date).alias("reject_reason"),
+        *carried,
     )
 
 
@@ -101,7 +107,8 @@ def clean_orders(raw_orders: DataFrame) -> DataFrame:
     """First row per order id, then drop missing quantities, bad dates and
     non-positive quantities, in that order.
 
-    quantity is the parsed number, not yet truncated (2.7 and 0.5 stay).
+    quantity is the parsed number, not yet truncated (2.7 and 0.5 stay);
+    batch_id, line_no and landed_at locate the kept raw row.
     """
     return (
         checked_orders(keep_first(raw_orders, "order_id"))
