@@ -32,10 +32,20 @@ MISSING_TOKENS = (
 )
 
 
+_token_literals: list[Column] = []
+
+
+def _tokens() -> list[Column]:
+    """The tokens as literal columns, built once per process and shared."""
+    if not _token_literals:
+        _token_literals.extend(F.lit(t) for t in MISSING_TOKENS)
+    return _token_literals
+
+
 def missing_to_null(c: Column | str) -> Column:
     """The text value, or NULL when it is NULL or a placeholder token."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(~c.isin(*MISSING_TOKENS), c)
+    return F.when(~c.isin(*_tokens()), c)
 
 
 def is_missing(c: Column | str) -> Column:

@@ -332,14 +332,9 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_etl_full_load(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
-    """Build, store and verify the sales table; return it as stored.
-
-    The rejected order rows are written beside the table, in
-    `<table_path>_rejected`.
-    """
+    """Build, store and verify the sales table; return it as stored."""
     path = table_path or run_dir(spark, "sales_summary")
-    result = run_full_load(spark, _raw(spark, folder), path, rejected_path=f"{path}_rejected")
-    return result.sales
+    return run_full_load(spark, _raw(spark, folder), path).sales
 
 
 def rejected_orders_quarantine(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:

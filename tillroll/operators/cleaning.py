@@ -20,6 +20,11 @@ from tillroll.functions import (
 )
 from tillroll.operators.dedup import keep_first
 
+#: Raw columns cleaning reads; only these travel through the deduplication.
+CUSTOMER_INPUT = ("customer_id", "customer_name", "city", "signup_date", "batch_id", "line_no")
+PRODUCT_INPUT = ("product_id", "product_name", "category", "price", "batch_id", "line_no")
+ORDER_INPUT = ("order_id", "customer_id", "product_id", "quantity", "order_date", "batch_id", "line_no")
+
 #: Order reject reasons in the order the rules apply; the first failing rule wins.
 ORDER_RULES = ("missing_quantity", "bad_date", "non_positive")
 
@@ -70,7 +75,7 @@ def clean_customers(raw_customers: DataFrame) -> DataFrame:
     customer_name stays as stored (untrimmed), city is normalized, and a bad
     signup date or city never drops the row.
     """
-    return customer_dimension(keep_first(raw_customers, "customer_id"))
+    return customer_dimension(keep_first(raw_customers.select(*CUSTOMER_INPUT), "customer_id"))
 
 
 def clean_products(raw_products: DataFrame) -> DataFrame:
@@ -78,17 +83,18 @@ def clean_products(raw_products: DataFrame) -> DataFrame:
 
     Zero and negative prices stay; name and category are as stored.
     """
-    return product_dimension(keep_first(raw_products, "product_id"))
+    return product_dimension(keep_first(raw_products.select(*PRODUCT_INPUT), "product_id"))
 
 
 def checked_orders(first_rows: DataFrame) -> DataFrame:
     """First order rows with parsed ids, quantity and date, and their reject reason.
 
-    Helper columns of the input (names starting with '_') are carried along.
+    Helper columns of the input (names starting with '_') and landed_at, when
+    present, are carried along.
     """
     quantity = coerce_quantity("quantity")
     order_date = coerce_date("order_date")
-    carried = [c for c in first_rows.columns if c.startswith("_")]
+    carried = [c for c in first_rows.columns if c.startswith("_") or c == "landed_at"]
     return first_rows.select(
         missing_to_null("order_id").alias("order_id"),
         missing_to_null("customer_id").alias("customer_id"),
@@ -97,21 +103,22 @@ def checked_orders(first_rows: DataFrame) -> DataFrame:
         order_date.alias("order_date"),
         "batch_id",
         "line_no",
-        "landed_at",
         order_reject_reason(quantity, order_date).alias("reject_reason"),
         *carried,
     )
 
 
-def clean_orders(raw_orders: DataFrame) -> DataFrame:
+def clean_orders(raw_orders: DataFrame, keep_landed_at: bool = False) -> DataFrame:
     """First row per order id, then drop missing quantities, bad dates and
     non-positive quantities, in that order.
 
     quantity is the parsed number, not yet truncated (2.7 and 0.5 stay);
-    batch_id, line_no and landed_at locate the kept raw row.
+    batch_id and line_no (and landed_at if asked for) locate the kept raw row.
+    Only the columns cleaning needs travel through the deduplication.
     """
+    cols = [*ORDER_INPUT, "landed_at"] if keep_landed_at else list(ORDER_INPUT)
     return (
-        checked_orders(keep_first(raw_orders, "order_id"))
+        checked_orders(keep_first(raw_orders.select(*cols), "order_id"))
         .where(F.col("reject_reason").isNull())
         .drop("reject_reason")
     )

@@ -7,6 +7,11 @@ the cluster instead: it range-partitions by the sort key, sorts within each
 partition, counts the rows of each partition (a table with one row per
 partition, the only thing broadcast), and adds each partition's offset to
 the row's index inside it.
+
+The range-sorted rows are written, with their partition and index, as a
+table in the cluster's shared folder before they are counted and numbered:
+range bounds come from sampling, so both uses must read the very same
+stored ids rather than recompute them.  The write also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import run_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -30,6 +37,16 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, name: str = "position"
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def rank_groups(groups: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Position 1..n of aggregated groups of a small, bounded set (categories, months).
+
+    The groups meet in one task, so use this only where the number of groups
+    is bounded by the domain (a product catalogue's categories, the calendar's
+    months), never for per-customer or per-order rows; with_position serves those.
+    """
+    return groups.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -45,8 +62,9 @@ def with_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    rid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_rid", rid).withColumns(
+    path = run_dir(spark, "positions")
+    ranged.withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path).withColumns(
         {
             "_part": F.shiftright(F.col("_rid"), _LOCAL_BITS),
             "_idx": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import missing_to_null
 from tillroll.operators.cleaning import (
+    CUSTOMER_INPUT,
+    ORDER_INPUT,
     ORDER_RULES,
+    PRODUCT_INPUT,
     checked_orders,
     customer_reject_reason,
     product_reject_reason,
@@ -41,11 +44,11 @@ def dimension_audit(raw: dict[str, DataFrame]) -> DataFrame:
     and kept = raw_rows - removed.
     """
     parts = []
-    for source, key, reason in (
-        ("customers", "customer_id", customer_reject_reason()),
-        ("products", "product_id", product_reject_reason()),
+    for source, key, cols, reason in (
+        ("customers", "customer_id", CUSTOMER_INPUT, customer_reject_reason()),
+        ("products", "product_id", PRODUCT_INPUT, product_reject_reason()),
     ):
-        firsts = keep_first(raw[source], key, count_rows=True)
+        firsts = keep_first(raw[source].select(*cols), key, count_rows=True)
         parts.append(
             firsts.agg(
                 F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw_rows"),
@@ -69,7 +72,7 @@ def order_audit(raw_orders: DataFrame) -> DataFrame:
 
     raw_rows = duplicates + missing_quantity + bad_date + non_positive + kept.
     """
-    checked = checked_orders(keep_first(raw_orders, "order_id", count_rows=True))
+    checked = checked_orders(keep_first(raw_orders.select(*ORDER_INPUT), "order_id", count_rows=True))
     reason = F.col("reject_reason")
     return checked.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw_rows"),
@@ -94,7 +97,7 @@ def orphan_orders(clean: CleanTables) -> DataFrame:
 
 def _order_stage_counts(raw: dict[str, DataFrame], clean: CleanTables) -> DataFrame:
     """One row: raw, deduplicated, clean, orphaned and loaded order rows."""
-    firsts = checked_orders(keep_first(raw["orders"], "order_id", count_rows=True)).agg(
+    firsts = checked_orders(keep_first(raw["orders"].select(*ORDER_INPUT), "order_id", count_rows=True)).agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw"),
         F.count(F.lit(1)).alias("deduplicated"),
         _count_if(F.col("reject_reason").isNull()).alias("clean"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import aggregates as agg
-from tillroll.operators.ranking import top_n, with_position
+from tillroll.operators.ranking import rank_groups, top_n, with_position
 from tillroll.operators.shares import in_units, ratio_to_max, share_of_total, top_n_with_other
 
 #: Bar widths of the text report: categories and months.
@@ -56,7 +56,7 @@ def best_products(sales: DataFrame, n: int = 5, with_category: bool = False) ->
 
 def category_revenue(sales: DataFrame) -> DataFrame:
     """Insight 4: revenue per non-null category with its position, largest first."""
-    ranked = with_position(agg.category_totals(sales), [F.desc("total_amount"), F.asc("category")])
+    ranked = rank_groups(agg.category_totals(sales), [F.desc("total_amount"), F.asc("category")])
     return ranked.select("category", "total_amount", F.col("position").cast("int").alias("position"))
 
 
@@ -140,7 +140,7 @@ def insights_report(sales: DataFrame) -> DataFrame:
         rows("cat_revenue", category_revenue(sales), "category", "total_amount"),
         rows(
             "monthly",
-            with_position(agg.monthly_trend(sales), [F.asc("order_month")]),
+            rank_groups(agg.monthly_trend(sales), [F.asc("order_month")]),
             "order_month",
             "total_amount",
         ),

@@ -25,7 +25,7 @@ def late_orders(raw: dict[str, DataFrame], days: int = LATE_AFTER_DAYS) -> DataF
     """Per month: sales rows, rows that landed more than `days` days after the
     order date (by UTC landing day), and their revenue.
     """
-    sales = join_sales(clean_all(raw), keep=("landed_at",))
+    sales = join_sales(clean_all(raw, keep_landed_at=True), keep=("landed_at",))
     late = F.datediff(utc_day("landed_at"), F.col("order_date")) > days
     return sales.groupBy("order_month").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import (
+    CUSTOMER_INPUT,
+    ORDER_INPUT,
     ORDER_RULES,
+    PRODUCT_INPUT,
     checked_orders,
     customer_dimension,
     customer_reject_reason,
@@ -51,13 +54,13 @@ def observed_clean(raw: dict[str, DataFrame]) -> tuple[CleanTables, dict[str, Ob
     """Clean tables whose drop counts per cause are observed when they run."""
     obs = {s: Observation(f"{s}_drops") for s in ("customers", "products", "orders")}
     customers = customer_dimension(
-        _observed_dimension(raw["customers"], "customer_id", customer_reject_reason(), obs["customers"])
+        _observed_dimension(raw["customers"].select(*CUSTOMER_INPUT), "customer_id", customer_reject_reason(), obs["customers"])
     )
     products = product_dimension(
-        _observed_dimension(raw["products"], "product_id", product_reject_reason(), obs["products"])
+        _observed_dimension(raw["products"].select(*PRODUCT_INPUT), "product_id", product_reject_reason(), obs["products"])
     )
     reason = F.col("reject_reason")
-    checked = checked_orders(keep_first(raw["orders"], "order_id", count_rows=True)).observe(
+    checked = checked_orders(keep_first(raw["orders"].select(*ORDER_INPUT), "order_id", count_rows=True)).observe(
         obs["orders"],
         F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
         F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("duplicates"),

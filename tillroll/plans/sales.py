@@ -28,12 +28,12 @@ class CleanTables:
     orders: DataFrame
 
 
-def clean_all(raw: dict[str, DataFrame]) -> CleanTables:
+def clean_all(raw: dict[str, DataFrame], keep_landed_at: bool = False) -> CleanTables:
     """Clean customers, products and orders from the raw landing tables."""
     return CleanTables(
         customers=clean_customers(raw["customers"]),
         products=clean_products(raw["products"]),
-        orders=clean_orders(raw["orders"]),
+        orders=clean_orders(raw["orders"], keep_landed_at),
     )
 
 

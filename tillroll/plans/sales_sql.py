@@ -36,10 +36,13 @@ def _fill(template: str, column: str) -> str:
 
 
 QUANTITY_SQL = _fill(_QTY, "quantity")
+PRICE_VALUE_SQL = _fill("(CASE WHEN {isnum} AND TRY_CAST({s} AS DECIMAL(18,2)) IS NOT NULL THEN TRY_CAST({s} AS DOUBLE) END)", "price")
 PRICE_SQL = _fill(_PRICE, "price")
 ORDER_DATE_SQL = _DATE.format("order_date")
 SIGNUP_DATE_SQL = _DATE.format("signup_date")
 CITY_SQL = _CITY.format(s=_STRIP.format(_NA.format("city")))
+NA_CUSTOMER_NAME_SQL = _NA.format("customer_name")
+NA_ORDER_ID_SQL = _NA.format("order_id")
 
 # Raw rows ranked within their key in file order; rn = 1 is the kept row.
 RANKED_CUSTOMERS_SQL = (
@@ -72,7 +75,7 @@ WHERE rn = 1 AND {PRICE_SQL} IS NOT NULL
 # First order rows, parsed, with the first rule each one fails.
 CHECKED_ORDERS_SQL = f"""
 SELECT {_NA.format('order_id')} AS order_id, {_NA.format('customer_id')} AS customer_id,
-       {_NA.format('product_id')} AS product_id, q AS quantity, d AS order_date, batch_id, line_no,
+       {_NA.format('product_id')} AS product_id, q AS quantity, d AS order_date, batch_id, line_no, landed_at,
        CASE WHEN q IS NULL THEN 'missing_quantity' WHEN d IS NULL THEN 'bad_date'
             WHEN q <= 0 THEN 'non_positive' END AS reject_reason
 FROM (SELECT *, {QUANTITY_SQL} AS q, {ORDER_DATE_SQL} AS d FROM ({RANKED_ORDERS_SQL}) r WHERE rn = 1) f
@@ -83,20 +86,25 @@ SELECT order_id, customer_id, product_id, quantity, order_date, batch_id, line_n
 FROM ({CHECKED_ORDERS_SQL}) c WHERE reject_reason IS NULL
 """
 
+VALID_ORDERS_SQL = f"""
+SELECT order_id, customer_id, product_id, quantity, order_date, batch_id, line_no, landed_at
+FROM ({CHECKED_ORDERS_SQL}) c WHERE reject_reason IS NULL
+"""
+
 DEDUP_KEEP_FIRST_SQL = f"""
 SELECT order_id, customer_id, product_id, quantity, order_date, batch_id, line_no, landed_at
 FROM ({RANKED_ORDERS_SQL}) r WHERE rn = 1
 """
 
-# The sales table with the kept row's batch_id and line_no carried along.
+# The sales table with the kept row's batch_id, line_no and landed_at carried along.
 SALES_WITH_POSITION_SQL = f"""
 SELECT o.order_id, o.order_date, strftime(o.order_date, '%Y-%m') AS order_month,
        CAST(year(o.order_date) AS INTEGER) AS order_year,
        o.customer_id, c.customer_name, c.city, o.product_id, p.product_name, p.category,
        CAST(trunc(o.quantity) AS BIGINT) AS quantity, p.price,
        CAST(CAST(trunc(o.quantity) AS DECIMAL(19,0)) * p.price AS DECIMAL(38,2)) AS total_amount,
-       o.batch_id, o.line_no
-FROM ({CLEAN_ORDERS_SQL}) o
+       o.batch_id, o.line_no, o.landed_at
+FROM ({VALID_ORDERS_SQL}) o
 JOIN ({CLEAN_CUSTOMERS_SQL}) c ON o.customer_id IS NOT DISTINCT FROM c.customer_id
 JOIN ({CLEAN_PRODUCTS_SQL}) p ON o.product_id IS NOT DISTINCT FROM p.product_id
 """

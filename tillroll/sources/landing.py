@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, RAW_TABLES
+from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, RAW_TABLES, raw_schema
 
 
 def raw_table_path(folder: str, source: str) -> str:
@@ -21,8 +21,12 @@ def raw_table_path(folder: str, source: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """One raw landing table ('customers', 'products' or 'orders'), by column name."""
-    df = spark.read.parquet(raw_table_path(folder, source))
+    """One raw landing table ('customers', 'products' or 'orders'), by column name.
+
+    The schema is given, so no file footer is read to infer it; Parquet
+    binds columns by name.
+    """
+    df = spark.read.schema(raw_schema(source)).parquet(raw_table_path(folder, source))
     return df.select(*RAW_COLUMNS[source], *META_COLUMNS)
 
 
