@@ -8,6 +8,7 @@ text never trimmed.  Columns are bound by header name, never by position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,28 +26,39 @@ _DIALECT = {
 
 
 def read_csv_landing(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], multiline: bool = False
 ) -> DataFrame:
     """Read landed CSV files as all-text rows with a file order.
 
+    Each path (a file, folder or glob) holds files of one header layout:
+    Spark binds all files of one read to the first file's header, so files
+    whose header names the columns in another order belong in another path.
+    Every path is read on its own and bound by header name, and the results
+    are unioned.
+
     batch_id is the file's modification time in microseconds (files land in
     that order) and line_no increases with the position inside the file, so
     (batch_id, line_no) orders rows as they arrived.  landed_at is the file's
     modification time.  Quoted line breaks need `multiline`, which makes each
     file one task, so it is off unless asked for.
     """
-    reader = spark.read.options(**_DIALECT).option("inferSchema", "false")
-    df = reader.option("multiLine", str(multiline).lower()).csv(path)
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"CSV files at {path} lack columns {missing}")
-    mtime = F.col("_metadata.file_modification_time")
-    return df.select(
-        *[F.col(c).cast("string") for c in columns],
-        F.unix_micros(mtime).alias("batch_id"),
-        F.monotonically_increasing_id().alias("line_no"),
-        mtime.alias("landed_at"),
-    )
+    parts = []
+    for path in [paths] if isinstance(paths, str) else list(paths):
+        reader = spark.read.options(**_DIALECT).option("inferSchema", "false")
+        df = reader.option("multiLine", str(multiline).lower()).csv(path)
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"CSV files at {path} lack columns {missing}")
+        mtime = F.col("_metadata.file_modification_time")
+        parts.append(
+            df.select(
+                *[F.col(c).cast("string") for c in columns],
+                F.unix_micros(mtime).alias("batch_id"),
+                F.monotonically_increasing_id().alias("line_no"),
+                mtime.alias("landed_at"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_sales_csv(sales: DataFrame, path: str) -> None:
