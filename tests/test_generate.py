@@ -1,0 +1,41 @@
+"""Generated raw tables have the planted defects and survive cleaning as planned."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from tillroll.operators.generate import generate_raw_tables
+from tillroll.plans.audit import dimension_audit, order_audit
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    return {k: v.cache() for k, v in generate_raw_tables(spark, as_of=dt.date(2024, 12, 31)).items()}
+
+
+def test_sizes_and_audits(tables):
+    assert {k: v.count() for k, v in tables.items()} == {"customers": 11_000, "products": 11_000, "orders": 10_900}
+    dims = {r.source: r for r in dimension_audit(tables).collect()}
+    # Every copy and twin repeats an id; a twin that lands first costs its id.
+    assert dims["customers"].duplicates == 200 and 0 < dims["customers"].invalid <= 100
+    assert dims["products"].duplicates == 200 and 0 < dims["products"].invalid <= 100
+    assert dims["customers"].raw_rows == 11_000
+    assert tuple(order_audit(tables["orders"]).first()) == (10_900, 100, 25, 0, 50, 10_725)
+
+
+def test_file_order_and_values(tables):
+    orders = tables["orders"]
+    lines = [r.line_no for r in orders.select("line_no").collect()]
+    assert sorted(lines) == list(range(2, 10_902))
+    q = {r.quantity for r in orders.where(~F.col("order_id").startswith("ORD_BAD")).select("quantity").distinct().collect()}
+    assert q == {f"{i}.0" for i in range(1, 21)}
+    dates = orders.where(~F.col("order_id").startswith("ORD_BAD")).agg(F.min("order_date"), F.max("order_date")).first()
+    assert dates[0] >= "2021-01-01" and dates[1] <= "2024-12-31"
+
+
+def test_same_seed_same_tables(spark, tables):
+    again = generate_raw_tables(spark, as_of=dt.date(2024, 12, 31))
+    assert sorted(map(tuple, again["products"].collect())) == sorted(map(tuple, tables["products"].collect()))

@@ -1,0 +1,184 @@
+"""Seeded raw tables of any size, with planted defects, built on spark.range.
+
+The clean base rows come from a hash of (seed, tag, row number), so any
+size is generated in parallel and the same seed gives the same tables on any
+cluster layout.  generate_raw_tables then plants the defects a dirty export
+carries and lays the rows out as one landed file per table, in a seeded
+order.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.hashing import seeded_hash
+from tillroll.operators.sampling import inject_duplicates, inject_invalid_orders, inject_null_twins, shuffle_rows
+from tillroll.schemas import RAW_COLUMNS
+
+# Made-up given names and family names for generated customers.
+FIRST_NAMES = (
+    "Ada", "Bayo", "Chidi", "Dayo", "Efe", "Funmi", "Gbenga", "Hauwa", "Ife", "Jide",
+    "Kemi", "Lola", "Musa", "Ngozi", "Obi", "Remi", "Sade", "Tobi", "Uche", "Zainab",
+)
+LAST_NAMES = (
+    "Adeyemi", "Bello", "Chukwu", "Danjuma", "Eze", "Fashola", "Garba", "Ibekwe", "Johnson", "Kalu",
+    "Lawal", "Mohammed", "Nwosu", "Okafor", "Oyelaran", "Salako", "Tijani", "Udoh", "Yusuf", "Zubair",
+)
+
+# Made-up towns for generated customers.
+CITIES = (
+    "Ashcombe", "Brightwater", "Calder Bay", "Dunmore", "Eastbrook", "Fenwick", "Greyhollow",
+    "Harlow Cross", "Ibenor", "Kestmoor", "Lantry Bay", "Millford", "Nyvell", "Oruvale",
+    "Port Venwick", "Qualis Ford", "Saltmere", "Tovrin", "Ulmside", "Wenlow",
+)
+
+# Generated catalogue: (product name, category, base price).  Made up.
+CATALOGUE = (
+    ("Smartphone Lite", "Phones", 150000.00), ("Smartphone Pro", "Phones", 420000.00),
+    ("Feature Phone", "Phones", 18000.00), ("Phone Charger", "Phones", 6500.00),
+    ("Laptop 14in", "Computing", 520000.00), ("Wireless Mouse", "Computing", 9500.00),
+    ("USB Hub", "Computing", 12000.00), ("Monitor 24in", "Computing", 135000.00),
+    ("Blender", "Kitchen", 38000.00), ("Gas Cooker", "Kitchen", 210000.00),
+    ("Electric Kettle", "Kitchen", 15000.00), ("Rice Cooker", "Kitchen", 42000.00),
+    ("Cotton Shirt", "Apparel", 12000.00), ("Wool Scarf", "Apparel", 8000.00),
+    ("Running Shoes", "Apparel", 45000.00), ("Denim Jeans", "Apparel", 22000.00),
+    ("Bookshelf Speakers", "Home Audio", 95000.00), ("Earbuds", "Home Audio", 25000.00),
+    ("Soundbar", "Home Audio", 160000.00), ("Radio", "Home Audio", 14000.00),
+    ("Rice 5kg", "Grocery", 9000.00), ("Sugar 1kg", "Grocery", 2500.00),
+    ("Cooking Oil 3l", "Grocery", 11000.00), ("Tea Bags", "Grocery", 3000.00),
+    ("Perfume", "Beauty", 30000.00), ("Beard Trimmer", "Beauty", 27000.00),
+    ("Face Cream", "Beauty", 7500.00), ("Hair Dryer", "Beauty", 24000.00),
+    ("Pruning Shears", "Garden", 16000.00), ("Water Hose", "Garden", 19000.00),
+    ("Lawn Mower", "Garden", 310000.00), ("Garden Gloves", "Garden", 4000.00),
+    ("Football", "Sports", 15000.00), ("Yoga Mat", "Sports", 12500.00),
+    ("Dumbbell Set", "Sports", 58000.00), ("Bicycle", "Sports", 240000.00),
+    ("Office Chair", "Furniture", 85000.00), ("Bookshelf", "Furniture", 70000.00),
+    ("Desk Lamp", "Furniture", 11000.00), ("Coffee Table", "Furniture", 64000.00),
+    ("Story Book", "Books", 5000.00), ("Cook Book", "Books", 9000.00),
+    ("Atlas", "Books", 14000.00), ("Dictionary", "Books", 8500.00),
+    ("Toy Car", "Toys", 7000.00), ("Puzzle", "Toys", 6000.00),
+    ("Doll House", "Toys", 36000.00), ("Board Game", "Toys", 13000.00),
+    ("Smart Watch", "Wearables", 98000.00), ("Fitness Band", "Wearables", 33000.00),
+)
+
+ORDER_START = dt.date(2021, 1, 1)
+ORDER_DAYS = 4 * 365 + 1  # 2021-01-01 to 2024-12-31
+
+
+def _pick(values: tuple, h: Column) -> Column:
+    """One of `values`, chosen by a hash."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.pmod(h, F.lit(len(values))) + 1).cast("int"))
+
+
+def _uniform(seed: int, tag: str, col: str = "id") -> Column:
+    """A uniform double in [0, 1) from the seeded hash of a row number."""
+    return F.pmod(seeded_hash(seed, F.lit(tag), col), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+
+def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date) -> DataFrame:
+    """n customers C00001.. with a name, one of 20 towns and a signup date in
+    the four years before `as_of`."""
+    rows = spark.range(1, n + 1)
+    days = (_uniform(seed, "signup") * F.lit(4 * 365)).cast("int")
+    return rows.select(
+        F.format_string("C%05d", "id").alias("customer_id"),
+        F.concat_ws(" ", _pick(FIRST_NAMES, seeded_hash(seed, F.lit("first"), "id")),
+                    _pick(LAST_NAMES, seeded_hash(seed, F.lit("last"), "id"))).alias("customer_name"),
+        _pick(CITIES, seeded_hash(seed, F.lit("city"), "id")).alias("city"),
+        F.date_format(F.date_sub(F.lit(as_of), days), "yyyy-MM-dd").alias("signup_date"),
+    )
+
+
+def generate_products(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    """n products P00001.. cycling through the catalogue, each priced at its
+    template's base price times a factor in [0.85, 1.15), to the cent."""
+    catalogue = spark.createDataFrame(
+        [(i, name, cat, price) for i, (name, cat, price) in enumerate(CATALOGUE)],
+        "template long, product_name string, category string, base double",
+    )
+    rows = spark.range(1, n + 1).withColumn("template", F.pmod(F.col("id") - 1, F.lit(len(CATALOGUE))))
+    factor = F.lit(0.85) + _uniform(seed, "price") * F.lit(0.30)
+    return rows.join(F.broadcast(catalogue), "template").select(
+        F.format_string("P%05d", "id").alias("product_id"),
+        "product_name",
+        "category",
+        F.format_string("%.2f", F.round(F.col("base") * factor, 2)).alias("price"),
+    )
+
+
+def generate_orders(spark: SparkSession, n: int, n_customers: int, n_products: int, seed: int) -> DataFrame:
+    """n orders ORD000001.. with uniform valid customer and product ids,
+    quantity 1 to 20 written like '5.0', and a date in 2021-2024."""
+    rows = spark.range(1, n + 1)
+    cust = F.pmod(seeded_hash(seed, F.lit("customer"), "id"), F.lit(n_customers)) + 1
+    prod = F.pmod(seeded_hash(seed, F.lit("product"), "id"), F.lit(n_products)) + 1
+    qty = F.pmod(seeded_hash(seed, F.lit("quantity"), "id"), F.lit(20)) + 1
+    day = F.pmod(seeded_hash(seed, F.lit("date"), "id"), F.lit(ORDER_DAYS)).cast("int")
+    return rows.select(
+        F.format_string("ORD%06d", "id").alias("order_id"),
+        F.format_string("C%05d", cust).alias("customer_id"),
+        F.format_string("P%05d", prod).alias("product_id"),
+        F.format_string("%d.0", qty).alias("quantity"),
+        F.date_format(F.date_add(F.lit(ORDER_START), day), "yyyy-MM-dd").alias("order_date"),
+    )
+
+
+def _as_landed(df: DataFrame, landed_at: dt.datetime) -> DataFrame:
+    """Rows as one landed file: batch 1, line numbers from 2 in row-number order."""
+    return df.select("*", F.lit(1).cast("long").alias("batch_id"), (F.col("_n") + 1).alias("line_no"),
+                     F.lit(landed_at).alias("landed_at")).drop("_n")
+
+
+def generate_raw_tables(
+    spark: SparkSession,
+    n_customers: int = 10_800,
+    n_products: int = 10_800,
+    n_orders: int = 10_700,
+    defects: int = 100,
+    seed: int = 42,
+    as_of: dt.date = dt.date(2024, 12, 31),
+) -> dict[str, DataFrame]:
+    """Dirty raw landing tables of any size, with planted defects.
+
+    customers: `defects` exact copies and `defects` nameless twins (same id).
+    products: `defects` exact copies and `defects` twins without a price.
+    orders: `defects` exact copies and `defects` invalid orders cycling
+    through quantity 0, -5, missing, and unknown ids.  Each table is then
+    put in a seeded file order.
+    """
+    landed = dt.datetime.combine(as_of, dt.time(23, 0))
+
+    def landed_rows(df: DataFrame) -> DataFrame:
+        numbered = df.withColumn("_n", F.monotonically_increasing_id())
+        return _as_landed(numbered, landed)
+
+    customers = landed_rows(generate_customers(spark, n_customers, seed, as_of))
+    products = landed_rows(generate_products(spark, n_products, seed))
+    orders = landed_rows(generate_orders(spark, n_orders, n_customers, n_products, seed))
+
+    customers = inject_null_twins(inject_duplicates(customers, defects, seed + 1), "customer_name", defects, seed + 2)
+    products = inject_null_twins(inject_duplicates(products, defects, seed + 1), "price", defects, seed + 2)
+    orders = inject_invalid_orders(
+        inject_duplicates(orders, defects, seed + 1),
+        customers.select("customer_id").distinct(),
+        products.select("product_id").distinct(),
+        defects,
+        seed + 3,
+    )
+
+    out = {}
+    for source, df in (("customers", customers), ("products", products), ("orders", orders)):
+        cols = RAW_COLUMNS[source]
+        rows = df.select(*cols, "batch_id", "line_no", "landed_at")
+        # Twins share a position with their original but not its content, so
+        # rows are identified by every column when the file order is drawn.
+        shuffled = shuffle_rows(rows, seed + 4, identity=tuple(rows.columns))
+        out[source] = shuffled.select(
+            *cols, F.lit(1).cast("long").alias("batch_id"), (F.col("seq") + 1).alias("line_no"),
+            F.lit(landed).alias("landed_at"),
+        )
+    return out
