@@ -38,4 +38,4 @@ def test_file_order_and_values(tables):
 
 def test_same_seed_same_tables(spark, tables):
     again = generate_raw_tables(spark, as_of=dt.date(2024, 12, 31))
-    assert sorted(map(tuple, again["products"].collect())) == sorted(map(tuple, tables["products"].collect()))
+    assert sorted(map(repr, again["products"].collect())) == sorted(map(repr, tables["products"].collect()))
