@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import run_dir
+from tillroll.session import stored
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -62,9 +62,7 @@ def with_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    path = run_dir(spark, "positions")
-    ranged.withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
-    tagged = spark.read.parquet(path).withColumns(
+    tagged = stored(ranged.withColumn("_rid", F.monotonically_increasing_id()), "positions").withColumns(
         {
             "_part": F.shiftright(F.col("_rid"), _LOCAL_BITS),
             "_idx": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import aggregates as agg
 from tillroll.operators.ranking import rank_groups, top_n, with_position
 from tillroll.operators.shares import in_units, ratio_to_max, share_of_total, top_n_with_other
+from tillroll.session import stored
 
 #: Bar widths of the text report: categories and months.
 CATEGORY_BAR_WIDTH = 20
@@ -100,21 +101,67 @@ def revenue_in_millions(sales: DataFrame) -> DataFrame:
     return cats.unionByName(months).select("series", "label", in_units("total_amount").alias("millions"))
 
 
+#: Group sets of insight_groups, by name.
+INSIGHT_SETS = {
+    "customer": ("customer_id", "customer_name"),
+    "product": ("product_id", "product_name"),
+    "category": ("category",),
+    "month": ("order_month",),
+    "all": (),
+}
+
+
+def insight_groups(sales: DataFrame) -> DataFrame:
+    """Revenue, units and rows per customer, product, category and month, and
+    in total, from one pass over the sales table (GROUPING SETS).
+
+    `grouping_set` names the set of each row; groups with a NULL key are
+    dropped, as the insights leave them out.  The aggregate (one row per
+    customer, product, category and month) is written to the shared folder
+    and read back, so every insight reads it instead of passing over the
+    sales table again.
+    """
+    keys = [c for cols in INSIGHT_SETS.values() for c in cols]
+    grouped = sales.groupingSets([list(cols) for cols in INSIGHT_SETS.values()], *keys).agg(
+        agg.money_sum().alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.grouping_id(*keys).alias("_gid"),
+    )
+    name = None
+    for set_name, cols in INSIGHT_SETS.items():
+        gid = sum(1 << (len(keys) - 1 - keys.index(k)) for k in keys if k not in cols)
+        name = F.when(F.col("_gid") == gid, F.lit(set_name)) if name is None else name.when(F.col("_gid") == gid, F.lit(set_name))
+    named = grouped.withColumn("grouping_set", name).drop("_gid")
+    keep = F.lit(False)
+    for set_name, cols in INSIGHT_SETS.items():
+        cond = F.col("grouping_set") == set_name
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        keep = keep | cond
+    return stored(named.where(keep), "insight_groups")
+
+
 def headline_leaders(sales: DataFrame) -> DataFrame:
     """Top customer, best product, top category and peak month as (metric, label, value)."""
-    customer = top_customers(sales, 1).select(
-        F.lit("top_customer").alias("metric"), F.col("customer_id").alias("label"), F.col("total_amount").cast("double").alias("value")
-    )
-    product = best_products(sales, 1).select(
-        F.lit("best_product").alias("metric"), F.col("product_id").alias("label"), F.col("units_sold").cast("double").alias("value")
-    )
-    category = top_n(agg.category_totals(sales), [F.desc("total_amount"), F.asc("category")], 1).select(
-        F.lit("top_category").alias("metric"), F.col("category").alias("label"), F.col("total_amount").cast("double").alias("value")
-    )
-    month = top_n(agg.monthly_trend(sales), [F.desc("total_amount"), F.asc("order_month")], 1).select(
-        F.lit("peak_month").alias("metric"), F.col("order_month").alias("label"), F.col("total_amount").cast("double").alias("value")
+    groups = insight_groups(sales)
+
+    def leader(metric: str, set_name: str, label: str, value: str) -> DataFrame:
+        rows = groups.where(F.col("grouping_set") == set_name)
+        top = top_n(rows, [F.desc(value), F.asc(label)], 1)
+        return top.select(
+            F.lit(metric).alias("metric"), F.col(label).alias("label"), F.col(value).cast("double").alias("value")
+        )
+
+    return reduce(
+        DataFrame.unionByName,
+        [
+            leader("top_customer", "customer", "customer_id", "revenue"),
+            leader("best_product", "product", "product_id", "units"),
+            leader("top_category", "category", "category", "revenue"),
+            leader("peak_month", "month", "order_month", "revenue"),
+        ],
     )
-    return reduce(DataFrame.unionByName, [customer, product, category, month])
 
 
 def insights_report(sales: DataFrame) -> DataFrame:
@@ -122,28 +169,34 @@ def insights_report(sales: DataFrame) -> DataFrame:
 
     total_revenue and aov have one row with no label; top_customers and
     best_products their top five; cat_revenue every category by revenue and
-    monthly every month in time order.
+    monthly every month in time order.  All six come from one grouping-sets
+    aggregation of the sales table.
     """
-    def rows(name: str, df: DataFrame, label: str | None, value: str, position: str = "position") -> DataFrame:
+    groups = insight_groups(sales)
+
+    def of(set_name: str) -> DataFrame:
+        return groups.where(F.col("grouping_set") == set_name)
+
+    def rows(name: str, df: DataFrame, label: str | None, value) -> DataFrame:
         return df.select(
             F.lit(name).alias("insight"),
-            F.col(position).cast("int").alias("position"),
+            F.col("position").cast("int").alias("position"),
             (F.col(label) if label else F.lit(None)).cast("string").alias("label"),
-            F.col(value).cast("double").alias("value"),
+            (F.col(value) if isinstance(value, str) else value).cast("double").alias("value"),
         )
 
-    one = F.lit(1).alias("position")
+    # A global aggregate over the single whole-table group, so that an empty
+    # table still reports revenue 0 and no average.
+    whole = of("all").agg(
+        F.coalesce(agg.money_sum("revenue"), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+    ).withColumn("position", F.lit(1))
     parts = [
-        rows("total_revenue", agg.total_revenue(sales).select(one, "total_revenue"), None, "total_revenue"),
-        rows("top_customers", top_customers(sales), "customer_id", "total_amount"),
-        rows("best_products", best_products(sales), "product_id", "units_sold"),
-        rows("cat_revenue", category_revenue(sales), "category", "total_amount"),
-        rows(
-            "monthly",
-            rank_groups(agg.monthly_trend(sales), [F.asc("order_month")]),
-            "order_month",
-            "total_amount",
-        ),
-        rows("aov", agg.average_order_value(sales).select(one, "avg_order_value"), None, "avg_order_value"),
+        rows("total_revenue", whole, None, "revenue"),
+        rows("top_customers", top_n(of("customer"), [F.desc("revenue"), F.asc("customer_id")], 5), "customer_id", "revenue"),
+        rows("best_products", top_n(of("product"), [F.desc("units"), F.asc("product_id")], 5), "product_id", "units"),
+        rows("cat_revenue", rank_groups(of("category"), [F.desc("revenue"), F.asc("category")]), "category", "revenue"),
+        rows("monthly", rank_groups(of("month"), [F.asc("order_month")]), "order_month", "revenue"),
+        rows("aov", whole, None, agg.mean_amount(F.col("revenue"), F.col("n_rows"))),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -35,3 +35,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` to a fresh folder below the shared folder and read it back.
+
+    Used where several branches of one plan read the same intermediate
+    result: they read the written files instead of recomputing it, and the
+    lineage is cut, so a lost executor never replays the work before it.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
