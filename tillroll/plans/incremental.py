@@ -161,15 +161,22 @@ class IncrementalStore:
         seen = self.first_rows(source, runs).select("_k1", "_k0")
         return firsts.join(seen, ["_k1", "_k0"], "left_anti")
 
-    def apply(self, raw: dict[str, DataFrame], epoch: int | None = None, skip_applied: bool = True) -> int | None:
+    def apply(
+        self,
+        raw: dict[str, DataFrame],
+        epoch: int | None = None,
+        skip_applied: bool = True,
+        sales: bool = True,
+    ) -> int | None:
         """Apply landed rows of any of the three sources as one run.
 
         `raw` maps source name to raw rows; missing sources bring nothing.
         With skip_applied, rows of batches an earlier run applied are left
         out (a run over a whole landing table takes only what is new).  With
         an explicit `epoch` (a streaming micro-batch id) an epoch that is
-        already committed is not applied again.  Returns the epoch written,
-        or None when nothing was done.
+        already committed is not applied again.  With sales=False only the
+        first rows and the order audit are kept (a dimension or dedup store).
+        Returns the epoch written, or None when nothing was done.
         """
         runs = self.committed()
         done = {e for e, _ in runs}
@@ -192,14 +199,33 @@ class IncrementalStore:
             rows[source] = df
 
         # 1. First rows of new keys, written and read back to cut the lineage.
-        for source in RAW_COLUMNS:
+        given = [source for source in RAW_COLUMNS if raw.get(source) is not None]
+        for source in given:
             self._write(self._new_first_rows(source, rows[source], runs), source, epoch, attempt)
         this_run = [(epoch, attempt)]
-        new_firsts = {s: self.first_rows(s, this_run) for s in RAW_COLUMNS}
+        new_firsts = {s: self.first_rows(s, this_run if s in given else []) for s in RAW_COLUMNS}
         all_runs = runs + this_run
-
-        # 2. Loadable orders: new valid orders plus those still waiting.
         checked = checked_orders(new_firsts["orders"])
+        if "orders" in given:
+            self._write(self._audit_delta(rows["orders"], checked), "audit", epoch, attempt)
+        if sales:
+            self._apply_sales(checked, runs, all_runs, epoch, attempt)
+
+        batches = reduce(
+            DataFrame.unionByName,
+            [rows[s].select(F.lit(s).alias("source"), "batch_id").distinct() for s in given],
+        )
+        self._write(batches, "batches", epoch, attempt)
+
+        # Commit: the run becomes visible only now.
+        commit = spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
+        commit.write.mode("append").parquet(self._path("commits"))
+        return epoch
+
+    def _apply_sales(self, checked: DataFrame, runs, all_runs, epoch: int, attempt: str) -> None:
+        """Load the orders that became loadable and update the running aggregates."""
+        this_run = [(epoch, attempt)]
+        # Loadable orders: new valid orders plus those still waiting.
         new_valid = checked.where(F.col("reject_reason").isNull()).select(*_PENDING_SCHEMA.fieldNames())
         candidates = self.pending(runs).unionByName(new_valid)
         clean = CleanTables(self.customers(all_runs), self.products(all_runs), candidates)
@@ -212,22 +238,10 @@ class IncrementalStore:
         )
         self._write(waiting.select(*_PENDING_SCHEMA.fieldNames()), "pending", epoch, attempt)
 
-        # 3. Per-run deltas of the running aggregates.
+        # Per-run deltas of the running aggregates.
         self._write_marks_and_watermarks(new_valid, loaded, runs, epoch, attempt)
         monthly = loaded.groupBy("order_month").agg(money_sum().alias("total_amount"))
         self._write(monthly, "monthly", epoch, attempt)
-        self._write(self._audit_delta(rows["orders"], checked), "audit", epoch, attempt)
-
-        batches = reduce(
-            DataFrame.unionByName,
-            [rows[s].select(F.lit(s).alias("source"), "batch_id").distinct() for s in RAW_COLUMNS],
-        )
-        self._write(batches, "batches", epoch, attempt)
-
-        # 4. Commit: the run becomes visible only now.
-        commit = spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
-        commit.write.mode("append").parquet(self._path("commits"))
-        return epoch
 
     def _audit_delta(self, new_rows: DataFrame, checked: DataFrame) -> DataFrame:
         reason = F.col("reject_reason")

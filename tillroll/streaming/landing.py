@@ -62,14 +62,14 @@ def landing_stream(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def apply_micro_batch(store: IncrementalStore, sources: Sequence[str]):
+def apply_micro_batch(store: IncrementalStore, sources: Sequence[str], sales: bool = True):
     """A foreachBatch function applying each micro-batch to `store` as one run."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             raw = {s: batch.where(F.col("source") == s).select(f"{s}.*") for s in sources}
-            store.apply(raw, epoch=int(batch_id), skip_applied=False)
+            store.apply(raw, epoch=int(batch_id), skip_applied=False, sales=sales)
         finally:
             batch.unpersist()
 
@@ -85,17 +85,19 @@ def start_landing_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    sales: bool = True,
 ) -> StreamingQuery:
     """Start the landing stream into the store at `store_root`.
 
     With available_now, the query takes every file landed so far and stops
     (a scheduled catch-up run); otherwise it keeps running on a fixed
-    processing-time trigger.
+    processing-time trigger.  With sales=False the store keeps only first
+    rows and audit counts (an order dedup stream).
     """
     store = IncrementalStore(spark, store_root)
     writer = (
         landing_stream(spark, landing, sources, max_files_per_trigger)
-        .writeStream.foreachBatch(apply_micro_batch(store, sources))
+        .writeStream.foreachBatch(apply_micro_batch(store, sources, sales))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
