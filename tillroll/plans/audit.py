@@ -188,16 +188,40 @@ def rejected_orders(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def order_batch_audit(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per landed order file: rows loaded and rows rejected by each reason."""
+    """Per landed order file: rows loaded and rows rejected by each reason.
+
+    No row-level join is needed: a batch's duplicates are its raw rows minus
+    the first rows it holds, and the other counts come from the first rows
+    (one per order key) grouped by the batch they came from.
+    """
+    orders = raw["orders"]
+    per_batch = orders.groupBy("batch_id").agg(
+        F.max("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("raw_rows")
+    )
     clean = clean_all(raw)
-    tagged = tag_orders(raw["orders"], clean.customers, clean.products)
+    checked = checked_orders(keep_first(orders.select(*ORDER_INPUT), "order_id"))
+    valid = checked.where(F.col("reject_reason").isNull())
+    flagged = parent_flags(valid, clean.customers, clean.products).select(
+        "batch_id",
+        F.when(F.col("missing_customer") | F.col("missing_product"), F.lit("orphan")).alias("reject_reason"),
+    )
+    firsts = checked.where(F.col("reject_reason").isNotNull()).select("batch_id", "reject_reason").unionByName(flagged)
     reason = F.col("reject_reason")
-    return tagged.groupBy("batch_id").agg(
-        F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("raw_rows"),
-        *[_count_if(reason == r).alias("duplicates" if r == "duplicate" else r) for r in ORDER_REJECT_REASONS],
+    first_counts = firsts.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_firsts"),
+        *[_count_if(reason == r).alias(r) for r in (*ORDER_RULES, "orphan")],
         _count_if(reason.isNull()).alias("loaded"),
     )
+    zero = F.lit(0).cast("long")
+    joined = per_batch.join(first_counts, "batch_id", "left")
+    return joined.select(
+        "batch_id",
+        "landed_at",
+        "raw_rows",
+        (F.col("raw_rows") - F.coalesce(F.col("_firsts"), zero)).alias("duplicates"),
+        *[F.coalesce(F.col(r), zero).alias(r) for r in (*ORDER_RULES, "orphan")],
+        F.coalesce(F.col("loaded"), zero).alias("loaded"),
+    )
 
 
 def order_id_conflicts(raw_orders: DataFrame) -> DataFrame:

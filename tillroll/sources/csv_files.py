@@ -61,6 +61,13 @@ def read_csv_landing(
     return reduce(DataFrame.unionByName, parts)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headered CSV files, replacing the folder: no index column, NULL
+    as an empty field, text untrimmed and quoted when it holds a comma, quote
+    or line break (quotes doubled)."""
+    df.write.mode("overwrite").options(**_DIALECT).option("nullValue", "").csv(path)
+
+
 def write_sales_csv(sales: DataFrame, path: str) -> None:
     """Write the sales table as headered CSV files, replacing the folder.
 
@@ -76,7 +83,7 @@ def write_sales_csv(sales: DataFrame, path: str) -> None:
             for f in SALES_SCHEMA.fields
         ]
     )
-    out.write.mode("overwrite").options(**_DIALECT).option("nullValue", "").csv(path)
+    write_csv(out, path)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:

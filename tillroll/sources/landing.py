@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import union_all
 from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, RAW_TABLES, raw_schema
 
 
@@ -53,8 +54,7 @@ def source_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
 def landing_rows_union(raw: dict[str, DataFrame]) -> DataFrame:
     """File metadata of all raw rows in one inventory, duplicates kept."""
-    parts = [df.select(F.lit(source).alias("source"), *META_COLUMNS) for source, df in raw.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return union_all(*[df.select(F.lit(source).alias("source"), *META_COLUMNS) for source, df in raw.items()])
 
 
 def replayed_batches(raw: dict[str, DataFrame]) -> DataFrame:
