@@ -89,3 +89,22 @@ def test_landing_stream_in_waves(spark, raw):
     assert _bag(store.order_audit()) == _bag(order_audit(raw["orders"]))
     start_landing_stream(spark, landing, root, checkpoint).awaitTermination()
     assert len(store.committed()) == 3
+
+
+def test_stateful_dedup_stream(spark, raw):
+    from tillroll.streaming.dedup import read_dedup_output, start_order_dedup_stream
+
+    base = run_dir(spark, "test-dedup-stream")
+    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    views = _views(raw, 3)
+    previous = None
+    for view in views:
+        orders = view["orders"]
+        new = orders if previous is None else orders.join(previous.select("batch_id").distinct(), "batch_id", "left_anti")
+        new.write.mode("append").parquet(landing_folder(landing, "orders"))
+        start_order_dedup_stream(spark, landing, out, checkpoint).awaitTermination()
+        previous = orders
+    # The first wave again, as if its files were delivered a second time.
+    views[0]["orders"].write.mode("append").parquet(landing_folder(landing, "orders"))
+    start_order_dedup_stream(spark, landing, out, checkpoint).awaitTermination()
+    assert _bag(read_dedup_output(spark, out)) == _bag(keep_first(raw["orders"], "order_id"))

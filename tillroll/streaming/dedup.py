@@ -1,0 +1,80 @@
+"""Streaming keep-first dedup with per-key state in Spark's state store.
+
+Each order key keeps one flag in the state store: whether its first row has
+been emitted.  A micro-batch hands each key's new rows to a small pandas
+function, which emits the key's first row in file order when the key is
+new and nothing otherwise, so a micro-batch costs in proportion to its own
+rows, however long the history.  A file delivered twice brings only keys
+that are already known.
+
+The output goes to Spark's file sink, which commits each micro-batch's
+files exactly once, and the query checkpoint records which landed files
+were taken, so a restart resumes where it stopped.  For very large key
+state, configure the RocksDB state store provider
+(spark.sql.streaming.stateStore.providerClass).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillroll.functions import missing_to_null
+from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, raw_schema
+from tillroll.streaming.landing import landing_folder
+
+_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
+
+
+def _first_row_of_new_key(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    state.update((True,))
+    rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
+    first = rows.sort_values(["batch_id", "line_no"], kind="stable").head(1)
+    yield first.drop(columns=["_key"])
+
+
+def first_rows_stream(rows: DataFrame, source: str = "orders") -> DataFrame:
+    """The stream of first rows per key of a raw-row stream, each emitted once."""
+    key = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}[source]
+    out_schema = raw_schema(source)
+    keyed = rows.select(*RAW_COLUMNS[source], *META_COLUMNS, missing_to_null(key).alias("_key"))
+    return keyed.groupBy("_key").applyInPandasWithState(
+        _first_row_of_new_key, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_order_dedup_stream(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str = "1 minute",
+) -> StreamingQuery:
+    """Stream landed order files into `output`: the first row of each order id."""
+    rows = spark.readStream.schema(raw_schema("orders")).parquet(landing_folder(landing, "orders"))
+    writer = (
+        first_rows_stream(rows, "orders")
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_dedup_output(spark: SparkSession, output: str) -> DataFrame:
+    """The committed output of the dedup stream."""
+    return spark.read.schema(raw_schema("orders")).parquet(output).select(*RAW_COLUMNS["orders"], *META_COLUMNS)
+
+
