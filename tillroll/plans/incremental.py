@@ -65,6 +65,13 @@ def _with_key_columns(df: DataFrame, key: str) -> DataFrame:
     return df.withColumns({"_k1": F.coalesce(k, F.lit("")), "_k0": k.isNull()})
 
 
+def _only_keys(dim: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Dimension rows whose key occurs in `facts` (NULL matching NULL)."""
+    keys = ["_k1", "_k0"]
+    wanted = _with_key_columns(facts, key).select(*keys)
+    return _with_key_columns(dim, key).join(wanted, keys, "left_semi").drop(*keys)
+
+
 class IncrementalStore:
     """State of incrementally loaded raw tables, kept below one folder."""
 
@@ -155,11 +162,17 @@ class IncrementalStore:
     # -- applying new rows ----------------------------------------------------------
 
     def _new_first_rows(self, source: str, rows: DataFrame, runs) -> DataFrame:
-        """First rows of keys in `rows` that no earlier run has seen."""
+        """First rows of keys in `rows` that no earlier run has seen.
+
+        The history of seen keys is first cut down to the keys of this run
+        with a semi join whose small side (this run's keys) can be broadcast,
+        so the history is scanned and probed but never shuffled.
+        """
         key = RAW_KEYS[source]
         firsts = _with_key_columns(keep_first(rows, key), key)
-        seen = self.first_rows(source, runs).select("_k1", "_k0")
-        return firsts.join(seen, ["_k1", "_k0"], "left_anti")
+        keys = ["_k1", "_k0"]
+        seen = self.first_rows(source, runs).select(*keys).join(firsts.select(*keys), keys, "left_semi")
+        return firsts.join(seen, keys, "left_anti")
 
     def apply(
         self,
@@ -228,7 +241,10 @@ class IncrementalStore:
         # Loadable orders: new valid orders plus those still waiting.
         new_valid = checked.where(F.col("reject_reason").isNull()).select(*_PENDING_SCHEMA.fieldNames())
         candidates = self.pending(runs).unionByName(new_valid)
-        clean = CleanTables(self.customers(all_runs), self.products(all_runs), candidates)
+        # Only the dimension rows these orders can match are read into the join.
+        customers = _only_keys(self.customers(all_runs), candidates, "customer_id")
+        products = _only_keys(self.products(all_runs), candidates, "product_id")
+        clean = CleanTables(customers, products, candidates)
         loaded = join_sales(clean, keep=("batch_id",))
         self._write(loaded, "sales", epoch, attempt)
         loaded = self._read("sales", _SALES_STATE_SCHEMA, this_run)
