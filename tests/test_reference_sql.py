@@ -61,6 +61,8 @@ CASES = {
     "late_orders": (jobs.late_orders, insights_sql.LATE_ORDERS_SQL),
     "replayed_batches": (jobs.replayed_batches, landing_sql.REPLAYED_BATCHES_SQL),
     "order_batch_audit": (jobs.order_batch_audit, audit_sql.ORDER_BATCH_AUDIT_SQL),
+    "cohort_revenue": (jobs.cohort_revenue, insights_sql.COHORT_REVENUE_SQL),
+    "spend_deciles": (jobs.spend_deciles, insights_sql.SPEND_DECILES_SQL),
 }
 
 

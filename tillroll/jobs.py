@@ -290,6 +290,16 @@ def category_share(spark: SparkSession, folder: str) -> DataFrame:
     return insights.category_share(_sales(spark, folder))
 
 
+def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and active customers per first-order month and order month."""
+    return insights.cohort_revenue(_sales(spark, folder))
+
+
+def spend_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in ten spend bands with their revenue."""
+    return insights.spend_deciles(_sales(spark, folder))
+
+
 def headline_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Top customer, best product, top category and peak month."""
     return insights.headline_leaders(_sales(spark, folder))

@@ -200,3 +200,36 @@ def insights_report(sales: DataFrame) -> DataFrame:
         rows("aov", whole, None, agg.mean_amount(F.col("revenue"), F.col("n_rows"))),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def cohort_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue and active customers per (first-order month, order month).
+
+    A customer's cohort is the month of their first loaded order.  The
+    per-customer first month is an aggregate joined back on customer_id
+    (broadcast when small, otherwise a shuffle join split on skew).
+    """
+    known = sales.where(F.col("customer_id").isNotNull())
+    firsts = known.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    return (
+        known.join(firsts, "customer_id")
+        .groupBy("cohort_month", "order_month")
+        .agg(agg.money_sum().alias("revenue"), F.count_distinct("customer_id").alias("n_customers"))
+    )
+
+
+def spend_deciles(sales: DataFrame) -> DataFrame:
+    """Customers split into ten spend bands, 1 = the top tenth by spend.
+
+    Every customer gets a position by spend (largest first, ties by id) from
+    the distributed ranking; band = floor((position - 1) * 10 / customers) + 1.
+    """
+    ranked = customer_spend_rank(sales)
+    n = ranked.select(F.count(F.lit(1))).scalar()
+    banded = ranked.withColumn("decile", (F.floor((F.col("position") - 1) * 10 / n) + 1).cast("int"))
+    return banded.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        agg.money_sum().alias("revenue"),
+        F.min("total_amount").alias("min_spend"),
+        F.max("total_amount").alias("max_spend"),
+    )

@@ -154,3 +154,16 @@ j AS (SELECT *, (CAST(timezone('UTC', landed_at) AS DATE) - order_date) > 30 AS
 SELECT order_month, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE late) AS n_late,
        CAST(COALESCE(SUM(CASE WHEN late THEN total_amount END), 0) AS DECIMAL(38,2)) AS late_amount
 FROM j GROUP BY order_month"""
+
+COHORT_REVENUE_SQL = _S + f"""SELECT f.cohort_month, s.order_month, {_MONEY.format('s.total_amount')} AS revenue,
+       COUNT(DISTINCT s.customer_id) AS n_customers
+FROM s JOIN (SELECT customer_id, MIN(order_month) AS cohort_month FROM s
+             WHERE customer_id IS NOT NULL GROUP BY customer_id) f ON s.customer_id = f.customer_id
+GROUP BY f.cohort_month, s.order_month"""
+
+SPEND_DECILES_SQL = _S + f"""SELECT CAST(floor((position - 1) * 10 / n) + 1 AS INTEGER) AS decile, COUNT(*) AS n_customers,
+       {_MONEY.format('total_amount')} AS revenue, MIN(total_amount) AS min_spend, MAX(total_amount) AS max_spend
+FROM (SELECT total_amount, row_number() OVER (ORDER BY total_amount DESC, customer_id) AS position,
+             COUNT(*) OVER () AS n
+      FROM ({_SPEND}) c) r
+GROUP BY 1"""
