@@ -350,14 +350,14 @@ def sales_etl_full_load(spark: SparkSession, folder: str, table_path: str | None
 def rejected_orders_quarantine(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
     """Load the sales table and return the quarantined order rows written beside it."""
     path = table_path or run_dir(spark, "sales_summary")
-    run_full_load(spark, _raw(spark, folder), path, rejected_path=f"{path}_rejected")
+    run_full_load(spark, _raw(spark, folder), path, rejected_path=f"{path}_rejected", report=False)
     return spark.read.parquet(f"{path}_rejected").select(*ORDER_COLUMNS, "reject_reason")
 
 
 def sales_for_year(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
     """Load the sales table, then read one year of it (one partition)."""
     path = run_dir(spark, "sales_summary")
-    run_full_load(spark, _raw(spark, folder), path)
+    run_full_load(spark, _raw(spark, folder), path, report=False)
     return read_sales(spark, path, year=year)
 
 
@@ -371,7 +371,7 @@ FROM (SELECT * FROM {table} ORDER BY order_date, order_id NULLS LAST LIMIT 10) f
 def sales_first_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales table and run ad hoc SQL on it: its first ten rows by date."""
     path = run_dir(spark, "sales_summary")
-    stored = run_full_load(spark, _raw(spark, folder), path).sales
+    stored = run_full_load(spark, _raw(spark, folder), path, report=False).sales
     view = "sales_summary_" + path.rsplit("/", 1)[-1]
     stored.createOrReplaceTempView(view)
     return spark.sql(FIRST_ROWS_BY_DATE_SQL.format(table=view))

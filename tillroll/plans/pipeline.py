@@ -35,7 +35,7 @@ class LoadResult:
     """Outcome of one full load."""
 
     sales: DataFrame
-    insights: DataFrame
+    insights: DataFrame | None
     rows: int
     drops: dict[str, dict[str, int]]
 
@@ -71,10 +71,15 @@ def observed_clean(raw: dict[str, DataFrame]) -> tuple[CleanTables, dict[str, Ob
 
 
 def run_full_load(
-    spark: SparkSession, raw: dict[str, DataFrame], table_path: str, rejected_path: str | None = None
+    spark: SparkSession,
+    raw: dict[str, DataFrame],
+    table_path: str,
+    rejected_path: str | None = None,
+    report: bool = True,
 ) -> LoadResult:
     """Build the sales table from raw tables, replace the stored table with it,
-    check the stored row count, and return it with the insights report.
+    check the stored row count, and return it with the insights report
+    (computed from the stored table; skipped with report=False).
 
     With `rejected_path`, every raw order row that did not reach the table is
     written there too, with the first rule it failed.
@@ -89,4 +94,5 @@ def run_full_load(
         tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
     stored = read_sales(spark, table_path)
     drops = {source: {k: int(v) for k, v in o.get.items()} for source, o in obs.items()}
-    return LoadResult(sales=stored, insights=insights_report(stored), rows=rows, drops=drops)
+    insights = insights_report(stored) if report else None
+    return LoadResult(sales=stored, insights=insights, rows=rows, drops=drops)
