@@ -26,15 +26,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.missing import missing_to_null
 from tillroll.schemas import FILE_ORDER
 
-#: Name of the normalized-key column added by with_key.
+#: Name of the normalized-key column the deduplication groups by.
 KEY = "_key"
 
 
-def with_key(df: DataFrame, key: str) -> DataFrame:
-    """Add the deduplication key: the raw key text, NULL for every missing token."""
-    return df.withColumn(KEY, missing_to_null(key))
-
-
 def position(order: Sequence[str] = FILE_ORDER) -> Column:
     """The file position of a row as one orderable struct."""
     return F.struct(*[F.col(c) for c in order])
@@ -79,8 +74,3 @@ def keep_first(
     if count_rows:
         out.append(F.col("_rows"))
     return firsts.select(*out)
-
-
-def first_positions(df: DataFrame, key: str, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Per key (column `_key`): the file position of its first row (`_first_pos`)."""
-    return df.groupBy(missing_to_null(key).alias(KEY)).agg(F.min(position(order)).alias("_first_pos"))
