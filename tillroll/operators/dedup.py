@@ -11,9 +11,8 @@ one key) still sends only one row per input partition across the network,
 and no single task has to hold the whole group.
 
 Map-side combining only runs in parallel if the input arrives in many
-splits.  A landing table of many delivered files does; a table held in a
-few unsplittable files does not, so such input is first spread evenly by
-file position (spread_narrow_input).
+splits; the landing-table reader spreads input that does not
+(tillroll.sources.landing.spread_narrow_input).
 """
 
 from __future__ import annotations
@@ -35,19 +34,6 @@ def position(order: Sequence[str] = FILE_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def spread_narrow_input(df: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """Spread input read from fewer files than the cluster has cores.
-
-    Rows are hash-partitioned by their file position, which is uniform and
-    deterministic; input of many files is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if 0 < len(files) < cores:
-        return df.repartition(cores, *[F.col(c) for c in order])
-    return df
-
-
 def keep_first(
     df: DataFrame,
     key: str,
@@ -65,7 +51,6 @@ def keep_first(
     the key, which audits use to count duplicates without another pass.
     """
     cols = list(order) + [c for c in df.columns if c not in order]
-    df = spread_narrow_input(df, order)
     aggs = [F.min(F.struct(*[F.col(c) for c in cols])).alias("_first")]
     if count_rows:
         aggs.append(F.count(F.lit(1)).alias("_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import union_all
-from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, RAW_TABLES, raw_schema
+from tillroll.schemas import FILE_ORDER, META_COLUMNS, RAW_COLUMNS, RAW_TABLES, raw_schema
 
 
 def raw_table_path(folder: str, source: str) -> str:
@@ -21,14 +21,30 @@ def raw_table_path(folder: str, source: str) -> str:
     return f"{folder.rstrip('/')}/{RAW_TABLES[source]}.parquet"
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread a file scan that yields fewer splits than the cluster has cores.
+
+    Work before the first shuffle (the map-side combine of the dedup) runs
+    one task per split, so a table held in a few unsplittable files would
+    run it on a few cores.  Such input is hash-partitioned by file position
+    (uniform and deterministic); a scan with enough splits, as any large
+    landing table has, is returned unchanged.  Asking a plain scan for its
+    partitions plans the splits without running a job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *[F.col(c) for c in FILE_ORDER])
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """One raw landing table ('customers', 'products' or 'orders'), by column name.
 
     The schema is given, so no file footer is read to infer it; Parquet
-    binds columns by name.
+    binds columns by name.  A scan with fewer splits than cores is spread.
     """
     df = spark.read.schema(raw_schema(source)).parquet(raw_table_path(folder, source))
-    return df.select(*RAW_COLUMNS[source], *META_COLUMNS)
+    return spread_narrow_input(df.select(*RAW_COLUMNS[source], *META_COLUMNS))
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
