@@ -78,7 +78,9 @@ def edge_raw(spark: SparkSession) -> dict[str, DataFrame]:
 def write_landing_folder(raw: dict[str, DataFrame], folder: str) -> str:
     """Write raw tables as a landing folder of single Parquet files."""
     import glob
+    import os
 
+    os.makedirs(folder, exist_ok=True)
     for source, df in raw.items():
         target = f"{folder}/{RAW_TABLES[source]}.parquet"
         tmp = f"{folder}/_{source}"
