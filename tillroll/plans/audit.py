@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import missing_to_null
 from tillroll.operators.cleaning import (
     CUSTOMER_INPUT,
+    customer_dimension,
+    product_dimension,
     ORDER_INPUT,
     ORDER_RULES,
     PRODUCT_INPUT,
@@ -95,17 +97,34 @@ def orphan_orders(clean: CleanTables) -> DataFrame:
     return orphan_order_rows(clean).agg(F.count(F.lit(1)).alias("orphans"))
 
 
-def _order_stage_counts(raw: dict[str, DataFrame], clean: CleanTables) -> DataFrame:
+def _counted_firsts(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """First rows of each table with `_rows`, the raw rows of their key.
+
+    The clean tables and the stage counts below are both derived from these,
+    so one query plan deduplicates each table once.
+    """
+    return {
+        "customers": keep_first(raw["customers"].select(*CUSTOMER_INPUT), "customer_id", count_rows=True),
+        "products": keep_first(raw["products"].select(*PRODUCT_INPUT), "product_id", count_rows=True),
+        "orders": checked_orders(keep_first(raw["orders"].select(*ORDER_INPUT), "order_id", count_rows=True)),
+    }
+
+
+def _order_stage_counts(firsts: dict[str, DataFrame]) -> DataFrame:
     """One row: raw, deduplicated, clean, orphaned and loaded order rows."""
-    firsts = checked_orders(keep_first(raw["orders"].select(*ORDER_INPUT), "order_id", count_rows=True)).agg(
+    orders = firsts["orders"]
+    counts = orders.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw"),
         F.count(F.lit(1)).alias("deduplicated"),
         _count_if(F.col("reject_reason").isNull()).alias("clean"),
     )
-    flagged = parent_flags(clean.orders, clean.customers, clean.products)
+    customers = customer_dimension(firsts["customers"].drop("_rows"))
+    products = product_dimension(firsts["products"].drop("_rows"))
+    valid = orders.where(F.col("reject_reason").isNull())
+    flagged = parent_flags(valid, customers, products)
     orphan = F.col("missing_customer") | F.col("missing_product")
     matched = flagged.agg(_count_if(orphan).alias("orphaned"), _count_if(~orphan).alias("loaded"))
-    both = firsts.unionByName(matched, allowMissingColumns=True)
+    both = counts.unionByName(matched, allowMissingColumns=True)
     return both.agg(*[F.max(c).alias(c) for c in ("raw", "deduplicated", "clean", "orphaned", "loaded")])
 
 
@@ -115,15 +134,21 @@ def load_funnel(raw: dict[str, DataFrame]) -> DataFrame:
     customers and products: raw, deduplicated, clean.  orders: raw,
     deduplicated, clean, orphaned, loaded, with clean = orphaned + loaded.
     """
-    clean = clean_all(raw)
-    dims = dimension_audit(raw).select(
-        "source",
-        F.col("raw_rows").alias("raw"),
-        (F.col("raw_rows") - F.col("duplicates")).alias("deduplicated"),
-        F.col("kept").alias("clean"),
-    )
+    firsts = _counted_firsts(raw)
+    parts = []
+    for source, reason in (("customers", customer_reject_reason()), ("products", product_reject_reason())):
+        parts.append(
+            firsts[source]
+            .agg(
+                F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("raw"),
+                F.count(F.lit(1)).alias("deduplicated"),
+                _count_if(reason.isNull()).alias("clean"),
+            )
+            .withColumn("source", F.lit(source))
+        )
+    dims = reduce(DataFrame.unionByName, parts)
     dim_rows = dims.unpivot("source", ["raw", "deduplicated", "clean"], "stage", "n_rows")
-    orders = _order_stage_counts(raw, clean).withColumn("source", F.lit("orders"))
+    orders = _order_stage_counts(firsts).withColumn("source", F.lit("orders"))
     order_rows = orders.unpivot(
         "source", ["raw", "deduplicated", "clean", "orphaned", "loaded"], "stage", "n_rows"
     )
@@ -132,7 +157,7 @@ def load_funnel(raw: dict[str, DataFrame]) -> DataFrame:
 
 def retention_rate(raw: dict[str, DataFrame]) -> DataFrame:
     """Loaded orders as a share of unique raw orders (double; NULL if none)."""
-    counts = _order_stage_counts(raw, clean_all(raw))
+    counts = _order_stage_counts(_counted_firsts(raw))
     return counts.select(
         "deduplicated",
         "loaded",
