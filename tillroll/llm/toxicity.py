@@ -50,15 +50,15 @@ READINGS = {
 
 def distinct_texts(texts: list[set[str]]) -> list[int]:
     """For each set of words the number of the first one that it largely repeats, or its own."""
-    by_word: dict[tuple[int, str], list[int]] = defaultdict(list)
+    seen: dict[tuple[int, str, str], list[int]] = defaultdict(list)
     first = []
     for i, words in enumerate(texts):
-        rare = [(seed, min(words, key=lambda w: crc32(w.encode(), seed))) for seed in range(6)] if words else []
-        alike = (j for key in rare for j in by_word[key] if 2 * len(words & texts[j]) >= len(words | texts[j]))
-        first.append(next(alike, i))
+        least = [min(words, key=lambda w: crc32(w.encode(), seed)) for seed in range(12)] if words else []
+        keys = list(zip(range(6), least[::2], least[1::2]))  # two words at once, as single ones may be very common
+        first.append(next((j for key in keys for j in seen[key] if 2 * len(words & texts[j]) >= len(words | texts[j])), i))
         if first[i] == i:
-            for key in rare:
-                by_word[key].append(i)
+            for key in keys:
+                seen[key].append(i)
     return first
 
 
