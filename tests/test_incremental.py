@@ -91,20 +91,20 @@ def test_landing_stream_in_waves(spark, raw):
     assert len(store.committed()) == 3
 
 
-def test_stateful_dedup_stream(spark, raw):
-    from tillroll.streaming.dedup import read_dedup_output, start_order_dedup_stream
-
+def test_dedup_stream_takes_replays_and_refuses_older_batches(spark, raw):
     base = run_dir(spark, "test-dedup-stream")
-    landing, out, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
-    views = _views(raw, 3)
-    previous = None
-    for view in views:
-        orders = view["orders"]
-        new = orders if previous is None else orders.join(previous.select("batch_id").distinct(), "batch_id", "left_anti")
-        new.write.mode("append").parquet(landing_folder(landing, "orders"))
-        start_order_dedup_stream(spark, landing, out, checkpoint).awaitTermination()
-        previous = orders
-    # The first wave again, as if its files were delivered a second time.
-    views[0]["orders"].write.mode("append").parquet(landing_folder(landing, "orders"))
-    start_order_dedup_stream(spark, landing, out, checkpoint).awaitTermination()
-    assert _bag(read_dedup_output(spark, out)) == _bag(keep_first(raw["orders"], "order_id"))
+    landing, root, checkpoint = f"{base}/landing", f"{base}/store", f"{base}/checkpoint"
+    orders = raw["orders"]
+    first, last = orders.agg(F.min("batch_id"), F.max("batch_id")).first()
+
+    def land(rows):
+        rows.write.mode("append").parquet(landing_folder(landing, "orders"))
+        start_landing_stream(spark, landing, root, checkpoint, sources=["orders"], sales=False).awaitTermination()
+
+    land(orders.where((F.col("batch_id") > first) & (F.col("batch_id") < last)))
+    land(orders.where(F.col("batch_id") == last))
+    land(orders.where(F.col("batch_id") == last))  # delivered a second time
+    kept = IncrementalStore(spark, root).first_rows("orders").drop("_k1", "_k0")
+    assert _bag(kept) == _bag(keep_first(orders.where(F.col("batch_id") > first), "order_id"))
+    with pytest.raises(Exception, match="arrived after it"):
+        land(orders.where(F.col("batch_id") == first))

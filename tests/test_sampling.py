@@ -32,18 +32,6 @@ def test_sample_is_exact_and_stable(spark):
     assert a != _multiset(sampling.sample_rows(df, 25, seed=8))
 
 
-def test_large_sample_uses_distributed_ranking(spark, monkeypatch):
-    df = _orders_with_copies(spark)
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 3)
-    assert _multiset(sampling.sample_rows(df, 12, seed=1)) == _multiset(
-        sampling.sample_rows(df, 12, seed=1).limit(1000)
-    )
-    monkeypatch.undo()
-    small = _multiset(sampling.sample_rows(df, 12, seed=1))
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 3)
-    assert _multiset(sampling.sample_rows(df, 12, seed=1)) == small
-
-
 def test_shuffle_rows_is_a_permutation(spark):
     df = _orders_with_copies(spark)
     out = sampling.shuffle_rows(df, seed=3)

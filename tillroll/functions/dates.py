@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A four-digit year, then a month and a day of one or two digits.  The
 # pattern rules out what the date parser alone would let through
 # ('2022-007-04') and every placeholder token; the parser then rejects days
-# that do not exist ('2023-02-30').
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# that do not exist ('2023-02-30').  There is no year 0.
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def coerce_date(c: Column | str) -> Column:

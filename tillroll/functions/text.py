@@ -24,17 +24,12 @@ def title_case(c: Column | str) -> Column:
 
     Every other letter becomes lower case; non-letters stay as they are, so
     'ashcombe-on-lea' gives 'Ashcombe-On-Lea' and "mar'ell" gives "Mar'Ell".
-    The text is split into runs of letters and of non-letters, and each letter
-    run is capitalised.
+    The case of the input doesn't matter: letters are folded through upper
+    case first, so 'ß' and 'SS' meet.  Accents written as marks of their own
+    belong to their letter.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"\p{L}+|\P{L}+"), 0)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
+    runs = F.regexp_extract_all(F.upper(c), F.lit(r"\p{L}[\p{L}\p{M}]*|[^\p{L}]+"), 0)
+    cased = F.transform(runs, lambda r: F.concat(F.substring(r, 1, 1), F.lower(F.substring(r, 2, 1 << 30))))
     return F.array_join(cased, "")
 
 

@@ -33,8 +33,8 @@ from tillroll.plans.sales import clean_all, sales_summary
 from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, SALES_COLUMNS
 from tillroll.session import run_dir
 from tillroll.sources import landing
-from tillroll.sources.csv_files import read_sales_csv, write_sales_csv
-from tillroll.sources.sales_store import read_sales
+from tillroll.sources.csv_files import read_csv_landing, read_sales_csv, write_sales_csv
+from tillroll.sources.sales_store import name_sales, read_sales
 
 DEFAULT_SEED = 42
 
@@ -371,10 +371,22 @@ FROM (SELECT * FROM {table} ORDER BY order_date, order_id NULLS LAST LIMIT 10) f
 def sales_first_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales table and run ad hoc SQL on it: its first ten rows by date."""
     path = run_dir(spark, "sales_summary")
-    stored = run_full_load(spark, _raw(spark, folder), path, report=False).sales
-    view = "sales_summary_" + path.rsplit("/", 1)[-1]
-    stored.createOrReplaceTempView(view)
-    return spark.sql(FIRST_ROWS_BY_DATE_SQL.format(table=view))
+    run_full_load(spark, _raw(spark, folder), path, report=False)
+    name_sales(spark, path)
+    return spark.sql(FIRST_ROWS_BY_DATE_SQL.format(table="sales_summary"))
+
+
+def load_csv_files(spark: SparkSession, files: dict[str, str | list[str]], table_path: str | None = None) -> DataFrame:
+    """Load CSV files of customers, products and orders; SQL can then read the table as sales_summary.
+
+    `files` names the files, folders or globs of each source.  They are taken
+    in the order of their paths.
+    """
+    path = table_path or run_dir(spark, "sales_summary")
+    raw = {source: read_csv_landing(spark, paths, RAW_COLUMNS[source]) for source, paths in files.items()}
+    run_full_load(spark, raw, path, report=False)
+    name_sales(spark, path)
+    return spark.sql("SELECT * FROM sales_summary")
 
 
 def csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -410,6 +422,7 @@ def inject_invalid_orders(spark: SparkSession, folder: str, n: int = 100, seed:
         raw["orders"],
         clean.customers.where(F.col("customer_id").isNotNull()).select("customer_id"),
         clean.products.where(F.col("product_id").isNotNull()).select("product_id"),
+        raw,
         n,
         seed,
     )

@@ -36,17 +36,18 @@ def approx_monthly_customers(sales: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(sales: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
-    """Per non-null category: exact row count and approximate order-value quantiles."""
-    q = F.percentile_approx("total_amount", list(quantiles), QUANTILE_ACCURACY)
-    per_cat = sales.where(F.col("category").isNotNull()).groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_rows"), q.alias("_q")
-    )
+    """Per non-null category: exact row count and approximate order-value quantiles.
+
+    The summaries work in doubles, so each quantile is traced back to the
+    smallest stored amount with the same double value.
+    """
+    known = sales.where(F.col("category").isNotNull())
+    q = F.percentile_approx("total_amount", list(quantiles), QUANTILE_ACCURACY).cast("array<double>")
+    per_cat = known.groupBy("category").agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
     names = [f"p{round(x * 100):d}" for x in quantiles]
-    return per_cat.select(
-        "category",
-        "n_rows",
-        *[F.col("_q")[i].cast(AMOUNT_TYPE).alias(name) for i, name in enumerate(names)],
-    )
+    amount = F.col("total_amount")
+    found = [F.min(F.when(amount.cast("double") == F.col("_q")[i], amount)).cast(AMOUNT_TYPE).alias(n) for i, n in enumerate(names)]
+    return known.join(per_cat, "category").groupBy("category").agg(F.first("n_rows").alias("n_rows"), *found)
 
 
 def approx_top_products(sales: DataFrame, k: int = 20) -> DataFrame:

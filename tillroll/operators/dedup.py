@@ -9,10 +9,6 @@ with a row_number window: the aggregate combines rows map-side before the
 shuffle, so a key that holds a large share of the rows (all missing ids form
 one key) still sends only one row per input partition across the network,
 and no single task has to hold the whole group.
-
-Map-side combining only runs in parallel if the input arrives in many
-splits; the landing-table reader spreads input that does not
-(tillroll.sources.landing.spread_narrow_input).
 """
 
 from __future__ import annotations

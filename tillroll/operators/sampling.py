@@ -18,10 +18,6 @@ from tillroll.functions.hashing import seeded_hash
 from tillroll.operators.ranking import with_position
 from tillroll.schemas import FILE_ORDER
 
-#: Above this many rows a sample is cut by a distributed ranking instead of
-#: a top-k that merges all candidates in one place.
-TOP_K_LIMIT = 100_000
-
 
 def numbered_copies(df: DataFrame, identity: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Every row once, with `_copy` numbering rows equal in `identity` (1, 2, ...).
@@ -46,16 +42,15 @@ def sample_rows(df: DataFrame, n: int, seed: int, identity: Sequence[str] = FILE
     """Exactly min(n, rows) rows drawn without replacement, values unchanged.
 
     Each row position is equally likely to be chosen, and the same seed, n
-    and input give the same rows whatever the partitioning.
+    and input give the same rows whatever the partitioning.  Positions alone
+    are ranked; the chosen ones then fetch their rows.
     """
-    cols = df.columns
-    numbered = numbered_copies(df, identity)
-    order = _draw_order(seed, identity)
-    if n <= TOP_K_LIMIT:
-        chosen = numbered.orderBy(*order).limit(n)
-    else:
-        chosen = with_position(numbered, order, name="_draw").where(F.col("_draw") <= n)
-    return chosen.select(*cols)
+    counted = df.groupBy(*identity).agg(F.count(F.lit(1)).alias("_n"))
+    positions = counted.select(*identity, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    drawn = with_position(positions, _draw_order(seed, identity), name="_draw").where(F.col("_draw") <= n)
+    takes = drawn.groupBy(*identity).agg(F.count(F.lit(1)).cast("int").alias("_takes"))
+    rows = df.join(takes, list(identity)).dropDuplicates(list(identity))
+    return rows.withColumn("_take", F.explode(F.sequence(F.lit(1), F.col("_takes")))).select(*df.columns)
 
 
 def shuffle_rows(df: DataFrame, seed: int, identity: Sequence[str] = FILE_ORDER, name: str = "seq") -> DataFrame:
@@ -89,12 +84,12 @@ def _pick(ids: DataFrame, key: str, draws: DataFrame, draw: Column, alias: str)
 
 
 def inject_invalid_orders(
-    orders: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, n: int, seed: int
+    orders: DataFrame, customer_ids: DataFrame, product_ids: DataFrame, known: dict[str, DataFrame], n: int, seed: int
 ) -> DataFrame:
     """All order rows, plus n invalid orders 'ORD_BAD0000', 'ORD_BAD0001', ...
 
     They cycle through quantity '0', '-5', missing, and a valid quantity with
-    customer and product ids that match no known id.  The first three kinds
+    customer and product ids that match no id in `known` (raw rows by source).  The first three kinds
     use ids drawn from `customer_ids` and `product_ids`.  The new rows form
     one batch after all existing ones, landed with the latest landing time.
     """
@@ -106,8 +101,8 @@ def inject_invalid_orders(
     draws = _pick(product_ids, "product_id", draws, seeded_hash(seed, F.lit("product"), "j"), "_pid")
     # An id longer than the largest known id, with it as prefix, sorts after
     # every known id and so cannot equal any of them.
-    unknown_c = F.concat(customer_ids.select(F.max("customer_id")).scalar(), F.lit("9"))
-    unknown_p = F.concat(product_ids.select(F.max("product_id")).scalar(), F.lit("9"))
+    unknown_c = F.concat(known["customers"].select(F.coalesce(F.max("customer_id"), F.lit("C"))).scalar(), F.lit("9"))
+    unknown_p = F.concat(known["products"].select(F.coalesce(F.max("product_id"), F.lit("P"))).scalar(), F.lit("9"))
     kind = F.col("j") % 4
     bad = draws.select(
         F.format_string("ORD_BAD%04d", F.col("j")).alias("order_id"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import missing_to_null
@@ -25,10 +25,10 @@ from tillroll.operators.cleaning import (
     customer_reject_reason,
     product_reject_reason,
 )
-from tillroll.operators.dedup import keep_first, position
+from tillroll.operators.dedup import keep_first
 from tillroll.operators.joins import parent_flags
 from tillroll.plans.sales import CleanTables, clean_all
-from tillroll.schemas import META_COLUMNS, RAW_COLUMNS
+from tillroll.schemas import FILE_ORDER, META_COLUMNS, RAW_COLUMNS
 
 #: Every reason a raw order row can miss the sales table, in rule order.
 ORDER_REJECT_REASONS = ("duplicate", *ORDER_RULES, "orphan")
@@ -168,39 +168,22 @@ def retention_rate(raw: dict[str, DataFrame]) -> DataFrame:
 def tag_orders(raw_orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every raw order row, values unchanged, with reject_reason (NULL = loaded).
 
-    The first row of each order key is found by an aggregation (combined
-    map-side, so a hot key is never gathered into one task) and joined back
-    to every row on explicit, never-NULL key columns, which lets the later
-    per-key aggregation reuse the join's partitioning.  Of several identical
-    copies at the first position, one is kept and the rest are duplicates.
+    The first row of each order key is judged; the verdict joins the raw rows
+    by file position, which no row shares but copies of a file delivered
+    twice.  So orders without an id, however many, spread over all tasks.  Of
+    several copies at a first position, one is judged and the rest, like all
+    later rows of a key, are duplicates.
     """
-    raw_cols = [*RAW_COLUMNS["orders"], *META_COLUMNS]
-    key = missing_to_null("order_id")
-    keyed = raw_orders.withColumns({"_k1": F.coalesce(key, F.lit("")), "_k0": key.isNull()})
-    firsts = keyed.groupBy("_k1", "_k0").agg(F.min(position()).alias("_fp"))
-    joined = keyed.join(firsts, ["_k1", "_k0"])
-    at_first = position() == F.col("_fp")
-
-    later = joined.where(~at_first).select(*raw_cols, F.lit("duplicate").alias("reject_reason"))
-    first_rows = joined.where(at_first).groupBy("_k1", "_k0").agg(
-        F.min(F.struct(*raw_cols)).alias("_row"), F.count(F.lit(1)).alias("_copies")
-    )
-    extra_copies = first_rows.where(F.col("_copies") > 1).select(
-        F.explode(F.array_repeat("_row", (F.col("_copies") - 1).cast("int"))).alias("_row")
-    ).select("_row.*", F.lit("duplicate").alias("reject_reason"))
-
-    kept = first_rows.select("_row.*")
-    checked = checked_orders(kept.withColumn("_raw", F.struct(*raw_cols))).select(
-        "_raw", "customer_id", "product_id", "reject_reason"
-    )
-    valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    flagged = parent_flags(valid, customers, products).select(
-        "_raw",
-        F.when(F.col("missing_customer") | F.col("missing_product"), F.lit("orphan")).alias("reject_reason"),
-    )
-    invalid = checked.where(F.col("reject_reason").isNotNull()).select("_raw", "reject_reason")
-    judged = invalid.unionByName(flagged).select("_raw.*", "reject_reason")
-    return reduce(DataFrame.unionByName, [later, extra_copies, judged])
+    checked = checked_orders(keep_first(raw_orders.select(*ORDER_INPUT), "order_id"))
+    valid = checked.where(F.col("reject_reason").isNull())
+    orphan = F.when(F.col("missing_customer") | F.col("missing_product"), F.lit("orphan"))
+    flagged = parent_flags(valid, customers, products).select(*FILE_ORDER, orphan.alias("_verdict"))
+    invalid = checked.where(F.col("reject_reason").isNotNull()).select(*FILE_ORDER, F.col("reject_reason").alias("_verdict"))
+    verdicts = invalid.unionByName(flagged).withColumn("_first", F.lit(True))
+    copy = F.row_number().over(Window.partitionBy(*FILE_ORDER).orderBy(*FILE_ORDER))
+    joined = raw_orders.withColumn("_copy", copy).join(verdicts, list(FILE_ORDER), "left")
+    reason = F.when((F.col("_copy") > 1) | F.col("_first").isNull(), F.lit("duplicate")).otherwise(F.col("_verdict"))
+    return joined.select(*RAW_COLUMNS["orders"], *META_COLUMNS, reason.alias("reject_reason"))
 
 
 def rejected_orders(raw: dict[str, DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import aggregates as agg
@@ -68,13 +68,11 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 
 def revenue_series(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Category and month revenue as (series, label, total_amount) frames."""
-    cats = agg.category_totals(sales).select(
-        F.lit("category").alias("series"), F.col("category").alias("label"), "total_amount"
-    )
-    months = agg.monthly_trend(sales).select(
-        F.lit("month").alias("series"), F.col("order_month").alias("label"), "total_amount"
+    groups = insight_groups(sales)
+    series = lambda name, label: groups.where(F.col("grouping_set") == name).select(
+        F.lit(name).alias("series"), F.col(label).alias("label"), F.col("revenue").alias("total_amount")
     )
-    return cats, months
+    return series("category", "category"), series("month", "order_month")
 
 
 def ratio_report(sales: DataFrame) -> DataFrame:
@@ -205,16 +203,15 @@ def insights_report(sales: DataFrame) -> DataFrame:
 def cohort_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and active customers per (first-order month, order month).
 
-    A customer's cohort is the month of their first loaded order.  The
-    per-customer first month is an aggregate joined back on customer_id
-    (broadcast when small, otherwise a shuffle join split on skew).
+    A customer's cohort is the month of their first loaded order.  Orders are
+    summed per customer and month first, so a customer with very many orders
+    is a few rows by the time customers are looked at one by one.
     """
     known = sales.where(F.col("customer_id").isNotNull())
-    firsts = known.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
-    return (
-        known.join(firsts, "customer_id")
-        .groupBy("cohort_month", "order_month")
-        .agg(agg.money_sum().alias("revenue"), F.count_distinct("customer_id").alias("n_customers"))
+    months = known.groupBy("customer_id", "order_month").agg(agg.money_sum().alias("spent"))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    return months.withColumn("cohort_month", first).groupBy("cohort_month", "order_month").agg(
+        agg.money_sum("spent").alias("revenue"), F.count(F.lit(1)).alias("n_customers")
     )
 
 

@@ -1,32 +1,18 @@
 """The batch job: read the raw tables, build, store and verify the sales
 table, then report the insights from what was stored.
-
-Drop counts per cause are observed while the table is written, so the audit
-costs no extra pass over the data.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import (
-    CUSTOMER_INPUT,
-    ORDER_INPUT,
-    ORDER_RULES,
-    PRODUCT_INPUT,
-    checked_orders,
-    customer_dimension,
-    customer_reject_reason,
-    product_dimension,
-    product_reject_reason,
-)
-from tillroll.operators.dedup import keep_first
-from tillroll.plans.audit import tag_orders
+from tillroll.plans.audit import dimension_audit, order_audit, tag_orders
 from tillroll.plans.insights import insights_report
 from tillroll.plans.sales import CleanTables, clean_all, join_sales
+from tillroll.session import stored
 from tillroll.sources.sales_store import read_sales, store_sales, verify_stored
 
 
@@ -40,34 +26,10 @@ class LoadResult:
     drops: dict[str, dict[str, int]]
 
 
-def _observed_dimension(raw: DataFrame, key: str, reason, obs: Observation) -> DataFrame:
-    firsts = keep_first(raw, key, count_rows=True).observe(
-        obs,
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
-        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("duplicates"),
-        F.count_if(reason.isNotNull()).alias("invalid"),
-    )
-    return firsts.drop("_rows")
-
-
-def observed_clean(raw: dict[str, DataFrame]) -> tuple[CleanTables, dict[str, Observation]]:
-    """Clean tables whose drop counts per cause are observed when they run."""
-    obs = {s: Observation(f"{s}_drops") for s in ("customers", "products", "orders")}
-    customers = customer_dimension(
-        _observed_dimension(raw["customers"].select(*CUSTOMER_INPUT), "customer_id", customer_reject_reason(), obs["customers"])
-    )
-    products = product_dimension(
-        _observed_dimension(raw["products"].select(*PRODUCT_INPUT), "product_id", product_reject_reason(), obs["products"])
-    )
-    reason = F.col("reject_reason")
-    checked = checked_orders(keep_first(raw["orders"].select(*ORDER_INPUT), "order_id", count_rows=True)).observe(
-        obs["orders"],
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("raw_rows"),
-        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("duplicates"),
-        *[F.count_if(reason == r).alias(r) for r in ORDER_RULES],
-    )
-    orders = checked.where(reason.isNull()).drop("reject_reason", "_rows")
-    return CleanTables(customers, products, orders), obs
+def drop_counts(raw: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
+    """Raw rows of each source and how many each cleaning rule dropped."""
+    counts = {r["source"]: {c: r[c] for c in ("raw_rows", "duplicates", "invalid")} for r in dimension_audit(raw).collect()}
+    return counts | {"orders": order_audit(raw["orders"]).drop("kept").first().asDict()}
 
 
 def run_full_load(
@@ -79,20 +41,24 @@ def run_full_load(
 ) -> LoadResult:
     """Build the sales table from raw tables, replace the stored table with it,
     check the stored row count, and return it with the insights report
-    (computed from the stored table; skipped with report=False).
+    (computed from the stored table) and the drop counts; both are skipped
+    with report=False.  Empty raw tables give an empty sales table.
 
     With `rejected_path`, every raw order row that did not reach the table is
     written there too, with the first rule it failed.
     """
-    clean, obs = observed_clean(raw)
-    sales = join_sales(clean)
-    rows = store_sales(sales, table_path)
+    clean = clean_all(raw)
+    if rejected_path:  # both tables below read the dimensions
+        clean = CleanTables(stored(clean.customers, "customers"), stored(clean.products, "products"), clean.orders)
+    rows = store_sales(join_sales(clean), table_path)
     verify_stored(spark, table_path, rows)
     if rejected_path:
-        plain = clean_all(raw)
-        tagged = tag_orders(raw["orders"], plain.customers, plain.products)
+        tagged = tag_orders(raw["orders"], clean.customers, clean.products)
         tagged.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(rejected_path)
-    stored = read_sales(spark, table_path)
-    drops = {source: {k: int(v) for k, v in o.get.items()} for source, o in obs.items()}
-    insights = insights_report(stored) if report else None
-    return LoadResult(sales=stored, insights=insights, rows=rows, drops=drops)
+    sales = read_sales(spark, table_path)
+    return LoadResult(
+        sales=sales,
+        insights=insights_report(sales) if report else None,
+        rows=rows,
+        drops=drop_counts(raw) if report else {},
+    )

@@ -76,13 +76,3 @@ def sales_summary(raw: dict[str, DataFrame]) -> DataFrame:
     quantity is truncated toward zero and total_amount = quantity * price.
     """
     return join_sales(clean_all(raw))
-
-
-def orphan_order_rows(clean: CleanTables) -> DataFrame:
-    """Valid orders whose customer or product is unknown after cleaning."""
-    flagged = parent_flags(clean.orders, clean.customers, clean.products)
-    return flagged.where(F.col("missing_customer") | F.col("missing_product")).select(
-        "order_id", "customer_id", "product_id", "missing_customer", "missing_product"
-    )
-
-

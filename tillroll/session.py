@@ -1,14 +1,12 @@
 """Where jobs may write: the cluster's shared folder.
 
 Jobs that store tables, stream state or CSV exports write below the folder
-the cluster names in spark.checkpoint.dir, which every executor can reach.
-Only a local-mode session without that setting gets a fresh temporary
-folder of its own.
+that spark.checkpoint.dir names, or that was given to setCheckpointDir. Every
+executor must reach it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +16,9 @@ _CONF = "spark.checkpoint.dir"
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints."""
-    path = spark.conf.get(_CONF, None)
+    path = spark.conf.get(_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{_CONF} must name a folder shared by all executors")
-        path = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set(_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+        raise RuntimeError(f"set {_CONF} to a folder that all executors share, e.g. with SparkSession.builder.config")
     return path.rstrip("/")
 
 
@@ -43,7 +33,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Used where several branches of one plan read the same intermediate
     result: they read the written files instead of recomputing it, and the
     lineage is cut, so a lost executor never replays the work before it.
+    The folder is deleted when the session's JVM ends.
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
+    jvm = df.sparkSession._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.parquet(path)

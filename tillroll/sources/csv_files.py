@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import SALES_SCHEMA
@@ -36,12 +36,16 @@ def read_csv_landing(
     Every path is read on its own and bound by header name, and the results
     are unioned.
 
-    batch_id is the file's modification time in microseconds (files land in
-    that order) and line_no increases with the position inside the file, so
-    (batch_id, line_no) orders rows as they arrived.  landed_at is the file's
-    modification time.  Quoted line breaks need `multiline`, which makes each
+    Files count in the order of their full paths: batch_id numbers them from 1,
+    and line_no increases with the position inside the file, however it is
+    split.  So (batch_id, line_no) orders all rows, and no two share a
+    position.  landed_at is the file's modification time.  Quoted line breaks need `multiline`, which makes each
     file one task, so it is off unless asked for.
     """
+    # Rows of one split are numbered in order by the lower 33 bits; splits, at
+    # least 64 KB long, by where they start.
+    start = F.shiftright("_metadata.file_block_start", 16)
+    line = F.shiftleft(start, 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     parts = []
     for path in [paths] if isinstance(paths, str) else list(paths):
         reader = spark.read.options(**_DIALECT).option("inferSchema", "false")
@@ -53,12 +57,15 @@ def read_csv_landing(
         parts.append(
             df.select(
                 *[F.col(c).cast("string") for c in columns],
-                F.unix_micros(mtime).alias("batch_id"),
-                F.monotonically_increasing_id().alias("line_no"),
+                F.col("_metadata.file_path").alias("_path"),
+                line.alias("line_no"),
                 mtime.alias("landed_at"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, parts)
+    files = rows.select("_path").distinct()  # one row per file
+    numbered = files.withColumn("batch_id", F.row_number().over(Window.orderBy("_path")).cast("long"))
+    return rows.join(numbered, "_path").select(*columns, "batch_id", "line_no", "landed_at")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

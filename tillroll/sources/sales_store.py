@@ -47,3 +47,8 @@ def verify_stored(spark: SparkSession, path: str, expected_rows: int) -> int:
     if stored != expected_rows:
         raise RuntimeError(f"sales table at {path} holds {stored} rows, expected {expected_rows}")
     return stored
+
+
+def name_sales(spark: SparkSession, path: str, name: str = "sales_summary") -> None:
+    """Let this session's SQL read the table stored at `path` as `name`."""
+    read_sales(spark, path).createOrReplaceTempView(name)

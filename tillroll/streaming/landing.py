@@ -63,15 +63,23 @@ def landing_stream(
 
 
 def apply_micro_batch(store: IncrementalStore, sources: Sequence[str], sales: bool = True):
-    """A foreachBatch function applying each micro-batch to `store` as one run."""
+    """A foreachBatch function applying each micro-batch to `store` as one run.
+
+    The first row of a key wins for good, so files must come in the order of
+    their batches: a micro-batch with a new batch older than the latest
+    applied one is refused.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            raw = {s: batch.where(F.col("source") == s).select(f"{s}.*") for s in sources}
-            store.apply(raw, epoch=int(batch_id), skip_applied=False, sales=sales)
-        finally:
-            batch.unpersist()
+        raw = {s: batch.where(F.col("source") == s).select(f"{s}.*") for s in sources}
+        if int(batch_id) not in {epoch for epoch, _ in store.committed()}:
+            for source, rows in raw.items():
+                applied = store.applied_batches().where(F.col("source") == source)
+                last = applied.agg(F.max("batch_id")).first()[0]
+                new = rows.select("batch_id").distinct().join(applied, "batch_id", "left_anti")
+                if last is not None and not new.where(F.col("batch_id") < last).isEmpty():
+                    raise ValueError(f"{source} files older than batch {last} arrived after it")
+        store.apply(raw, epoch=int(batch_id), skip_applied=False, sales=sales)
 
     return apply
 
