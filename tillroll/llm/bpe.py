@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of whole texts with a public vocabulary file.
 
-A word's symbols lie between part boundaries. Beside them stands one array
-with the merge rank of each pair of neighbours. Encoding scans that array for
-the smallest rank, deletes the boundary inside that pair and looks up the two
-ranks next to it again, until no pair can be merged. Scanning is quadratic in
+Boundaries cut a word into parts, one symbol each at first. Beside them stands
+one array with the merge rank of each pair of neighbours. Encoding scans that
+array for the smallest rank, deletes the boundary inside that pair and looks up
+the two ranks next to it again, until no pair can be merged. Scanning is quadratic in
 the word's length, so words of more than `SHORT` symbols keep the same ranks
 in a heap instead; both give the same merges.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -26,10 +27,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SHORT, CACHED, ROWS = 64, 300_000, 1_000
+SHORT, CACHED, ROWS = 64, 250_000, 1_000
 _NEVER = 1 << 60
-_SPACES = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_ODD_SPACES = regex.compile(r"[\x1c-\x1f]")  # str.split() takes these for white space, the vocabulary doesn't
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+_ODD_SPACES = re.compile(r"[\x1c-\x1f]")  # str.split() takes these for white space, the vocabulary doesn't
 
 
 def byte_letters() -> list[str]:
@@ -55,37 +56,28 @@ class WordBpe:
         self.ranks = {tuple(m) if isinstance(m, list) else tuple(m.split(" ")): i for i, m in enumerate(model["merges"])}
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.ids |= special
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.names = {i: token for token, i in self.ids.items()}
         split = next(p for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split["pattern"]["Regex"])
-        self.letters = byte_letters()
+        self.letters = dict(enumerate(byte_letters()))
         self.cache: dict[str, tuple[int, ...]] = {}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """The symbols left when all merges are done."""
         if len(symbols) > SHORT:
             return self._merge_long(symbols)
-        word, ranks = "".join(symbols), self.ranks
-        bounds = [0]
-        for s in symbols:
-            bounds.append(bounds[-1] + len(s))
-
-        def rank(i: int) -> int:
-            if i < 0 or i + 2 >= len(bounds):
-                return _NEVER
-            a, b, c = bounds[i : i + 3]
-            return ranks.get((word[a:b], word[b:c]), _NEVER)
-
-        near = [rank(i) for i in range(len(symbols) - 1)]
+        parts, rank = list(symbols), self.ranks.get
+        near = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
         while near and (least := min(near)) < _NEVER:
             i = near.index(least)
-            del bounds[i + 1], near[i]
+            parts[i] += parts[i + 1]  # the boundary between the two goes
+            del parts[i + 1], near[i]
             if i < len(near):
-                near[i] = rank(i)
+                near[i] = rank((parts[i], parts[i + 1]), _NEVER)
             if i:
-                near[i - 1] = rank(i - 1)
-        return [word[a:b] for a, b in zip(bounds, bounds[1:])]
+                near[i - 1] = rank((parts[i - 1], parts[i]), _NEVER)
+        return parts
 
     def _merge_long(self, symbols: list[str]) -> list[str]:
         part: list[str | None] = list(symbols)
@@ -113,17 +105,28 @@ class WordBpe:
         return [p for p in part if p is not None]
 
     def _word(self, raw: str) -> tuple[int, ...]:
-        found: list[int] = []
-        plain = unicodedata.normalize("NFC", raw)
-        # letter by letter, as a final sigma has no form of its own in the vocabulary
-        for word in self.pattern.findall("".join(map(str.lower, plain))):
-            symbols = [self.letters[b] for b in word.encode("utf-8", "replace")]
-            symbols[-1] += self.end
-            found += [self.ids[s] for s in self.merge(symbols)]
+        if raw.isascii():
+            words = self.pattern.findall(raw.lower())
+        else:
+            # sigma first, as str.lower() gives it another form at a word's end
+            words = self.pattern.findall(unicodedata.normalize("NFC", raw).replace("Σ", "σ").lower())
+        found: tuple[int, ...] = ()
+        for word in words:
+            ids = self.cache.get(word) if word != raw else None
+            if ids is None:
+                symbols = list(word.encode("utf-8", "replace").decode("latin-1").translate(self.letters))
+                symbols[-1] += self.end
+                ids = tuple([self.ids[s] for s in self.merge(symbols)])
+                self._keep(word, ids)
+            found += ids
+        if len(words) != 1 or words[0] != raw:
+            self._keep(raw, found)
+        return found
+
+    def _keep(self, word: str, ids: tuple[int, ...]) -> None:
         if len(self.cache) >= CACHED:
             self.cache.clear()
-        self.cache[raw] = out = tuple(found)
-        return out
+        self.cache[word] = ids
 
     def pieces(self, text: str | None) -> Iterator[tuple[int, ...]]:
         """The ids of each run of characters without white space."""
@@ -174,13 +177,11 @@ def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(hash(spec.value), spec.value)
         for batch in batches:
-            parts = []
             for i in range(0, len(batch), ROWS):
                 rows = [model.encode(t) for t in batch[i : i + ROWS].to_pylist()]
                 ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
                 flat = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
-                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     return encode
 
@@ -197,6 +198,8 @@ def decoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
             names[i] = name
         for batch in batches:
             ends, flat = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False)
-            yield pa.array([" ".join(names[flat[a:b]].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            for i in range(0, len(batch), ROWS):
+                rows = ends[i : i + ROWS + 1]
+                yield pa.array([" ".join(names[flat[a:b]].tolist()) for a, b in zip(rows, rows[1:])], pa.string())
 
     return decode
