@@ -3,12 +3,13 @@
 Boundaries cut a word into parts, one symbol each at first. Beside them stands
 one array with the merge rank of each pair of neighbours. Encoding scans that
 array for the smallest rank, deletes the boundary inside that pair and looks up
-the two ranks next to it again, until no pair can be merged. Scanning is quadratic in
-the word's length, so words of more than `SHORT` symbols keep the same ranks
-in a heap instead; both give the same merges.
+the two ranks next to it again, until no pair can be merged. All words of one
+length take each step together, as rows of the same arrays. Scanning is
+quadratic in the word's length, so words of more than `SHORT` symbols keep
+their ranks in a heap instead; both give the same merges.
 
-Texts repeat their words, so every Python worker keeps the pieces of the
-latest `CACHED` distinct words.
+Texts repeat their words, so every Python worker keeps the ids of up to
+`CACHED` distinct words.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SHORT, CACHED, ROWS = 64, 250_000, 1_000
-_NEVER = 1 << 60
+SHORT, CACHED, ROWS = 64, 500_000, 1_000
+_NEVER = 1 << 30
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _ODD_SPACES = re.compile(r"[\x1c-\x1f]")  # str.split() takes these for white space, the vocabulary doesn't
 
@@ -51,102 +51,150 @@ class WordBpe:
     def __init__(self, spec: str) -> None:
         file = json.loads(spec)
         model = file["model"]
-        self.ids: dict[str, int] = dict(model["vocab"])
-        self.end: str = model["end_of_word_suffix"]
-        self.ranks = {tuple(m) if isinstance(m, list) else tuple(m.split(" ")): i for i, m in enumerate(model["merges"])}
-        special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.ids |= special
-        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.names = {i: token for token, i in self.ids.items()}
+        ids: dict[str, int] = model["vocab"]
+        self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
+        self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.names = {i: token for token, i in (ids | self.special).items()}
         split = next(p for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split["pattern"]["Regex"])
-        self.letters = dict(enumerate(byte_letters()))
-        self.cache: dict[str, tuple[int, ...]] = {}
-
-    def merge(self, symbols: list[str]) -> list[str]:
-        """The symbols left when all merges are done."""
-        if len(symbols) > SHORT:
-            return self._merge_long(symbols)
-        parts, rank = list(symbols), self.ranks.get
-        near = [rank(pair, _NEVER) for pair in zip(parts, parts[1:])]
-        while near and (least := min(near)) < _NEVER:
-            i = near.index(least)
-            parts[i] += parts[i + 1]  # the boundary between the two goes
-            del parts[i + 1], near[i]
-            if i < len(near):
-                near[i] = rank((parts[i], parts[i + 1]), _NEVER)
-            if i:
-                near[i - 1] = rank((parts[i - 1], parts[i]), _NEVER)
-        return parts
-
-    def _merge_long(self, symbols: list[str]) -> list[str]:
-        part: list[str | None] = list(symbols)
+        letters = byte_letters()
+        self.inner = np.array([ids[c] for c in letters], np.int32)
+        self.last = np.array([ids[c + model["end_of_word_suffix"]] for c in letters], np.int32)
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.merged = np.array([ids[a + b] for a, b in merges], np.int32)  # by rank
+        self.width = max(self.names) + 1
+        pairs = np.array([ids[a] * self.width + ids[b] for a, b in merges], np.int64)
+        order = np.argsort(pairs)
+        self.pairs = np.append(pairs[order], self.width**2)
+        self.pair_ranks = np.append(order, _NEVER).astype(np.int32)
+        self.rank_of = dict(zip(pairs.tolist(), range(len(merges))))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empties the table of words; special tokens stay in it."""
+        self.known = {token: i for i, token in enumerate(self.special)}
+        self.flat = np.array(list(self.special.values()), np.int32)
+        self.starts = np.arange(len(self.special) + 1)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * self.width + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], _NEVER)
+
+    def merge(self, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(rows, their parts) as words finish; each row of `parts` is a word of the same length."""
+        rows = np.arange(len(parts))
+        near = self._ranks(parts[:, :-1], parts[:, 1:])
+        while len(rows) and near.shape[1]:
+            at = near.argmin(axis=1)
+            least = near[np.arange(len(rows)), at]
+            more = least < _NEVER
+            if not more.all():
+                yield rows[~more], parts[~more]
+                rows, parts, near, at, least = (x[more] for x in (rows, parts, near, at, least))
+            # the boundary behind part `at` goes, and what follows moves up
+            before = np.arange(near.shape[1]) <= at[:, None]
+            parts = np.where(before, parts[:, :-1], parts[:, 1:])
+            parts[np.arange(len(rows)), at] = self.merged[least]
+            near = np.where(before[:, 1:], near[:, :-1], near[:, 1:])
+            for side in (at - 1, at):
+                i = np.flatnonzero((side >= 0) & (side < near.shape[1]))
+                near[i, side[i]] = self._ranks(parts[i, side[i]], parts[i, side[i] + 1])
+        if len(rows):
+            yield rows, parts
+
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """The same for a single word, in a time that hardly grows faster than its length."""
+        part: list[int | None] = list(symbols)
         after, before = list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
-        heap: list[tuple[int, int, str, str]] = []
+        heap: list[tuple[int, int, int, int]] = []
 
         def offer(i: int) -> None:
             if i >= 0 and after[i] < len(part):
-                pair = (part[i], part[after[i]])
-                if pair in self.ranks:
-                    heapq.heappush(heap, (self.ranks[pair], i, *pair))
+                rank = self.rank_of.get(part[i] * self.width + part[after[i]])
+                if rank is not None:
+                    heapq.heappush(heap, (rank, i, part[i], part[after[i]]))
 
         for i in range(len(part)):
             offer(i)
         while heap:
-            _, i, a, b = heapq.heappop(heap)
+            rank, i, a, b = heapq.heappop(heap)
             j = after[i]
             if part[i] != a or j >= len(part) or part[j] != b:
                 continue  # one of the two has been merged meanwhile
-            part[i], part[j], after[i] = a + b, None, after[j]
+            part[i], part[j], after[i] = int(self.merged[rank]), None, after[j]
             if after[i] < len(part):
                 before[after[i]] = i
             offer(i)
             offer(before[i])
         return [p for p in part if p is not None]
 
-    def _word(self, raw: str) -> tuple[int, ...]:
-        if raw.isascii():
-            words = self.pattern.findall(raw.lower())
-        else:
-            # sigma first, as str.lower() gives it another form at a word's end
-            words = self.pattern.findall(unicodedata.normalize("NFC", raw).replace("Σ", "σ").lower())
-        found: tuple[int, ...] = ()
-        for word in words:
-            ids = self.cache.get(word) if word != raw else None
-            if ids is None:
-                symbols = list(word.encode("utf-8", "replace").decode("latin-1").translate(self.letters))
-                symbols[-1] += self.end
-                ids = tuple([self.ids[s] for s in self.merge(symbols)])
-                self._keep(word, ids)
-            found += ids
-        if len(words) != 1 or words[0] != raw:
-            self._keep(raw, found)
-        return found
-
-    def _keep(self, word: str, ids: tuple[int, ...]) -> None:
-        if len(self.cache) >= CACHED:
-            self.cache.clear()
-        self.cache[word] = ids
-
-    def pieces(self, text: str | None) -> Iterator[tuple[int, ...]]:
-        """The ids of each run of characters without white space."""
-        get = self.cache.get
-        for i, part in enumerate(self.special.split(text or "") if self.special else [text or ""]):
-            if i % 2:
-                yield (self.ids[part],)
+    def _merge_all(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and where each piece starts in it."""
+        raw = [p.encode("utf-8", "replace") for p in pieces]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+        first = np.cumsum(sizes) - sizes
+        done = []
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            symbols = data[first[rows][:, None] + np.arange(size)]
+            parts = self.inner[symbols]
+            parts[:, -1] = self.last[symbols[:, -1]]
+            if size <= SHORT:
+                done += [(rows[i], left) for i, left in self.merge(parts)]
             else:
-                words = _SPACES.split(part) if _ODD_SPACES.search(part) else part.split()
-                for word in words:
-                    if word:
-                        yield get(word) or self._word(word)
-
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of the whole text; none for null or white space."""
-        return list(chain.from_iterable(self.pieces(text)))
-
-    def decode(self, ids: list[int]) -> str:
-        """The tokens' names joined by spaces, as a vocabulary without a decoder gives them."""
-        return " ".join([self.names[i] for i in ids])
+                done += [(rows[i : i + 1], np.array([self.merge_long(p.tolist())], np.int32)) for i, p in enumerate(parts)]
+        lengths = np.zeros(len(raw) + 1, np.int64)
+        for rows, left in done:
+            lengths[rows + 1] = left.shape[1]
+        starts = np.cumsum(lengths)
+        flat = np.empty(starts[-1], np.int32)
+        for rows, left in done:
+            flat[starts[rows][:, None] + np.arange(left.shape[1])] = left
+        return flat, starts
+
+    def _learn(self, words: list[str]) -> None:
+        """Puts all words into the table."""
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > CACHED:
+            self._forget()
+            new = set(words).difference(self.known)
+        if not new:
+            return
+        pieces, ends = [], [0]
+        for word in new:
+            if not word.isascii():
+                # sigma first, as str.lower() gives it another form at a word's end
+                word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
+            pieces += self.pattern.findall(word.lower())
+            ends.append(len(pieces))
+        flat, starts = self._merge_all(pieces)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.starts = np.concatenate((self.starts, len(self.flat) + starts[ends[1:]]))
+        self.flat = np.concatenate((self.flat, flat))
+
+    def _words(self, text: str) -> list[str]:
+        """Runs of characters without white space, and special tokens."""
+        if self.split_special and len(parts := self.split_special.split(text)) > 1:
+            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._words(part))]
+        return [w for w in _SPACES.split(text) if w] if _ODD_SPACES.search(text) else text.split()
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text starts in it; the end comes last.
+
+        Null and white space have no ids.
+        """
+        words: list[str] = []
+        ends = [0]
+        for text in texts:
+            words += self._words(text or "")
+            ends.append(len(words))
+        self._learn(words)
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        lengths = self.starts[at + 1] - self.starts[at]
+        starts = np.concatenate(([0], np.cumsum(lengths)))
+        return self.flat[np.arange(starts[-1]) + np.repeat(self.starts[at] - starts[:-1], lengths)], starts[ends]
 
 
 _loaded: dict[int, WordBpe] = {}
@@ -178,10 +226,8 @@ def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
         model = _model(hash(spec.value), spec.value)
         for batch in batches:
             for i in range(0, len(batch), ROWS):
-                rows = [model.encode(t) for t in batch[i : i + ROWS].to_pylist()]
-                ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(rows), np.int32, ends[-1])
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+                ids, starts = model.encode(batch[i : i + ROWS].to_pylist())
+                yield pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
 
     return encode
 
