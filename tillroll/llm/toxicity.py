@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 SAMPLE = 10_000  # labelled texts to learn from, at most
 CLAUSE = re.compile(r"[.!?;:\n]")
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -62,38 +65,42 @@ def distinct_texts(texts: list[set[str]]) -> list[int]:
     return first
 
 
-def learn_terms(texts: Iterable[list[str]], toxic: Iterable[int], least: int = 3, stems: range = range(4, 9)) -> dict[str, float]:
+def learn_terms(bad: list[set[str]], clean_words: Iterable[tuple[str, int]], n_clean: int, least: int = 3, stems: range = range(4, 9)) -> dict[str, float]:
     """Words and stems ("idiot*") that tell toxic texts, with their weights.
 
-    `texts` are lists of distinct lower-case words. A term must come in at
-    least `least` toxic texts and hardly in others, and in so many that chance
-    would hardly give one such term in all. Copies of a toxic text count once,
-    else all their words would seem toxic. Of terms that come in the same
-    texts, such as a word and its own stem, one is kept.
+    `bad` has the lower-case words of each toxic text; `clean_words` tells how
+    many of `n_clean` other texts have a word. A term must come in at least
+    `least` toxic texts and hardly in others, and in so many that chance would
+    hardly give one such term in all. Copies of a toxic text count once, else
+    all their words would seem toxic. Of terms that come in the same texts,
+    such as a word and its own stem, one is kept.
     """
 
     def terms(words: Iterable[str]) -> set[str]:
         return {*words, *(w[:n] + "*" for w in words for n in stems if len(w) >= n)}
 
-    bad, good = [], []
-    for words, label in zip(texts, toxic):
-        (bad if label else good).append(set(words))
-    texts_of: dict[str, set[int]] = defaultdict(set)
+    copies: dict[int, set[str]] = defaultdict(set)
     for i, words in zip(distinct_texts(bad), bad):
+        copies[i] |= words
+    counts = Counter(chain.from_iterable(map(terms, copies.values())))
+    n_texts = Counter(min(n, 50) for n in counts.values())
+    # most terms come in one text; only the others need to know in which
+    texts_of: dict[str, set[int]] = {t: set() for t, n in counts.items() if n >= least}
+    del counts
+    for i, words in copies.items():
         for term in terms(words):
-            texts_of[term].add(i)
-    n_texts = Counter(min(len(found), 50) for found in texts_of.values())
-    texts_of = {t: found for t, found in texts_of.items() if len(found) >= least}
+            if term in texts_of:
+                texts_of[term].add(i)
     clean: Counter[str] = Counter()
-    for word, n in Counter(chain.from_iterable(good)).items():
+    for word, n in clean_words:
         for term in terms([word]):
             if term in texts_of:
                 clean[term] += n
-    share = len(bad) / max(1, len(bad) + len(good))
+    share = len(bad) / max(1, len(bad) + n_clean)
     # terms seen n times, clean ones included, times the chance that all n texts are toxic
     while least < 50 and sum(c for n, c in n_texts.items() if n >= least) * share ** (least - 1) > 0.1:
         least += 1
-    odds = (len(good) + 1) / (len(bad) + 1)
+    odds = (n_clean + 1) / (len(bad) + 1)
     weights: dict[str, float] = {}
     explained: dict[str, set[int]] = defaultdict(set)
     for term in sorted(texts_of, key=lambda t: (-len(texts_of[t]), -len(t), t)):
@@ -183,9 +190,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     chosen = chosen.orderBy(F.xxhash64(id_column), id_column).limit(sample).withColumnRenamed(id_column, "id")
     # no more than `sample` short rows
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("body")).join(F.broadcast(chosen), "id")
+    texts = stored(texts.select("body", "label"), "toxicity")
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("body", F.lit(""))), F.lit(r"(\p{L}+)"), F.lit(1)))
-    table = texts.select(words.alias("words"), "label").toArrow()
-    insults = learn_terms(table.column("words").to_pylist(), table.column("label").to_pylist())
+    bad = texts.where("label != 0").select(words.alias("words")).toArrow().column("words")
+    clean = texts.where("label = 0")
+    counts = clean.select(F.explode(words).alias("word")).groupBy("word").count().toArrow()
+    pairs = chain.from_iterable(zip(*(c.to_pylist() for c in part.columns)) for part in counts.to_batches(10_000))
+    insults = learn_terms([set(map(sys.intern, row.as_py())) for row in bad], pairs, clean.count())
     grammar = Grammar(insults, np.zeros(len(READINGS) + 1))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
