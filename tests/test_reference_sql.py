@@ -6,7 +6,7 @@ import pytest
 
 import tillroll.jobs as jobs
 from tests.sql_compare import canon, duck
-from tillroll.plans import audit_sql, insights_sql, sales_sql
+from tillroll.plans import audit_sql, insights_sql, planning_sql, sales_sql
 from tillroll.sources import landing_sql
 
 CASES = {
@@ -63,6 +63,12 @@ CASES = {
     "order_batch_audit": (jobs.order_batch_audit, audit_sql.ORDER_BATCH_AUDIT_SQL),
     "cohort_revenue": (jobs.cohort_revenue, insights_sql.COHORT_REVENUE_SQL),
     "spend_deciles": (jobs.spend_deciles, insights_sql.SPEND_DECILES_SQL),
+    "monthly_growth": (jobs.monthly_growth, planning_sql.MONTHLY_GROWTH_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, planning_sql.CUSTOMER_RFM_SCORES_SQL),
+    "revenue_concentration": (jobs.revenue_concentration, planning_sql.REVENUE_CONCENTRATION_SQL),
+    "product_demand_forecast": (jobs.product_demand_forecast, planning_sql.PRODUCT_DEMAND_FORECAST_SQL),
+    "raw_column_profile": (jobs.raw_column_profile, planning_sql.RAW_COLUMN_PROFILE_SQL),
+    "recoverable_orders": (jobs.recoverable_orders, planning_sql.RECOVERABLE_ORDERS_SQL),
 }
 
 

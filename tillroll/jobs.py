@@ -27,7 +27,7 @@ from tillroll.operators.cleaning import clean_orders as _clean_orders
 from tillroll.operators.cleaning import clean_products as _clean_products
 from tillroll.operators.dedup import keep_first
 from tillroll.operators.ranking import with_position
-from tillroll.plans import audit, insights, lateness
+from tillroll.plans import audit, insights, lateness, planning
 from tillroll.plans.pipeline import run_full_load
 from tillroll.plans.sales import clean_all, sales_summary
 from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, SALES_COLUMNS
@@ -315,6 +315,39 @@ def revenue_in_millions(spark: SparkSession, folder: str) -> DataFrame:
     return insights.revenue_in_millions(_sales(spark, folder))
 
 
+# -- planning ----------------------------------------------------------------------------
+
+
+def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with its growth against the month and the year before."""
+    return planning.monthly_growth(_sales(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored on recency, frequency and spend."""
+    return planning.customer_rfm_scores(_sales(spark, folder))
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: how much revenue hangs on few customers, products or categories."""
+    return planning.revenue_concentration(_sales(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units each product will sell next month, from its own trend."""
+    return planning.product_demand_forecast(_sales(spark, folder))
+
+
+def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, distinct, longest and most frequent values of each raw column."""
+    return planning.raw_column_profile(_raw(spark, folder))
+
+
+def recoverable_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost orders whose customer or product has a good row after all."""
+    return planning.recoverable_orders(_raw(spark, folder))
+
+
 # -- approximate aggregates ---------------------------------------------------------------
 
 
