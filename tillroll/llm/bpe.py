@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SHORT, CACHED, ROWS = 64, 500_000, 1_000
+SHORT, CACHED, ROWS = 64, 300_000, 400
 _NEVER = 1 << 30
 _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _ODD_SPACES = re.compile(r"[\x1c-\x1f]")  # str.split() takes these for white space, the vocabulary doesn't
