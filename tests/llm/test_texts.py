@@ -163,3 +163,10 @@ def test_search_with_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0]), (5, [2.0])], "vec_id long, embedding array<double>")
     assert topk_search.nearest_vectors(df, F.col("vec_id") == 0).collect() == [(0, 1, 5, 1024 * 2048)]
     assert topk_search.nearest_vectors(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_without_labels_the_grammar_knows_threats_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
+    grammar = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert grammar.insults == {}
+    assert grammar.score("I will kill you") > 0.3 > grammar.score("a b c")
