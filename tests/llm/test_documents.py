@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,15 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert {found[i] for i in range(30)} == {0}
 
 
+@pytest.mark.parametrize("sizes", [[2] + [1] * 8, [2] * 20, [1, 3, 1, 2, 5, 1, 4] * 3])
+def test_each_group_of_a_cluster_is_found(sizes):
+    groups = [g for g, n in enumerate(sizes) for _ in range(n)]
+    for order in (list(range(len(groups))), random.Random(5).sample(range(len(groups)), len(groups))):
+        mine = [groups[i] for i in order]
+        sets = [np.arange(g * 100, g * 100 + 50 + i % 3, dtype=np.uint64) for i, g in enumerate(mine)]
+        assert near_copies.reachable(sets, 80).tolist() == [mine.index(g) for g in mine]
+
+
 def test_exact_groups_match_normalised_texts(spark, texts):
     docs = table(spark, texts)
     groups = defaultdict(list)

@@ -85,8 +85,8 @@ def reachable(sets: list[np.ndarray], percent: int) -> np.ndarray:
     root = np.full(len(sets), -1)
     left = np.arange(len(sets))  # not reached yet; rest holds their shingles
     rest, n_rest = flat, sizes
-    while len(left):
-        first = left[0]
+    while (unreached := root[left] < 0).any():
+        first = left[unreached.argmax()]
         root[first] = first
         queue, gone = [first], 1
         while queue:
