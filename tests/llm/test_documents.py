@@ -127,6 +127,18 @@ def test_shared_passages_stay_in_the_first_document_only(spark):
     assert all(found[i].text == texts[i] for i in range(7, len(texts)))
 
 
+@pytest.mark.parametrize("n, ends", [(5, "\n"), (8, "\n"), (5, ". "), (6, " ")])
+def test_shared_passages_go_from_end_to_end(spark, n, ends):
+    passage = ends.join(" ".join(words(s, 12)) for s in range(300, 300 + n))
+    around = [[" ".join(words(k + i, 30)) for k in (400, 500)] for i in range(12)]
+    docs = table(spark, [ends.join([a, passage, b]) for a, b in around] + ["é " + passage.replace(" ", "  ").upper()])
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found[0] == ends.join([around[0][0], passage, around[0][1]])
+    assert [found[i].split() for i in range(1, 12)] == [re.sub(r"\s+$", "", a + ends).split() + b.split() for a, b in around[1:]]
+    assert all(("\n" in found[i]) == (ends == "\n") for i in range(12))
+    assert found[12].startswith("é ") and len(found[12]) > len(passage)
+
+
 def test_chunks_cover_the_text():
     for text in ("", "\n", "a", "a. b. c\n\n", "x " * 200 + "\n" + "y. " * 90, "\n".join(words(1, 99))):
         spans = line_dedup.chunks(text)

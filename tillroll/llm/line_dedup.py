@@ -7,7 +7,9 @@ the cuts inside it. A line of `PASSAGE` words or more is a passage of its
 own, and its chunks begin and end with it.
 
 A chunk counts as repeated when another document has the same bytes. Its
-first document, by id, keeps it; all others lose it.
+first document, by id, keeps it; all others lose it. Cuts may fall outside a
+passage's ends, so shared runs of `shared_runs.RUN` words or more are also
+looked up word by word and go as a whole.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import free_name, row_key
+from tillroll.llm.shared_runs import run_spans, shared_windows
+from tillroll.llm.shingles import Shingler
 from tillroll.session import stored
 
 PASSAGE = 50  # words, counted by spaces, of a line that stands for itself
@@ -108,28 +112,33 @@ def repeated_chunks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return lost.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
 
 
-def _without(texts: pa.Array, lost: pa.Array) -> pa.Array:
-    kept, removed = [], []
-    for text, gone in zip(texts.to_pylist(), lost.to_pylist()):
-        n, seen = 0, set(gone or ())
-        if text:
-            parts = []
-            for a, b, big in chunks(text):
-                chunk = text[a:b]
-                if big and (number := _number(chunk.strip())) in seen:
-                    n += 1
-                    continue
-                if big:
-                    seen.add(number)
-                parts.append(chunk)
-            text = "".join(parts) if n else text
+def _without(texts: pa.Array, lost: pa.Array, windows: pa.Array) -> pa.Array:
+    kept, removed, shingler = [], [], Shingler()
+    for text, gone, firsts in zip(texts.to_pylist(), lost.to_pylist(), windows.to_pylist()):
+        seen, spans = set(gone or ()), []
+        for a, b, big in chunks(text) if text else ():
+            if big and (number := _number(text[a:b].strip())) in seen:
+                spans.append((a, b))
+            elif big:
+                seen.add(number)
+        n = len(spans)
+        if text and firsts:
+            runs = run_spans(text, firsts, shingler)
+            n = sum(not any(a <= c and d <= b for a, b in runs) for c, d in spans) + len(runs)
+            spans = sorted(spans + runs)
+        if n:
+            parts, at = [], 0
+            for a, b in spans:
+                parts.append(text[at:a])
+                at = max(at, b)
+            text = "".join(parts) + text[at:]
         kept.append(text)
         removed.append(n)
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", count: str = "removed_chunks") -> DataFrame:
-    """`docs` without repeated passages in `text`, and with the number of chunks each row lost.
+    """`docs` without repeated passages in `text`, and with the number of passages each row lost.
 
     Every row stays; a text that other documents cover wholly becomes empty.
     Within a document the first of equal chunks stays. Null and empty texts
@@ -138,8 +147,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     called `count` is replaced.
     """
     docs = docs.drop(count)
-    key, lost, cut = (free_name(docs, n) for n in ("row_key", "lost_chunks", "cut_text"))
-    gone = repeated_chunks(docs, id_column, text).select(F.col("key").alias(key), F.col("chunks").alias(lost))
+    key, lost, runs, cut = (free_name(docs, n) for n in ("row_key", "lost_chunks", "lost_windows", "cut_text"))
+    gone = repeated_chunks(docs, id_column, text).join(shared_windows(docs, id_column, text), "key", "full")
+    gone = gone.select(F.col("key").alias(key), F.col("chunks").alias(lost), F.col("windows").alias(runs))
     joined = docs.withColumn(key, row_key(id_column, text)).join(gone, key, "left")
-    done = joined.withColumn(cut, F.arrow_udf(_without, "struct<text: string, removed: int>")(text, lost))
+    done = joined.withColumn(cut, F.arrow_udf(_without, "struct<text: string, removed: int>")(text, lost, runs))
     return done.withColumns({text: F.col(cut)["text"], count: F.col(cut)["removed"]}).select(*docs.columns, count)

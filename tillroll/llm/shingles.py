@@ -14,7 +14,8 @@ import numpy as np
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.RandomState(11).randint(1, 2**62, 256).astype(_U)
-_BYTES[65:91] = _BYTES[97:123]  # A-Z as a-z
+_FOLDED = _BYTES.copy()
+_FOLDED[65:91] = _BYTES[97:123]  # A-Z as a-z
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -41,10 +42,19 @@ def _powers(n: int, base: int) -> np.ndarray:
 class Shingler:
     """Keeps the tables of powers between texts; they grow to the longest text seen."""
 
-    def __init__(self, words: int = 5) -> None:
+    def __init__(self, words: int = 5, fold: bool = True) -> None:
         self.words = words
+        self._bytes = _FOLDED if fold else _BYTES
         self._up = self._down = np.ones(1, _U)
 
+    @staticmethod
+    def word_edges(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each word among a text's bytes."""
+        gap = np.ones(len(raw) + 2, bool)
+        gap[1:-1] = _SPACE[raw]
+        edges = np.flatnonzero(gap[1:] != gap[:-1])
+        return edges[::2], edges[1::2]
+
     def word_hashes(self, text: str | None) -> np.ndarray:
         """One hash for each word, in order."""
         raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
@@ -53,12 +63,9 @@ class Shingler:
         if len(raw) >= len(self._up):
             n = 2 * len(raw)
             self._up, self._down = _powers(n, _BASE), _powers(n, pow(_BASE, -1, 2**64))
-        gap = np.ones(len(raw) + 2, bool)
-        gap[1:-1] = _SPACE[raw]
-        edges = np.flatnonzero(gap[1:] != gap[:-1])
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = self.word_edges(raw)
         sums = np.zeros(len(raw) + 1, _U)
-        np.cumsum(_BYTES[raw] * self._up[: len(raw)], out=sums[1:])
+        np.cumsum(self._bytes[raw] * self._up[: len(raw)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(_U))
 
     def shingle_set(self, text: str | None) -> np.ndarray:
