@@ -117,6 +117,12 @@ def test_page_text_keeps_the_layout():
     assert lines.index("two") - lines.index("One") == 2 and lines.index("y") - lines.index("x") == 1
 
 
+def test_only_hiding_attributes_hide():
+    shown = ["title='a hidden gem'", "class='nav hidden md:block'", "aria-hidden=true", "type=hidden", "data-x='display:none'", "style='color:red'"]
+    gone = ["hidden", "HIDDEN=''", "class=a hidden", "style='color:red; display : none'", 'style="visibility:hidden"', "style=display:none"]
+    assert [html_text.visible_text(f"<p {a}>Text</p>") for a in shown + gone] == ["Text"] * len(shown) + [""] * len(gone)
+
+
 def test_any_markup_gives_text(spark):
     pages = [None, "", "plain  text", "<p", "<" * 5000, "<div>" * 5000 + "deep", "</div></p>x", "<script>never closed", "<li>a", "<td>b</table>", "<a href='>'>c</a>"]
     df = html_text.extract_text(spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "text int, html string"))

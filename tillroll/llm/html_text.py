@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?/][^>]*>", re.DOTALL)
-HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true|type\s*=\s*[\"']?hidden")
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]*)))?")
+MAY_HIDE = re.compile(r"(?i)hidden|style")
+HIDING_STYLE = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
 UNSEEN = {"script", "style", "head", "template", "noscript", "svg", "math", "iframe", "object", "select", "datalist", "audio", "video", "canvas", "title"}
 RAW = {"script", "style", "textarea", "title"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -42,6 +44,16 @@ ENDS = {
 SCOPE = {"table", "td", "th", "li", "div", "section", "article", "body", "html", "button", "blockquote", "dd"}
 
 
+def hidden(tag: str, attributes: str) -> bool:
+    """Whether an element's own attributes keep it off the page."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape("".join(value)))
+    return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", ""))) or (tag == "input" and values.get("type", "").lower() == "hidden")
+
+
 @dataclass
 class Node:
     """An element; children are elements and strings."""
@@ -80,7 +92,7 @@ def parse(page: str) -> Node:
                 end(*ENDS[tag])
             if tag in ("html", "body") and any(n.tag == tag for n in open_):
                 continue
-            node = Node(tag, tag not in UNSEEN and not (found[2] and HIDDEN.search(found[2])))
+            node = Node(tag, tag not in UNSEEN and not hidden(tag, found[2]))
             open_[-1].children.append(node)
             if tag in RAW:
                 close = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
