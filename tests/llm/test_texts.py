@@ -117,6 +117,13 @@ def test_page_text_keeps_the_layout():
     assert lines.index("two") - lines.index("One") == 2 and lines.index("y") - lines.index("x") == 1
 
 
+@pytest.mark.parametrize("start", ["<head>", "<html><head>\n", "<!doctype html><head><meta charset=utf-8><script>x</script>"])
+def test_the_head_ends_where_content_starts(start):
+    assert html_text.visible_text(f"{start}<title>T</title><h1>A</h1><p>Text").split() == ["A", "Text"]
+    assert html_text.visible_text(f"{start}<title>T</title> words <b>more</b>") == "words more"
+    assert html_text.visible_text(f"{start}<title>T</title></head><body><p>A<head>B") == "AB"
+
+
 def test_only_hiding_attributes_hide():
     shown = ["title='a hidden gem'", "class='nav hidden md:block'", "aria-hidden=true", "type=hidden", "data-x='display:none'", "style='color:red'"]
     gone = ["hidden", "HIDDEN=''", "class=a hidden", "style='color:red; display : none'", 'style="visibility:hidden"', "style=display:none"]

@@ -27,6 +27,7 @@ RAW = {"script", "style", "textarea", "title"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "form", "fieldset", "li", "dt", "dd", "tr", "caption", "figcaption", "details", "summary", "hr"}
+IN_HEAD = {"title", "meta", "link", "base", "basefont", "bgsound", "style", "script", "noscript", "template", "html", "head"}
 DEEPEST = 200  # elements nested deeper count as their ancestor's content
 #: a start tag ends these open elements, unless one of the second set lies between
 ENDS = {
@@ -79,13 +80,22 @@ def parse(page: str) -> Node:
         if outermost:
             del open_[outermost:]
 
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip():
+            open_.pop()
+        open_[-1].children.append(text)
+
     at = 0
     while found := TOKEN.search(page, at):
         if found.start() > at:
-            open_[-1].children.append(html.unescape(page[at : found.start()]))
+            add_text(html.unescape(page[at : found.start()]))
         at = found.end()
         if found[1]:
             tag = found[1].lower()
+            if open_[-1].tag == "head" and tag not in IN_HEAD:
+                open_.pop()
+            if tag == "head" and any(n.tag != "html" for n in open_):
+                continue
             if tag in BLOCKS and tag not in ("li", "dt", "dd", "tr"):
                 end({"p"}, SCOPE)
             if tag in ENDS:
@@ -108,7 +118,7 @@ def parse(page: str) -> Node:
                     break
                 if open_[i].tag in ("table", "td", "th") and tag not in BLOCKS:
                     break
-    open_[-1].children.append(html.unescape(page[at:]))
+    add_text(html.unescape(page[at:]))
     return root
 
 
