@@ -124,6 +124,28 @@ def test_the_head_ends_where_content_starts(start):
     assert html_text.visible_text(f"{start}<title>T</title></head><body><p>A<head>B") == "AB"
 
 
+@pytest.mark.parametrize(
+    "table, want",
+    [
+        ("<table><form><tr><td>Text</form><td>b</table>", "Text b"),
+        ("<form><table><tr><td>a</form><td>b</table>c</form>", "a b|c"),
+        ("<table><td>Text<td>b<tr><td>c</table>", "Text b|c"),
+        ("<table><tbody><td>a</tbody><tfoot><th>b</table>", "a|b"),
+        ("<table>loose<tr><td>a</table>end", "loose|a|end"),
+        ("x<table><tr><div>one</div><p>two<td>a</td>three<tr><td>b</table>", "x|one|two|three|a|b"),
+        ("<table><tr><b>bold<tr><td>a<table><td>in</table>ner<td>z</table>", "bold|a in ner z"),
+        ("<table><caption>Name<td>a</table>", "Name|a"),
+        ("<table><colgroup><col><tr><td>a</table>", "a"),
+        ("<table><tr><td>a<table><tr><td>b</table></table><p>after", "a b|after"),
+        ("<table><tr><table><td>a</table>", "a"),
+        ("<tr>no <td>table", "no table"),
+    ],
+)
+def test_tables_lose_nothing(table, want):
+    lines = [" ".join(x.split()) for x in html_text.visible_text(table).split("\n") if x]
+    assert "|".join(lines) == want
+
+
 def test_only_hiding_attributes_hide():
     shown = ["title='a hidden gem'", "class='nav hidden md:block'", "aria-hidden=true", "type=hidden", "data-x='display:none'", "style='color:red'"]
     gone = ["hidden", "HIDDEN=''", "class=a hidden", "style='color:red; display : none'", 'style="visibility:hidden"', "style=display:none"]

@@ -28,6 +28,9 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "form", "fieldset", "li", "dt", "dd", "tr", "caption", "figcaption", "details", "summary", "hr"}
 IN_HEAD = {"title", "meta", "link", "base", "basefont", "bgsound", "style", "script", "noscript", "template", "html", "head"}
+ROWS = {"table", "thead", "tbody", "tfoot", "tr"}  # hold no content of their own
+CELLS = {"td", "th", "caption"}
+TABLE_PARTS = ROWS | CELLS | {"colgroup", "col"}
 DEEPEST = 200  # elements nested deeper count as their ancestor's content
 #: a start tag ends these open elements, unless one of the second set lies between
 ENDS = {
@@ -35,10 +38,11 @@ ENDS = {
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"tbody", "thead", "tr", "td", "th"}, {"table"}),
+    "td": (CELLS, {"tr", "table"}),
+    "th": (CELLS, {"tr", "table"}),
+    "thead": ({"thead", "tbody", "tfoot", "tr", *CELLS}, {"table"}),
+    "tbody": ({"thead", "tbody", "tfoot", "tr", *CELLS}, {"table"}),
+    "tfoot": ({"thead", "tbody", "tfoot", "tr", *CELLS}, {"table"}),
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
@@ -80,10 +84,30 @@ def parse(page: str) -> Node:
         if outermost:
             del open_[outermost:]
 
+    def add(child: Node | str) -> None:
+        """Puts content into the open element, or in front of the table if it stands between cells."""
+        if open_[-1].tag in ROWS and (child.strip() if isinstance(child, str) else child.tag not in TABLE_PARTS):
+            table = max((i for i, n in enumerate(open_) if n.tag == "table"), default=0)
+            if table:
+                open_[table - 1].children.insert(-1, child)  # an open table is its parent's last child
+                return
+        open_[-1].children.append(child)
+
     def add_text(text: str) -> None:
         if open_[-1].tag == "head" and text.strip():
             open_.pop()
-        open_[-1].children.append(text)
+        add(text)
+
+    def start_part(tag: str) -> None:
+        """Leaves content in front of the innermost table and opens the row that a cell needs."""
+        inner = max((i for i, n in enumerate(open_) if n.tag in ROWS | CELLS), default=0)
+        if not inner or open_[inner].tag in CELLS or not any(n.tag == "table" for n in open_):
+            return
+        del open_[inner + 1 :]
+        if tag in ("td", "th") and open_[-1].tag != "tr" and len(open_) < DEEPEST:
+            row = Node("tr")
+            open_[-1].children.append(row)
+            open_.append(row)
 
     at = 0
     while found := TOKEN.search(page, at):
@@ -100,15 +124,20 @@ def parse(page: str) -> Node:
                 end({"p"}, SCOPE)
             if tag in ENDS:
                 end(*ENDS[tag])
+            if tag in TABLE_PARTS and tag != "table":
+                start_part(tag)
+            elif tag == "table" and open_[-1].tag in ROWS:
+                end({"table"}, CELLS)
             if tag in ("html", "body") and any(n.tag == tag for n in open_):
                 continue
             node = Node(tag, tag not in UNSEEN and not hidden(tag, found[2]))
-            open_[-1].children.append(node)
+            between = open_[-1].tag in ROWS
+            add(node)
             if tag in RAW:
                 close = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
                 node.children.append(html.unescape(page[at : close.start() if close else len(page)]))
                 at = close.end() if close else len(page)
-            elif tag not in EMPTY and not found[2].endswith("/") and len(open_) < DEEPEST:
+            elif tag not in EMPTY and not (tag == "form" and between) and not found[2].endswith("/") and len(open_) < DEEPEST:
                 open_.append(node)
         elif found[3]:
             tag = found[3].lower()
@@ -116,7 +145,7 @@ def parse(page: str) -> Node:
                 if open_[i].tag == tag:
                     del open_[i:]
                     break
-                if open_[i].tag in ("table", "td", "th") and tag not in BLOCKS:
+                if open_[i].tag == "table" or (open_[i].tag in CELLS and tag not in TABLE_PARTS):
                     break
     add_text(html.unescape(page[at:]))
     return root
