@@ -105,6 +105,17 @@ def test_identifiers_are_learned_from_context(spark):
     assert rows[21].s == rows[22].s == []
 
 
+def test_rare_identifiers_are_found_in_a_large_corpus(spark):
+    # made-up identifiers among very many other tokens
+    texts = [" ".join(f"w{i}x{k}abcd" for k in range(500)) for i in range(100)]
+    rare = ["passport=X1234567A", "passport=Y7654321B", "AKIA" + "7" * 16] + [f"badge={c * 3}12345{c}" for c in "QRST"]
+    rare += [f"password={c * 3}12345{c}" for c in "QRST"]
+    docs = spark.createDataFrame([(t,) for t in texts + rare], "text string")
+    found = {r.text: [r.text[s.start : s.end] for s in r.s] for r in docs.select("text", personal_data.spans(docs)("text").alias("s")).collect()}
+    assert all(found[t] == [t.split("=")[-1]] for t in rare)
+    assert not any(found[t] for t in texts)
+
+
 def test_page_text_keeps_the_layout():
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body hidden-x>
     <h1>Big &amp; <b>bold</b></h1><p>One<p>two<br>three <span style="display:none">gone</span><script>var a="</p>";</script>

@@ -33,6 +33,7 @@ FIELD = re.compile(r"([A-Za-z_]{2,30})\s?[=:]\s?[\"']?$")
 KNOWN = re.compile(r"AKIA[0-9A-Z]{16}")  # the public format of cloud access keys
 TELLING = {"password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "passport", "iban", "ssn", "account"}
 SHORTEST = 8  # characters of a learned identifier
+LEAST = 3  # different instances of a learned pattern
 
 
 def luhn(digits: str) -> bool:
@@ -82,11 +83,11 @@ def instances(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[in
         yield a, b, m[0], [f"shape {shape(m[0])}"] + ([f"field {name[1].lower()}"] if name else [])
 
 
-def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, trusted: float = 0.6, share: float = 1e-4) -> list[str]:
+def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, trusted: float = 0.6) -> list[str]:
     """Patterns whose instances are identifiers with a confidence of `trusted` or more.
 
-    A pattern needs at least 3 different instances and `share` of all, so at
-    most 2 / share patterns result, whatever the corpus holds.
+    A pattern needs `LEAST` different instances, however large the corpus is.
+    Telling fields need none.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +96,6 @@ def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, trusted
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in (zip(*found) if found else ([], []))], ["pattern", "token"])
 
     graph = stored(docs.select(text).mapInArrow(pairs, "pattern string, token string").distinct(), "personal_data")
-    total = graph.select("token").distinct().count()
     known = F.col("token").rlike(f"^(?:{KNOWN.pattern})$").cast("double")
     telling = F.col("pattern").isin([f"field {word}" for word in sorted(TELLING)]).cast("double") * 0.9
     scores = graph.groupBy("token").agg(F.greatest(F.max(known), F.max(telling)).alias("score"))
@@ -103,8 +103,8 @@ def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, trusted
         judged = graph.join(scores, "token").groupBy("pattern").agg(F.count("*").alias("n"), F.sum("score").alias("sum"))
         patterns = stored(judged.select("pattern", "n", F.greatest(telling, F.col("sum") / (F.col("n") + 1)).alias("confidence")), "personal_data")
         scores = graph.join(patterns, "pattern").groupBy("token").agg(F.greatest(F.max(known), F.max("confidence")).alias("score"))
-    kept = patterns.where((F.col("confidence") >= trusted) & (F.col("n") >= max(3, share * total)))
-    return sorted(r["pattern"] for r in kept.select("pattern").collect())
+    kept = patterns.where((F.col("confidence") >= trusted) & (F.col("n") >= LEAST))
+    return sorted({f"field {word}" for word in TELLING}.union(r["pattern"] for r in kept.select("pattern").toLocalIterator()))
 
 
 def spans(docs: DataFrame, text: str = "text") -> Callable[[str], Column]:
@@ -122,7 +122,7 @@ def spans(docs: DataFrame, text: str = "text") -> Callable[[str], Column]:
         rows = []
         for body in texts.to_pylist():
             found = fixed_spans(body or "")
-            found += [("id", a, b) for a, b, _, patterns in instances(body or "", found) if not trusted.isdisjoint(patterns)]
+            found += [("id", a, b) for a, b, token, patterns in instances(body or "", found) if KNOWN.fullmatch(token) or not trusted.isdisjoint(patterns)]
             rows.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
