@@ -116,6 +116,20 @@ def test_rare_identifiers_are_found_in_a_large_corpus(spark):
     assert not any(found[t] for t in texts)
 
 
+def test_digits_and_words_around_identifiers_count(spark):
+    rng = random.Random(12)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))  # made-up numbers
+    seeds = ["account=123456789012", "ssn: 123-45-6789", "pwd=ab12x"]
+    known = [f"X{digits(7 + i % 5)}" for i in range(10)]
+    texts = seeds + [f"passport={k} the" for k in known] + [f"the passport number {k} was shown" for k in known]
+    texts += ["the " * 2000, "room 7086638319846192 the one"]
+    texts += ["a passport number Q99887766554433 is new", "in 2024 we sold 1500 units for 12.50 on 2024-01-05"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: [r.text[s.start : s.end] for s in r.s] for r in docs.select("text", personal_data.spans(docs)("text").alias("s")).collect()}
+    assert [found[t] for t in seeds] == [["123456789012"], ["123-45-6789"], ["ab12x"]]
+    assert found[texts[-2]] == ["Q99887766554433"] and found[texts[-1]] == found[texts[-3]] == []
+
+
 def test_page_text_keeps_the_layout():
     page = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body hidden-x>
     <h1>Big &amp; <b>bold</b></h1><p>One<p>two<br>three <span style="display:none">gone</span><script>var a="</p>";</script>
