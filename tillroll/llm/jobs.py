@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, html_text, line_dedup, mixing, near_copies, personal_data, topk_search, toxicity, url_filter
+from tillroll.llm import bpe, exact_dedup, fertility, html_text, line_dedup, mixing, near_copies, personal_data, token_alignment, topk_search, toxicity, url_filter
+from tillroll.llm import vector_codes as codes
 from tillroll.llm.rows import word_count
 
 VOCABULARY = "word_bpe_49k.json"
@@ -101,3 +102,24 @@ def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return near_copies.near_copy_groups(_read(spark, folder, "documents"))
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents public vocabularies fit as well as others of their language, with the counts of plain rules."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
+    return fertility.judge_quality(docs, _vocabulary("piece_bpe_32k.model"), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens of two vocabularies line up, and how common its links are in all documents."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return token_alignment.alignment_summary(docs, _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as sixteen entries of small codebooks, with its error."""
+    return codes.vector_codes(_read(spark, folder, "embeddings"))
