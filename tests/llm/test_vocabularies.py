@@ -85,6 +85,15 @@ def test_alignment_matches_sets_of_offsets(spark, monkeypatch):
     assert token_alignment.alignment_summary(table(spark, []), BYTES, PIECES).collect() == []
 
 
+def test_groups_of_tokens_spell_the_same_text(spark):
+    docs = table(spark, [sentences(1, 9), None, "naïve 日本語 😀"])
+    a_model, b_model = Tokenizer.from_file(BYTES), sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    for r in docs.select("text", token_alignment.aligned_tokens(BYTES, PIECES)("text").alias("t")).collect():
+        ends = [(0, 0), *zip(r.t.a_ends, r.t.b_ends)]
+        groups = [(a_model.decode(r.t.a[a:c]), b_model.decode(r.t.b[b:d])) for (a, b), (c, d) in zip(ends, ends[1:])]
+        assert [a.strip() for a, _ in groups] == [b.strip() for _, b in groups] and "".join(a for a, _ in groups).strip() == (r.text or "")
+
+
 def test_quality_counts_and_bands(spark):
     clean = [sentences(i, 60 + i) for i in range(80)]
     odd = [  # junk made up for the test

@@ -16,18 +16,21 @@ tokens of the two vocabularies correspond.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from tillroll.llm.fertility import PATTERN
 from tillroll.session import stored
 
 ROWS = 100  # texts encoded at a time
@@ -84,107 +87,135 @@ def _piece_bytes(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
     return bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
 
 
-def _lists(values: list[np.ndarray] | np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
+def _end_to_end(values: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, memoryview]:
+    """The values of all ids in one buffer, and where each starts in it; the end comes last."""
+    taken = values.take(pa.array(ids))
+    _, offsets, data = taken.buffers()
+    return np.frombuffer(offsets, np.int32)[: len(ids) + 1], memoryview(data or b"").cast("B")
 
 
-def aligner(byte_level: str, pieces: str) -> Callable[[Column | str], Column]:
+@dataclass
+class Aligned:
+    """Ids of all texts on both sides, the positions of tokens that end a group, and where each text starts in all four."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_at: np.ndarray
+    b_at: np.ndarray
+    a_starts: np.ndarray
+    b_starts: np.ndarray
+    groups: np.ndarray
+
+
+class Aligner:
+    """Side a has a byte-level vocabulary (the content of a tokenizers file whose ids are in the order of its
+    merges), side b is a sentencepiece model that puts a space before each text. Side a gets that space, too.
+    Strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, byte_level: str, pieces: bytes) -> None:
+        known = _byte_level_bytes()
+        ranks = {bytes(known[c] for c in token): i for token, i in json.loads(byte_level)["model"]["vocab"].items() if all(c in known for c in token)}
+        special = {x["content"].encode() for x in json.loads(byte_level)["added_tokens"]}
+        ranks = {token: i for token, i in ranks.items() if token not in special}
+        self._a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a_bytes[i] = token
+        self._a_bytes = pa.array(a_bytes, pa.binary())
+        self._b_bytes = pa.array([_piece_bytes(self._b, i) for i in range(self._b.vocab_size())], pa.binary())
+
+    def __call__(self, texts: list[str | None]) -> Aligned:
+        """Null and empty texts have no tokens, nor have those whose bytes either side doesn't give back."""
+        a = [self._a.encode_ordinary(" " + t) if t else [] for t in texts]
+        b = self._b.encode([t or "" for t in texts], num_threads=1)
+        starts, ends, ids = [], [], []
+        wrong = np.zeros(len(texts), bool)
+        for side, values in ((a, self._a_bytes), (b, self._b_bytes)):
+            starts.append(np.cumsum([0, *map(len, side)]))
+            ids.append(np.fromiter(chain.from_iterable(side), np.int32, starts[-1][-1]))
+            offsets, data = _end_to_end(values, ids[-1])
+            edges = offsets[starts[-1]].tolist()
+            wrong |= [bool(t) and data[x:y] != (" " + t).encode() for t, x, y in zip(texts, edges, edges[1:])]
+            ends.append(offsets[1:].astype(np.int64))
+        if wrong.any():
+            return self([None if bad else t for t, bad in zip(texts, wrong)])
+        a_at, b_at = common_ends(*ends, *starts)
+        return Aligned(*ids, a_at, b_at, *starts, np.searchsorted(a_at, starts[0]))
+
+
+def _files(byte_level: str, pieces: str) -> tuple[str, bytes]:
+    with open(byte_level, encoding="utf-8") as a, open(pieces, "rb") as b:
+        return a.read(), b.read()
+
+
+def aligned_tokens(byte_level: str, pieces: str) -> Callable[[Column | str], Column]:
     """A function of a text column that gives the tokens of both sides and where their groups end.
 
-    `byte_level` is a tokenizers file with a byte-level vocabulary (side a), and
-    `pieces` a sentencepiece model that puts a space before each text (side b);
-    side a gets that space, too. Strings of special tokens are ordinary text.
+    The paths name a tokenizers file and a sentencepiece model (see `Aligner`).
     The struct has the ids `a` and `b`, and `a_ends` and `b_ends`: the number of
-    tokens up to the end of each group. All are empty for null and empty texts
-    and for texts whose bytes either side doesn't give back.
+    tokens up to the end of each group.
     """
-    with open(byte_level, encoding="utf-8") as x, open(pieces, "rb") as y:
-        spec, proto = x.read(), y.read()
+    files = _files(byte_level, pieces)
 
     @F.arrow_udf("struct<a: array<int>, b: array<int>, a_ends: array<int>, b_ends: array<int>>")
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's task has one core
-        a_model = Tokenizer.from_str(spec)
-        a_model.no_padding()
-        a_model.no_truncation()
-        a_model.encode_special_tokens = True
-        b_model = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        known, vocabulary = _byte_level_bytes(), a_model.get_vocab()
-        a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            a_bytes[i] = bytes(known[c] for c in token) if all(c in known for c in token) else token.encode()
-        b_bytes = [_piece_bytes(b_model, i) for i in range(b_model.vocab_size())]
-        a_sizes, b_sizes = (np.array([len(x) for x in side]) for side in (a_bytes, b_bytes))
-
-        def tokens(texts: list[str | None]) -> pa.StructArray:
-            given = [t or "" for t in texts]
-            a, b = [], []
-            for text, x, y in zip(given, a_model.encode_batch_fast([" " + t for t in given], add_special_tokens=False), b_model.encode(given, num_threads=1)):
-                whole, ids = (" " + text).encode(), x.ids
-                same = text and b"".join([a_bytes[i] for i in ids]) == whole and b"".join([b_bytes[i] for i in y]) == whole
-                a.append(ids if same else [])
-                b.append(y if same else [])
-            a_starts, b_starts = (np.cumsum([0, *map(len, side)]) for side in (a, b))
-            a_flat, b_flat = (np.fromiter((i for ids in side for i in ids), np.int64, n) for side, n in ((a, a_starts[-1]), (b, b_starts[-1])))
-            a_at, b_at = common_ends(np.cumsum(a_sizes[a_flat]), np.cumsum(b_sizes[b_flat]), a_starts, b_starts)
-            groups = np.searchsorted(a_at, a_starts)
-            texts_of = np.repeat(np.arange(len(given)), np.diff(groups))
-            return pa.StructArray.from_arrays(
-                [_lists(a_flat, a_starts), _lists(b_flat, b_starts), _lists(a_at + 1 - a_starts[texts_of], groups), _lists(b_at + 1 - b_starts[texts_of], groups)],
-                ["a", "b", "a_ends", "b_ends"],
-            )
-
+        aligner = Aligner(*files)
+        lists = lambda values, starts: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
         for batch in batches:
-            parts = [tokens(batch[i : i + ROWS].to_pylist()) for i in range(0, len(batch), ROWS)]
-            yield pa.concat_arrays(parts or [tokens([])])
+            parts = []
+            for i in range(0, max(1, len(batch)), ROWS):
+                x = aligner(batch[i : i + ROWS].to_pylist())
+                a_first, b_first = (np.repeat(starts[:-1], np.diff(x.groups)) for starts in (x.a_starts, x.b_starts))
+                columns = [lists(x.a, x.a_starts), lists(x.b, x.b_starts), lists(x.a_at + 1 - a_first, x.groups), lists(x.b_at + 1 - b_first, x.groups)]
+                parts.append(pa.StructArray.from_arrays(columns, ["a", "b", "a_ends", "b_ends"]))
+            yield pa.concat_arrays(parts)
 
     return align
 
 
-class _Spelling:
-    """Writes groups as `a1,a2|b1;a3|b2,b3` from ready-made pieces for each id."""
+def _spelling(size: int) -> pa.Array:
+    """`1,` for each id, then `1|` and `1;`."""
+    return pa.array([f"{i}{end}" for end in ",|;" for i in range(size)], pa.binary())
 
-    def __init__(self) -> None:
-        self._pieces = {end: np.zeros(0, object) for end in ",|;"}
 
-    def _of(self, ids: np.ndarray, end: str) -> np.ndarray:
-        known = self._pieces[end]
-        if len(ids) and ids.max() >= len(known):
-            known = self._pieces[end] = np.array([f"{i}{end}" for i in range(2 * int(ids.max()) + 1)], object)
-        return known[ids]
+def spelled_groups(x: Aligned, spelling: pa.Array) -> tuple[np.ndarray, memoryview]:
+    """All groups as `a1,a2|b1;a3|b2,b3;` in one buffer, and where each text starts in it."""
+    size = len(spelling) // 3
+    out = np.empty(len(x.a) + len(x.b), np.int32)
+    a_ends, b_ends = x.a_at + 1, x.b_at + 1
+    a_to = np.arange(len(x.a)) + np.repeat(np.concatenate(([0], b_ends[:-1])), np.diff(a_ends, prepend=0))
+    b_to = np.arange(len(x.b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))
+    out[a_to], out[b_to] = x.a, x.b
+    out[a_to[x.a_at]] += size
+    out[b_to[x.b_at]] += 2 * size
+    offsets, data = _end_to_end(spelling, out)
+    return offsets[x.a_starts + x.b_starts], data
 
-    def __call__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
-        out = np.empty(len(a) + len(b), object)
-        before = np.concatenate(([0], b_ends[:-1]))
-        a_at = np.arange(len(a)) + np.repeat(before, np.diff(a_ends, prepend=0))
-        b_at = np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))
-        out[a_at], out[b_at] = self._of(a, ","), self._of(b, ",")
-        out[a_at[a_ends - 1]], out[b_at[b_ends - 1]] = self._of(a[a_ends - 1], "|"), self._of(b[b_ends - 1], ";")
-        return "".join(out.tolist())[:-1]
 
-
-def _rows(column: pa.ListArray) -> Iterator[np.ndarray]:
-    ends, flat = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-    return (flat[a:b] for a, b in zip(ends, ends[1:]))
-
-
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(files: tuple[str, bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For each text its counts, the digest of its groups, its different links and how often each occurs."""
-    spell, block, tokens = _Spelling(), TaskContext.get().partitionId() << 33, 0
-    for batch in batches:
-        for i in range(0, len(batch), ROWS):
-            part = batch.slice(i, ROWS)
-            found: dict[str, list] = {k: [] for k in ("block", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times")}
-            for a, b, a_ends, b_ends in zip(*(_rows(c) for c in part.column(1).flatten())):
-                pairs, times = np.unique((a[a_ends - 1].astype(np.int64) << _B) + b[b_ends - 1], return_counts=True)
-                digest = hashlib.sha256(spell(a, b, a_ends, b_ends).encode()).hexdigest() if len(a) else ""
-                for column, value in zip(found.values(), (block, len(a), len(b), len(a_ends), digest, pairs, times)):
-                    column.append(value)
-                tokens += len(a)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner, spelling = Aligner(*files), _spelling(1 << 17)
+        block, tokens = TaskContext.get().partitionId() << 33, 0
+        kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
+        for batch in batches:
+            for i in range(0, len(batch), ROWS):
+                part = batch.slice(i, ROWS)
+                x = aligner(part.column(1).to_pylist())
+                edges, data = spelled_groups(x, spelling)
+                digests = [hashlib.sha256(data[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(edges.tolist(), edges[1:].tolist())]
+                links = (x.a[x.a_at].astype(np.int64) << _B) + x.b[x.b_at]
+                found = [np.unique(links[a:b], return_counts=True) for a, b in zip(x.groups, x.groups[1:])]
+                columns = [np.full(len(part), block), *(np.diff(s) for s in (x.a_starts, x.b_starts, x.groups)), digests, *zip(*found)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["id", "block", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "times"])
+                tokens += len(x.a)
                 if tokens > BLOCK:
                     block, tokens = block + 1, 0
-            kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(v, k) for v, k in zip(found.values(), kinds))], ["id", *found])
+
+    return summed
 
 
 def _scored(texts: pa.Table, weights: pa.Table) -> pa.Table:
@@ -216,17 +247,17 @@ def alignment_summary(docs: DataFrame, byte_level: str, pieces: str, id_column:
 
     n_links counts the pairs of tokens that end together, n_best those whose
     count is the highest for their second id, and count_sum adds the counts of
-    all. Texts without tokens (see `aligner`) have zeros and an empty digest.
+    all. Texts without tokens (see `Aligner`) have zeros and an empty digest.
     Every row has a result, also where ids repeat.
 
     Documents are summed up in blocks of about `BLOCK` tokens. A block asks for
     each pair's count once, so frequent pairs cost a row a block, not a row a
     document.
     """
-    rows = docs.select(F.col(id_column).alias("id"), aligner(byte_level, pieces)(text).alias("tokens"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     shape = "block long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, times array<long>"
-    texts = stored(rows.mapInArrow(_summaries, f"id {kind}, {shape}"), "token_alignment")
+    texts = stored(rows.mapInArrow(_summaries(_files(byte_level, pieces)), f"id {kind}, {shape}"), "token_alignment")
     links = texts.select("block", F.explode(F.arrays_zip(F.col("pairs").alias("pair"), "times")).alias("link")).select("block", "link.*")
     links = stored(links.groupBy("block", "pair").agg(F.sum("times").alias("times")), "token_alignment")
     weights = links.select("block", "pair").join(link_counts(links), "pair")
