@@ -43,3 +43,14 @@ def test_bounds(spark, small_dir):
     assert all(p in got for p, u in units.items() if u > t + 0.01 * total)
     assert all(abs(got[p] - units[p]) <= 0.01 * total for p in got)
     s.unpersist()
+
+
+def test_customers_of_every_span_of_months(spark):
+    rows = [(f"C{i % 4000}", f"2023-{1 + i % 5:02d}") for i in range(10_000)] + [(None, "2023-06")]
+    sales = spark.createDataFrame(rows, "customer_id string, order_month string")
+    found = {(r.from_month, r.to_month): r.n_customers_est for r in approx.customers_by_period(approx.monthly_customer_sketches(sales)).collect()}
+    months = sorted({m for _, m in rows})
+    assert set(found) == {(a, b) for a in months for b in months if a <= b}
+    for (a, b), estimate in found.items():
+        assert abs(estimate - len({c for c, m in rows if c and a <= m <= b})) <= 0.05 * estimate
+    assert found["2023-06", "2023-06"] == 0

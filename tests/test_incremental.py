@@ -13,6 +13,7 @@ from tillroll.operators.cleaning import clean_customers, clean_products
 from tillroll.operators.dedup import keep_first
 from tillroll.plans.audit import order_audit
 from tillroll.plans.incremental import IncrementalStore, batch_cuts
+from tillroll.plans.insights import insights_report
 from tillroll.plans.lateness import watermarked_monthly_revenue
 from tillroll.plans.sales import sales_summary
 from tillroll.session import run_dir
@@ -91,7 +92,7 @@ def test_landing_stream_in_waves(spark, raw):
     assert len(store.committed()) == 3
 
 
-def test_dedup_stream_takes_replays_and_refuses_older_batches(spark, raw):
+def test_dedup_stream_takes_replays_and_sets_older_batches_aside(spark, raw):
     base = run_dir(spark, "test-dedup-stream")
     landing, root, checkpoint = f"{base}/landing", f"{base}/store", f"{base}/checkpoint"
     orders = raw["orders"]
@@ -106,5 +107,24 @@ def test_dedup_stream_takes_replays_and_refuses_older_batches(spark, raw):
     land(orders.where(F.col("batch_id") == last))  # delivered a second time
     kept = IncrementalStore(spark, root).first_rows("orders").drop("_k1", "_k0")
     assert _bag(kept) == _bag(keep_first(orders.where(F.col("batch_id") > first), "order_id"))
-    with pytest.raises(Exception, match="arrived after it"):
-        land(orders.where(F.col("batch_id") == first))
+    land(orders.where(F.col("batch_id") == first))  # set aside; the stream goes on
+    store = IncrementalStore(spark, root)
+    assert _bag(store.late_rows("orders")) == _bag(orders.where(F.col("batch_id") == first))
+    assert _bag(store.first_rows("orders").drop("_k1", "_k0")) == _bag(kept)
+
+
+def test_insights_stay_current_without_past_sales(spark, raw, monkeypatch):
+    root = run_dir(spark, "test-insights")
+    views = _views(raw, 3)
+    store = IncrementalStore(spark, root, insights=True)
+    # Orders run ahead of their customers and products, which the last run brings.
+    store.apply({"orders": views[1]["orders"], "products": views[0]["products"]})
+    assert {r.insight for r in store.insights().collect()} == {"total_revenue", "aov"}
+    stopped = IncrementalStore(spark, root, insights=True)
+    monkeypatch.setattr(stopped, "_audit_delta", lambda *a: 1 / 0)  # fails half way, before the commit
+    with pytest.raises(ZeroDivisionError):
+        stopped.apply(views[1])
+    monkeypatch.setattr(IncrementalStore, "sales", lambda *a: 1 / 0)  # past sales are never read
+    for view in (views[1], views[1], raw):
+        store.apply(view)
+    assert _bag(store.insights()) == _bag(insights_report(sales_summary(raw)))

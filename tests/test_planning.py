@@ -37,3 +37,24 @@ def test_empty_tables(spark):
     profile = planning.raw_column_profile(raw).collect()
     assert len(profile) == 13
     assert all(r.n_rows == r.n_distinct == r.top_count == 0 and r.top_value is None for r in profile)
+
+
+def test_price_in_force_for_a_product_with_most_orders_and_many_prices(spark):
+    start = dt.datetime(2023, 1, 1, 12)
+    price = lambda i: f"{10 + i * 7 % 31}.00"
+    landing = lambda i: start + dt.timedelta(days=3 * i // 2)  # often two prices a day, the later one counts
+    products = [("P1", "Pen", "Desk", price(i), i, 2, landing(i)) for i in range(60)] + [("P1", "Pen", "Desk", "abc", 60, 2, start), ("P2", "Cup", "Desk", "5.00", 1, 3, start)]
+    orders = [(f"O{i}", "C1", "P1" if i % 9 else "P2", str(1 + i % 4), str((start + dt.timedelta(days=i % 110 - 5)).date()), 1, i, start) for i in range(900)]
+    raw = {
+        "customers": spark.createDataFrame([("C1", "Ada", "Hill", None, 1, 2, start)], raw_schema("customers")),
+        "products": spark.createDataFrame(products, raw_schema("products")),
+        "orders": spark.createDataFrame(orders, raw_schema("orders")),
+    }
+    booked = dated = Decimal(0)
+    for _, _, product, units, day, *_ in orders:
+        if product == "P1":
+            landed = [price(i) for i in range(60) if str(landing(i).date()) <= day]
+            booked += int(units) * Decimal(price(0))
+            dated += int(units) * Decimal((landed or [price(0)])[-1])
+    n_prices = len({price(i) for i in range(60)})
+    assert [tuple(r) for r in planning.price_change_impact(raw).collect()] == [("P1", n_prices, booked, dated)]

@@ -10,6 +10,7 @@ from tillroll.plans import audit_sql, insights_sql, planning_sql, sales_sql
 from tillroll.sources import landing_sql
 
 CASES = {
+    "price_change_impact": (jobs.price_change_impact, planning_sql.PRICE_CHANGE_IMPACT_SQL),
     "dimension_audit": (jobs.dimension_audit, audit_sql.DIMENSION_AUDIT_SQL),
     "order_audit": (jobs.order_audit, audit_sql.ORDER_AUDIT_SQL),
     "load_funnel": (jobs.load_funnel, audit_sql.LOAD_FUNNEL_SQL),

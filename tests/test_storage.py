@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.edge_tables import edge_raw
@@ -12,8 +13,9 @@ from tillroll.plans.pipeline import run_full_load
 from tillroll.plans.sales import sales_summary
 from tillroll.schemas import SALES_COLUMNS, SALES_SCHEMA
 from tillroll.session import run_dir
+from tillroll.sources.landing import read_raw_tables
 from tillroll.sources.csv_files import read_csv_landing, read_sales_csv, write_sales_csv
-from tillroll.sources.sales_store import read_sales
+from tillroll.sources.sales_store import read_sales, replace_sales_table
 
 
 def _rows(df):
@@ -92,9 +94,59 @@ def test_csv_landing_reader_keeps_file_order(spark, tmp_path):
 
 
 def test_sales_independent_of_input_partitioning(spark, small_dir):
-    from tillroll.sources.landing import read_raw_tables
-
     raw = read_raw_tables(spark, small_dir)
     base = _rows(sales_summary(raw))
     shuffled = {k: v.repartition(7).sortWithinPartitions(F.rand(3)) for k, v in raw.items()}
     assert _rows(sales_summary(shuffled)) == base
+
+
+def test_csv_records_keep_line_breaks_and_follow_their_header(spark, tmp_path):
+    # Made-up files: quoted line breaks, commas and quotes, a further column, another column order.
+    wanted = ["customer_id", "customer_name", "city", "signup_date"]
+    (tmp_path / "a.csv").write_text('customer_id,customer_name,city,signup_date\nC1,"Ann\nLee","Port, ""Old"" Town",2022-01-05\nC2, Bo ,,\n')
+    (tmp_path / "b.csv").write_text('city,note,signup_date,customer_name,customer_id\n"Hill\n\nTop",x,2022-03-01,Eve,C3\n')
+    (tmp_path / "c.csv").write_text("customer_id,customer_name,city,signup_date\n")
+    rows = {r.customer_id: tuple(r) for r in read_csv_landing(spark, str(tmp_path), wanted).drop("landed_at").collect()}
+    assert rows == {
+        "C1": ("C1", "Ann\nLee", 'Port, "Old" Town', "2022-01-05", 1, 2),
+        "C2": ("C2", " Bo ", None, None, 1, 3),
+        "C3": ("C3", "Eve", "Hill\n\nTop", "2022-03-01", 2, 2),
+    }
+    (tmp_path / "d.csv").write_text("customer_id,city\nC4,Hill\n")
+    with pytest.raises(Exception, match="lacks the columns"):
+        read_csv_landing(spark, str(tmp_path), wanted).collect()
+
+
+def test_named_table_is_replaced_in_one_step(spark, monkeypatch):
+    sales = sales_summary(edge_raw(spark))
+    folder = run_dir(spark, "test-named")
+    assert replace_sales_table(sales, "named_sales", folder) == 5
+    other = spark.newSession()  # of the same catalog
+    ask = "SELECT order_id FROM named_sales WHERE order_date < '2024-01-01'"
+    assert {r.order_id for r in other.sql(ask).collect()} == {"O1", "O2", "O3"}
+    broken = sales.withColumn("city", F.raise_error(F.lit("stopped half way")).cast("string"))
+    with pytest.raises(Exception, match="stopped half way"):
+        replace_sales_table(broken, "named_sales", folder)
+    assert _rows(other.table("named_sales")) == _rows(sales)
+    replace_sales_table(sales.where("order_id = 'O1'"), "named_sales", folder)
+    spark.newSession().sql("REFRESH TABLE named_sales")
+    assert [r.order_id for r in spark.newSession().sql("SELECT * FROM named_sales").collect()] == ["O1"]
+    spark.sql("DROP TABLE named_sales")
+
+
+def test_table_files_hold_ranges_of_dates(spark, small_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    folder = run_dir(spark, "test-ranges")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges would share a file
+    replace_sales_table(sales_summary(read_raw_tables(spark, small_dir)), "ranged_sales", folder)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spans = []
+    for file in glob.glob(f"{folder.removeprefix('file:')}/*/*.parquet"):
+        days = pq.read_table(file, columns=["order_date"])["order_date"].to_pylist()
+        spans += [(min(days), max(days))] if days else []
+    spans.sort()
+    assert len(spans) > 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    spark.sql("DROP TABLE ranged_sales")

@@ -31,10 +31,10 @@ from tillroll.plans import audit, insights, lateness, planning
 from tillroll.plans.pipeline import run_full_load
 from tillroll.plans.sales import clean_all, sales_summary
 from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, SALES_COLUMNS
-from tillroll.session import run_dir
+from tillroll.session import run_dir, stored
 from tillroll.sources import landing
 from tillroll.sources.csv_files import read_csv_landing, read_sales_csv, write_sales_csv
-from tillroll.sources.sales_store import name_sales, read_sales
+from tillroll.sources.sales_store import read_sales, replace_sales_table
 
 DEFAULT_SEED = 42
 
@@ -348,6 +348,11 @@ def recoverable_orders(spark: SparkSession, folder: str) -> DataFrame:
     return planning.recoverable_orders(_raw(spark, folder))
 
 
+def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue as booked and at the price in force, for products whose price changed."""
+    return planning.price_change_impact(_raw(spark, folder))
+
+
 # -- approximate aggregates ---------------------------------------------------------------
 
 
@@ -361,6 +366,12 @@ def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_monthly_customers(_sales(spark, folder))
 
 
+def customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers in every span of months, from stored monthly summaries."""
+    months = stored(approx.monthly_customer_sketches(_sales(spark, folder)), "customer_sketches")
+    return approx.customers_by_period(months)
+
+
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate order-value quantiles per category."""
     return approx.approx_order_value_quantiles(_sales(spark, folder))
@@ -403,23 +414,20 @@ FROM (SELECT * FROM {table} ORDER BY order_date, order_id NULLS LAST LIMIT 10) f
 
 def sales_first_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales table and run ad hoc SQL on it: its first ten rows by date."""
-    path = run_dir(spark, "sales_summary")
-    run_full_load(spark, _raw(spark, folder), path, report=False)
-    name_sales(spark, path)
+    replace_sales_table(_sales(spark, folder))
     return spark.sql(FIRST_ROWS_BY_DATE_SQL.format(table="sales_summary"))
 
 
-def load_csv_files(spark: SparkSession, files: dict[str, str | list[str]], table_path: str | None = None) -> DataFrame:
-    """Load CSV files of customers, products and orders; SQL can then read the table as sales_summary.
+def load_csv_files(spark: SparkSession, files: dict[str, str | list[str]], table: str = "sales_summary") -> DataFrame:
+    """Load CSV files of customers, products and orders into the catalog table `table`, and return its rows.
 
     `files` names the files, folders or globs of each source.  They are taken
-    in the order of their paths.
+    in the order of their paths.  The table is replaced in one step; any session
+    of the catalog can then query it by name.
     """
-    path = table_path or run_dir(spark, "sales_summary")
     raw = {source: read_csv_landing(spark, paths, RAW_COLUMNS[source]) for source, paths in files.items()}
-    run_full_load(spark, raw, path, report=False)
-    name_sales(spark, path)
-    return spark.sql("SELECT * FROM sales_summary")
+    replace_sales_table(sales_summary(raw), table)
+    return spark.sql(f"SELECT * FROM {table}")
 
 
 def csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

@@ -19,6 +19,10 @@ from tillroll.operators.ranking import with_position
 from tillroll.schemas import FILE_ORDER
 
 
+#: When a batch lands in a table without rows: after the planted order dates.
+FIRST_LANDING = "2023-10-01 00:00:00+00:00"
+
+
 def numbered_copies(df: DataFrame, identity: Sequence[str] = FILE_ORDER) -> DataFrame:
     """Every row once, with `_copy` numbering rows equal in `identity` (1, 2, ...).
 
@@ -91,11 +95,12 @@ def inject_invalid_orders(
     They cycle through quantity '0', '-5', missing, and a valid quantity with
     customer and product ids that match no id in `known` (raw rows by source).  The first three kinds
     use ids drawn from `customer_ids` and `product_ids`.  The new rows form
-    one batch after all existing ones, landed with the latest landing time.
+    one batch after all existing ones, landed with the latest landing time; in
+    an empty table they are batch 1, landed at `FIRST_LANDING`.
     """
     spark = orders.sparkSession
-    last_batch = orders.select(F.max("batch_id")).scalar()
-    last_landed = orders.select(F.max("landed_at")).scalar()
+    last_batch = orders.select(F.coalesce(F.max("batch_id"), F.lit(0))).scalar()
+    last_landed = orders.select(F.coalesce(F.max("landed_at"), F.lit(FIRST_LANDING).cast("timestamp"))).scalar()
     draws = spark.range(n).withColumnRenamed("id", "j")
     draws = _pick(customer_ids, "customer_id", draws, seeded_hash(seed, F.lit("customer"), "j"), "_cid")
     draws = _pick(product_ids, "product_id", draws, seeded_hash(seed, F.lit("product"), "j"), "_pid")

@@ -97,7 +97,7 @@ def orphan_orders(clean: CleanTables) -> DataFrame:
     return orphan_order_rows(clean).agg(F.count(F.lit(1)).alias("orphans"))
 
 
-def _counted_firsts(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def counted_firsts(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """First rows of each table with `_rows`, the raw rows of their key.
 
     The clean tables and the stage counts below are both derived from these,
@@ -134,7 +134,7 @@ def load_funnel(raw: dict[str, DataFrame]) -> DataFrame:
     customers and products: raw, deduplicated, clean.  orders: raw,
     deduplicated, clean, orphaned, loaded, with clean = orphaned + loaded.
     """
-    firsts = _counted_firsts(raw)
+    firsts = counted_firsts(raw)
     parts = []
     for source, reason in (("customers", customer_reject_reason()), ("products", product_reject_reason())):
         parts.append(
@@ -157,7 +157,7 @@ def load_funnel(raw: dict[str, DataFrame]) -> DataFrame:
 
 def retention_rate(raw: dict[str, DataFrame]) -> DataFrame:
     """Loaded orders as a share of unique raw orders (double; NULL if none)."""
-    counts = _order_stage_counts(_counted_firsts(raw))
+    counts = _order_stage_counts(counted_firsts(raw))
     return counts.select(
         "deduplicated",
         "loaded",

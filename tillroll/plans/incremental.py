@@ -14,6 +14,9 @@ Layout below the store folder (all Parquet, partitioned by run):
     batches/                         landed batches applied by each run
     marks/                           per order batch: largest valid order date
     monthly/, watermarked/, audit/   per-run deltas of the running aggregates
+    sums/, insights/                 sums by customer, product, category and month, and the
+                                     six insights from them (snapshot per run, if asked for)
+    late/                            rows of files that came after newer ones, set aside
     commits/                         one row per finished run, written last
 
 Every run writes into a fresh `attempt` folder and records (epoch, attempt)
@@ -42,6 +45,7 @@ from tillroll.operators.cleaning import (
     product_dimension,
 )
 from tillroll.operators.dedup import keep_first
+from tillroll.plans.insights import INSIGHT_SETS, insight_groups, merged_groups, report_of_groups
 from tillroll.plans.sales import CleanTables, join_sales
 from tillroll.schemas import (
     AMOUNT_TYPE,
@@ -75,9 +79,11 @@ def _only_keys(dim: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 class IncrementalStore:
     """State of incrementally loaded raw tables, kept below one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, insights: bool = False):
+        """With `insights`, each run also brings the stored insights up to date."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keeps_insights = insights
 
     # -- reading committed state -------------------------------------------------
 
@@ -111,6 +117,10 @@ class IncrementalStore:
     def _write(self, df: DataFrame, table: str, epoch: int, attempt: str) -> None:
         df.write.mode("errorifexists").parquet(f"{self._path(table)}/epoch={epoch}/attempt={attempt}")
 
+    def _has(self, table: str, run: tuple[int, str]) -> bool:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._path(table)}/epoch={run[0]}/attempt={run[1]}")
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
     # -- state tables -------------------------------------------------------------
 
     @staticmethod
@@ -154,6 +164,14 @@ class IncrementalStore:
             money_sum().alias("total_amount"), F.sum("late_rows").cast("long").alias("late_rows")
         )
 
+    def insights(self) -> DataFrame:
+        """The six insights as stored by the last finished run; none before the first run."""
+        return self._read("insights", _INSIGHTS_SCHEMA, self.committed()[-1:])
+
+    def late_rows(self, source: str) -> DataFrame:
+        """Rows of files that came after newer ones and were therefore set aside."""
+        return self._read("late", _LATE_SCHEMA).where(F.col("source") == source).select(f"{source}.*")
+
     def order_audit(self) -> DataFrame:
         """Running order audit counts, summed from per-run deltas."""
         deltas = self._read("audit", _AUDIT_SCHEMA)
@@ -180,6 +198,7 @@ class IncrementalStore:
         epoch: int | None = None,
         skip_applied: bool = True,
         sales: bool = True,
+        late: DataFrame | None = None,
     ) -> int | None:
         """Apply landed rows of any of the three sources as one run.
 
@@ -189,6 +208,7 @@ class IncrementalStore:
         an explicit `epoch` (a streaming micro-batch id) an epoch that is
         already committed is not applied again.  With sales=False only the
         first rows and the order audit are kept (a dimension or dedup store).
+        `late` holds rows to set aside with this run (see late_rows).
         Returns the epoch written, or None when nothing was done.
         """
         runs = self.committed()
@@ -212,7 +232,8 @@ class IncrementalStore:
             rows[source] = df
 
         # 1. First rows of new keys, written and read back to cut the lineage.
-        given = [source for source in RAW_COLUMNS if raw.get(source) is not None]
+        # A store of sales reads all three tables, so each gets a file even if nothing came.
+        given = [source for source in RAW_COLUMNS if sales or raw.get(source) is not None]
         for source in given:
             self._write(self._new_first_rows(source, rows[source], runs), source, epoch, attempt)
         this_run = [(epoch, attempt)]
@@ -230,6 +251,9 @@ class IncrementalStore:
         )
         self._write(batches, "batches", epoch, attempt)
 
+        if late is not None:
+            self._write(late.select(*_LATE_SCHEMA.fieldNames()), "late", epoch, attempt)
+
         # Commit: the run becomes visible only now.
         commit = spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
         commit.write.mode("append").parquet(self._path("commits"))
@@ -258,6 +282,22 @@ class IncrementalStore:
         self._write_marks_and_watermarks(new_valid, loaded, runs, epoch, attempt)
         monthly = loaded.groupBy("order_month").agg(money_sum().alias("total_amount"))
         self._write(monthly, "monthly", epoch, attempt)
+        if self.keeps_insights:
+            self._update_insights(loaded, runs, epoch, attempt)
+
+    def _update_insights(self, loaded: DataFrame, runs, epoch: int, attempt: str) -> None:
+        """Add this run's sales to the last run's sums, and derive the insights from those.
+
+        Past sales are read only if the last run kept no sums.
+        """
+        if runs and not self._has("sums", runs[-1]):
+            before = insight_groups(self.sales(runs)).select(*_SUMS_SCHEMA.fieldNames())
+        else:
+            before = self._read("sums", _SUMS_SCHEMA, runs[-1:])
+        new = insight_groups(loaded).select(*_SUMS_SCHEMA.fieldNames())
+        self._write(merged_groups(before, new).select(*_SUMS_SCHEMA.fieldNames()), "sums", epoch, attempt)
+        sums = self._read("sums", _SUMS_SCHEMA, [(epoch, attempt)])
+        self._write(report_of_groups(sums), "insights", epoch, attempt)
 
     def _audit_delta(self, new_rows: DataFrame, checked: DataFrame) -> DataFrame:
         reason = F.col("reject_reason")
@@ -317,6 +357,17 @@ _SALES_STATE_SCHEMA = T.StructType(list(SALES_SCHEMA.fields) + [T.StructField("b
 
 _MONTHLY_SCHEMA = _struct(("order_month", T.StringType()), ("total_amount", AMOUNT_TYPE))
 _WATERMARKED_SCHEMA = _struct(("order_month", T.StringType()), ("total_amount", AMOUNT_TYPE), ("late_rows", T.LongType()))
+_SUMS_SCHEMA = _struct(
+    ("grouping_set", T.StringType()),
+    *[(c, T.StringType()) for cols in INSIGHT_SETS.values() for c in cols],
+    ("revenue", AMOUNT_TYPE),
+    ("units", T.LongType()),
+    ("n_rows", T.LongType()),
+)
+_INSIGHTS_SCHEMA = _struct(
+    ("insight", T.StringType()), ("position", T.IntegerType()), ("label", T.StringType()), ("value", T.DoubleType())
+)
+_LATE_SCHEMA = _struct(("source", T.StringType()), *[(s, raw_schema(s)) for s in RAW_COLUMNS])
 _MARKS_SCHEMA = _struct(("batch_id", T.LongType()), ("max_date", T.DateType()))
 _AUDIT_SCHEMA = _struct(
     ("raw_rows", T.LongType()),

@@ -170,7 +170,20 @@ def insights_report(sales: DataFrame) -> DataFrame:
     monthly every month in time order.  All six come from one grouping-sets
     aggregation of the sales table.
     """
-    groups = insight_groups(sales)
+    return report_of_groups(insight_groups(sales))
+
+
+def merged_groups(*groups: DataFrame) -> DataFrame:
+    """Groups of separate sales tables as if they were one table."""
+    keys = ["grouping_set", *(c for cols in INSIGHT_SETS.values() for c in cols)]
+    rows = reduce(DataFrame.unionByName, groups)
+    return rows.groupBy(*keys).agg(
+        agg.money_sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("n_rows").alias("n_rows")
+    )
+
+
+def report_of_groups(groups: DataFrame) -> DataFrame:
+    """The six insights from the sums that insight_groups gives."""
 
     def of(set_name: str) -> DataFrame:
         return groups.where(F.col("grouping_set") == set_name)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.audit import dimension_audit, order_audit, tag_orders
+from tillroll.operators.cleaning import ORDER_RULES, customer_dimension, customer_reject_reason, product_dimension, product_reject_reason
+from tillroll.plans.audit import counted_firsts, tag_orders
 from tillroll.plans.insights import insights_report
 from tillroll.plans.sales import CleanTables, clean_all, join_sales
 from tillroll.session import stored
@@ -26,10 +27,20 @@ class LoadResult:
     drops: dict[str, dict[str, int]]
 
 
-def drop_counts(raw: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
-    """Raw rows of each source and how many each cleaning rule dropped."""
-    counts = {r["source"]: {c: r[c] for c in ("raw_rows", "duplicates", "invalid")} for r in dimension_audit(raw).collect()}
-    return counts | {"orders": order_audit(raw["orders"]).drop("kept").first().asDict()}
+def drop_counts(firsts: dict[str, DataFrame]) -> dict[str, dict[str, int]]:
+    """Raw rows of each source and how many each cleaning rule dropped, from the first rows of each key."""
+    rules = {
+        "customers": {"invalid": customer_reject_reason().isNotNull()},
+        "products": {"invalid": product_reject_reason().isNotNull()},
+        "orders": {rule: F.col("reject_reason") == rule for rule in ORDER_RULES},
+    }
+    counts = {}
+    for source, dropped in rules.items():
+        all_rows, extra = F.sum("_rows"), F.sum(F.col("_rows") - 1)
+        zero = {"raw_rows": F.coalesce(all_rows, F.lit(0)), "duplicates": F.coalesce(extra, F.lit(0))}
+        aggs = zero | {name: F.count_if(is_dropped) for name, is_dropped in dropped.items()}
+        counts[source] = firsts[source].agg(*[c.alias(n) for n, c in aggs.items()]).first().asDict()
+    return counts
 
 
 def run_full_load(
@@ -47,7 +58,12 @@ def run_full_load(
     With `rejected_path`, every raw order row that did not reach the table is
     written there too, with the first rule it failed.
     """
-    clean = clean_all(raw)
+    if report:  # the table and the drop counts both come from the first rows of each key
+        firsts = {source: stored(df, "first_rows") for source, df in counted_firsts(raw).items()}
+        orders = firsts["orders"].where(F.col("reject_reason").isNull()).drop("reject_reason", "_rows")
+        clean = CleanTables(customer_dimension(firsts["customers"]), product_dimension(firsts["products"]), orders)
+    else:
+        clean = clean_all(raw)
     if rejected_path:  # both tables below read the dimensions
         clean = CleanTables(stored(clean.customers, "customers"), stored(clean.products, "products"), clean.orders)
     rows = store_sales(join_sales(clean), table_path)
@@ -60,5 +76,5 @@ def run_full_load(
         sales=sales,
         insights=insights_report(sales) if report else None,
         rows=rows,
-        drops=drop_counts(raw) if report else {},
+        drops=drop_counts(firsts) if report else {},
     )

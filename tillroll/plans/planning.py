@@ -12,14 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import coerce_price, is_missing, line_amount, missing_to_null, month_key, whole_units
+from tillroll.functions import coerce_price, is_missing, line_amount, missing_to_null, month_key, utc_day, whole_units
 from tillroll.operators.aggregates import money_sum
 from tillroll.operators.cleaning import customer_dimension, product_dimension
 from tillroll.operators.dedup import keep_first
 from tillroll.operators.joins import join_dimension, parent_flags
 from tillroll.operators.ranking import with_position
-from tillroll.plans.sales import clean_all
-from tillroll.schemas import AMOUNT_TYPE, RAW_COLUMNS
+from tillroll.plans.sales import clean_all, join_sales
+from tillroll.schemas import AMOUNT_TYPE, FILE_ORDER, RAW_COLUMNS
 from tillroll.session import stored
 
 
@@ -156,3 +156,31 @@ def recoverable_orders(raw: dict[str, DataFrame]) -> DataFrame:
     found = join_dimension(join_dimension(lost, customers, "customer_id"), products, "product_id")
     units = whole_units("quantity")
     return found.select("order_id", "customer_id", "product_id", "missing_customer", "missing_product", units.alias("quantity"), "price", line_amount(units, "price").alias("total_amount"))
+
+
+def price_change_impact(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per product with several prices: revenue as booked, and at the price in force on each order's day.
+
+    Sales are booked at a product's first price. The price in force is the last
+    one, in file order, that had landed by the end of the order's day; before
+    the first landing it is the booked one.
+
+    Orders are summed by product and day, and prices cut to the last of each
+    day, before both are put in one row of days for each product. So no order
+    meets more than one price, and a product has two rows a day at most, however
+    many orders or prices it has.
+    """
+    sales = join_sales(clean_all(raw))
+    days = sales.where(F.col("product_id").isNotNull()).groupBy("product_id", F.col("order_date").alias("day"))
+    days = days.agg(F.sum("quantity").alias("units"), money_sum().alias("booked"))
+    price = coerce_price("price")
+    versions = raw["products"].where(price.isNotNull()).select("product_id", price.alias("price"), utc_day("landed_at").alias("day"), *FILE_ORDER)
+    prices = versions.groupBy("product_id", "price").agg(F.lit(1).alias("n")).groupBy("product_id").agg(F.count("*").alias("n_prices"))
+    landed = versions.groupBy("product_id", "day").agg(F.max(F.struct(*FILE_ORDER, "price")).alias("latest"))
+    both = landed.unionByName(days, allowMissingColumns=True)
+    # a landing comes before the orders of its day
+    so_far = Window.partitionBy("product_id").orderBy("day", F.col("booked").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    dated = both.withColumn("latest", F.max("latest").over(so_far)).where(F.col("booked").isNotNull())
+    amount = F.coalesce(line_amount("units", F.col("latest.price")), F.col("booked"))
+    totals = dated.groupBy("product_id").agg(money_sum("booked").alias("booked_amount"), money_sum(amount).alias("dated_amount"))
+    return totals.join(prices.where("n_prices >= 2"), "product_id").select("product_id", "n_prices", "booked_amount", "dated_amount")

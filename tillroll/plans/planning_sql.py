@@ -64,3 +64,12 @@ JOIN (SELECT DISTINCT {_NA.format('customer_id')} AS id FROM raw_customers WHERE
 JOIN (SELECT {_NA.format('product_id')} AS id, first({PRICE_SQL} ORDER BY batch_id, line_no) AS price
       FROM raw_products WHERE {PRICE_SQL} IS NOT NULL GROUP BY 1) p ON p.id IS NOT DISTINCT FROM l.product_id
 """
+
+PRICE_CHANGE_IMPACT_SQL = _S + f""", v AS (
+  SELECT product_id, {PRICE_SQL} AS price, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS day, batch_id, line_no
+  FROM raw_products WHERE {PRICE_SQL} IS NOT NULL),
+d AS (SELECT s.*, COALESCE((SELECT last(v.price ORDER BY v.batch_id, v.line_no) FROM v WHERE v.product_id = s.product_id AND v.day <= s.order_date), s.price) AS dated FROM s)
+SELECT d.product_id, n.n_prices, CAST(SUM(total_amount) AS DECIMAL(38,2)) AS booked_amount,
+       CAST(SUM(CAST(quantity AS DECIMAL(19,0)) * dated) AS DECIMAL(38,2)) AS dated_amount
+FROM d JOIN (SELECT product_id, COUNT(DISTINCT price) AS n_prices FROM v GROUP BY 1) n ON n.product_id = d.product_id
+WHERE n.n_prices >= 2 GROUP BY 1, 2"""

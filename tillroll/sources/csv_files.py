@@ -7,9 +7,10 @@ text never trimmed.  Columns are bound by header name, never by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,47 +26,64 @@ _DIALECT = {
 }
 
 
-def read_csv_landing(
-    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], multiline: bool = False
-) -> DataFrame:
-    """Read landed CSV files as all-text rows with a file order.
+#: Most columns that a delivered file may have.
+MOST_COLUMNS = 32
 
-    Each path (a file, folder or glob) holds files of one header layout:
-    Spark binds all files of one read to the first file's header, so files
-    whose header names the columns in another order belong in another path.
-    Every path is read on its own and bound by header name, and the results
-    are unioned.
+
+def _bound_by_header(columns: Sequence[str]):
+    """Gives each file's records the wanted columns, as its own first record names them.
+
+    A file is read from its start by one task, so its header comes before its
+    other records. Columns are taken as a whole; no record is looked at alone.
+    """
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, at, line = None, [], 0
+        for batch in batches:
+            paths = batch.column(0)
+            start = 0
+            while start < len(batch):
+                same = pc.equal(paths.slice(start), paths[start])
+                end = start + (pc.index(same, False).as_py() if not pc.all(same).as_py() else len(same))
+                if paths[start].as_py() != path:
+                    path, line = paths[start].as_py(), 2
+                    header = [str(batch.column(i)[start]).removeprefix("\ufeff") for i in range(2, batch.num_columns)]
+                    if missing := [c for c in columns if c not in header]:
+                        raise ValueError(f"{path} lacks the columns {missing}")
+                    at = [header.index(c) + 2 for c in columns]
+                    start += 1
+                part = batch.slice(start, end - start)
+                lines = pa.array(range(line, line + len(part)), pa.int64())
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in at), part.column(0), lines, part.column(1)], [*columns, "path", "line_no", "landed_at"])
+                line += len(part)
+                start = end
+
+    return bind
+
+
+def read_csv_landing(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Read delivered CSV files as all-text rows with a file order.
+
+    Quoted fields may hold line breaks, commas and quotes. Each file's header
+    says where its columns are, so files may order them differently or have
+    further ones. A missing column is an error.
 
     Files count in the order of their full paths: batch_id numbers them from 1,
-    and line_no increases with the position inside the file, however it is
-    split.  So (batch_id, line_no) orders all rows, and no two share a
-    position.  landed_at is the file's modification time.  Quoted line breaks need `multiline`, which makes each
-    file one task, so it is off unless asked for.
+    and line_no is the record's place in its file, from 2 on. landed_at is the
+    file's modification time. As a line break may stand inside quotes, a file
+    can't be split: each is one task's work, and many small files share a task.
     """
-    # Rows of one split are numbered in order by the lower 33 bits; splits, at
-    # least 64 KB long, by where they start.
-    start = F.shiftright("_metadata.file_block_start", 16)
-    line = F.shiftleft(start, 33) + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    parts = []
-    for path in [paths] if isinstance(paths, str) else list(paths):
-        reader = spark.read.options(**_DIALECT).option("inferSchema", "false")
-        df = reader.option("multiLine", str(multiline).lower()).csv(path)
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"CSV files at {path} lack columns {missing}")
-        mtime = F.col("_metadata.file_modification_time")
-        parts.append(
-            df.select(
-                *[F.col(c).cast("string") for c in columns],
-                F.col("_metadata.file_path").alias("_path"),
-                line.alias("line_no"),
-                mtime.alias("landed_at"),
-            )
-        )
-    rows = reduce(DataFrame.unionByName, parts)
-    files = rows.select("_path").distinct()  # one row per file
-    numbered = files.withColumn("batch_id", F.row_number().over(Window.orderBy("_path")).cast("long"))
-    return rows.join(numbered, "_path").select(*columns, "batch_id", "line_no", "landed_at")
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    names = [f"c{i}" for i in range(MOST_COLUMNS)]
+    reader = spark.read.options(**_DIALECT | {"header": "false", "multiLine": "true", "recursiveFileLookup": "true"})
+    fields = reader.schema(", ".join(f"{c} string" for c in names)).csv(paths)
+    fields = fields.select("_metadata.file_path", "_metadata.file_modification_time", *names)
+    shape = ", ".join([*(f"{c} string" for c in columns), "path string, line_no long, landed_at timestamp"])
+    rows = fields.mapInArrow(_bound_by_header(columns), shape)
+    # The list of files, which Spark's driver holds to plan the scan; their content isn't read for it.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths).select(F.col("_metadata.file_path").alias("path"))
+    numbered = files.distinct().withColumn("batch_id", F.row_number().over(Window.orderBy("path")).cast("long"))
+    return rows.join(F.broadcast(numbered), "path").select(*columns, "batch_id", "line_no", "landed_at")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -66,20 +66,29 @@ def apply_micro_batch(store: IncrementalStore, sources: Sequence[str], sales: bo
     """A foreachBatch function applying each micro-batch to `store` as one run.
 
     The first row of a key wins for good, so files must come in the order of
-    their batches: a micro-batch with a new batch older than the latest
-    applied one is refused.
+    their batches.  Rows of a new batch older than the latest applied one are
+    set aside (store.late_rows) and the stream goes on; a rebuild takes them in.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raw = {s: batch.where(F.col("source") == s).select(f"{s}.*") for s in sources}
-        if int(batch_id) not in {epoch for epoch, _ in store.committed()}:
-            for source, rows in raw.items():
-                applied = store.applied_batches().where(F.col("source") == source)
-                last = applied.agg(F.max("batch_id")).first()[0]
-                new = rows.select("batch_id").distinct().join(applied, "batch_id", "left_anti")
-                if last is not None and not new.where(F.col("batch_id") < last).isEmpty():
-                    raise ValueError(f"{source} files older than batch {last} arrived after it")
-        store.apply(raw, epoch=int(batch_id), skip_applied=False, sales=sales)
+        if int(batch_id) in {epoch for epoch, _ in store.committed()}:
+            return
+        batch = batch.persist()  # several steps read it; lost parts are read from the files again
+        raw, late = {}, None
+        for source in sources:
+            rows = batch.where(F.col("source") == source)
+            number = F.col(f"{source}.batch_id")
+            applied = store.applied_batches().where(F.col("source") == source).select("batch_id")
+            last = applied.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                older = rows.where(number < last).join(applied, number == applied.batch_id, "left_anti")
+                if not older.isEmpty():
+                    older = older.select("source", *[F.col(s) if s in batch.columns else F.lit(None).cast(raw_schema(s)).alias(s) for s in ALL_SOURCES])
+                    late = older if late is None else late.unionByName(older)
+                    rows = rows.where(number >= last).unionByName(rows.where(number < last).join(applied, number == applied.batch_id, "left_semi"))
+            raw[source] = rows.select(f"{source}.*")
+        store.apply(raw, epoch=int(batch_id), skip_applied=False, sales=sales, late=late)
+        batch.unpersist()
 
     return apply
 
