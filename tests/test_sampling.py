@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.edge_tables import raw_frame
 from tillroll.operators import sampling
-from tillroll.sources.landing import read_raw
+from tillroll.operators.cleaning import clean_customers, clean_orders, clean_products
+from tillroll.plans.landing_generator import generate_raw_tables
+from tillroll.plans.sales import sales_summary
+from tillroll.schemas import RAW_COLUMNS, raw_schema
+from tillroll.session import run_dir
+from tillroll.sources.landing import read_raw, read_raw_tables
 
 
 def _multiset(df):
@@ -64,3 +71,43 @@ def test_inject_invalid_orders(spark, small_dir):
     assert bad["ORD_BAD0000"].customer_id in raw_ids
     last = read_raw(spark, small_dir, "orders").agg(F.max("batch_id")).first()[0]
     assert {r.batch_id for r in bad.values()} == {last + 1}
+
+
+@pytest.mark.parametrize("factor", [1, 4])
+def test_generated_tables_hold_the_planted_defects(spark, small_dir, factor):
+    raw, folder = read_raw_tables(spark, small_dir), run_dir(spark, "test-generated")
+    rows = generate_raw_tables(raw, folder, factor, seed=3).collect()
+    clean = {"customers": clean_customers(raw["customers"]), "products": clean_products(raw["products"]), "orders": clean_orders(raw["orders"])}
+    written = read_raw_tables(spark, folder)
+    for source, twin in (("customers", "nameless"), ("products", "repriced"), ("orders", "late")):
+        mine = [r for r in rows if r.source == source]
+        n, kinds = factor * clean[source].count(), Counter(r.defect for r in mine)
+        added = {"copy": n // 100} | ({twin: n // 100} if twin != "late" else {})
+        want = added | ({"late": 3 * n // 100} if twin == "late" else {})
+        assert {k: v for k, v in kinds.items() if k} == {k: v for k, v in want.items() if v}
+        assert len(mine) == n + sum(added.values()) == written[source].count()
+        assert len({(r.batch_id, r.line_no) for r in mine}) == len(mine)
+        landed = sorted({(r.batch_id, r.landed_at) for r in mine})
+        assert len(landed) == len({b for b, _ in landed}) and [t for _, t in landed] == sorted(t for _, t in landed)
+        data = [tuple(r[c] for c in RAW_COLUMNS[source]) for r in mine]
+        base = Counter(d for d, r in zip(data, mine) if r.defect in (None, "late"))
+        assert all(base[d] for d, r in zip(data, mine) if r.defect == "copy")
+        key = RAW_COLUMNS[source][0]
+        of = Counter(r[key] for r in mine if r.defect in added)
+        assert max(of.values(), default=0) <= 1 and set(of) <= {r[key] for r in mine if r.defect in (None, "late")}
+    for r in rows:
+        if r.source == "orders" and r.defect != "copy":
+            days = (r.landed_at.date() - dt.datetime.strptime(r.order_date, "%Y-%m-%d").date()).days
+            assert 31 <= days <= 400 if r.defect == "late" else 0 <= days <= 2
+    named = lambda tables: sales_summary(tables).where("order_id IS NOT NULL").count()
+    assert named(written) == factor * named(raw)
+    again = generate_raw_tables({s: df.repartition(5) for s, df in raw.items()}, run_dir(spark, "test-generated"), factor, seed=3)
+    assert Counter(again.collect()) == Counter(rows)
+
+
+def test_generated_and_planted_rows_of_empty_tables(spark):
+    raw = {source: spark.createDataFrame([], raw_schema(source)) for source in RAW_COLUMNS}
+    assert generate_raw_tables(raw, run_dir(spark, "test-generated")).collect() == []
+    ids = spark.createDataFrame([("C1", "P1")], "customer_id string, product_id string")
+    planted = sampling.inject_invalid_orders(raw["orders"], ids.select("customer_id"), ids.select("product_id"), raw, 4, 1).collect()
+    assert {(r.batch_id, r.landed_at is None) for r in planted} == {(1, False)}

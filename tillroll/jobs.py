@@ -27,7 +27,7 @@ from tillroll.operators.cleaning import clean_orders as _clean_orders
 from tillroll.operators.cleaning import clean_products as _clean_products
 from tillroll.operators.dedup import keep_first
 from tillroll.operators.ranking import with_position
-from tillroll.plans import audit, insights, lateness, planning
+from tillroll.plans import audit, insights, landing_generator, lateness, planning
 from tillroll.plans.pipeline import run_full_load
 from tillroll.plans.sales import clean_all, sales_summary
 from tillroll.schemas import META_COLUMNS, RAW_COLUMNS, SALES_COLUMNS
@@ -474,6 +474,11 @@ def shuffle_rows(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     return sampling.shuffle_rows(landing.read_raw(spark, folder, "orders"), seed)
 
 
+def generate_raw_tables(spark: SparkSession, folder: str, factor: int = 3, seed: int = DEFAULT_SEED, target: str | None = None) -> DataFrame:
+    """Raw tables `factor` times as large with planted defects, written to `target` and returned."""
+    return landing_generator.generate_raw_tables(_raw(spark, folder), target or run_dir(spark, "raw_tables"), factor, seed)
+
+
 def watermarked_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue ignoring rows older than their batch's watermark (batch form)."""
     return lateness.watermarked_monthly_revenue(_raw(spark, folder))
