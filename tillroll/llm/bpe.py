@@ -207,6 +207,12 @@ def _model(key: int, spec: str) -> WordBpe:
     return _loaded[key]
 
 
+def released(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The task's batches; after the last, the model goes, as Spark keeps the worker for other tasks."""
+    yield from batches
+    _loaded.clear()
+
+
 def _shared(spark: SparkSession, path: str) -> Broadcast:
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -224,7 +230,7 @@ def encoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(hash(spec.value), spec.value)
-        for batch in batches:
+        for batch in released(batches):
             for i in range(0, len(batch), ROWS):
                 ids, starts = model.encode(batch[i : i + ROWS].to_pylist())
                 yield pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
@@ -242,7 +248,7 @@ def decoder(spark: SparkSession, path: str) -> Callable[[str], Column]:
         names = np.full(max(model.names) + 1, None, object)
         for i, name in model.names.items():
             names[i] = name
-        for batch in batches:
+        for batch in released(batches):
             ends, flat = batch.offsets.to_numpy(), batch.values.to_numpy(zero_copy_only=False)
             for i in range(0, len(batch), ROWS):
                 rows = ends[i : i + ROWS + 1]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import free_name, row_key
-from tillroll.llm.shared_runs import run_spans, shared_windows
+from tillroll.llm.shared_runs import first_words, run_spans, shared_windows
 from tillroll.llm.shingles import Shingler
 from tillroll.session import stored
 
@@ -112,9 +112,11 @@ def repeated_chunks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return lost.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
 
 
-def _without(texts: pa.Array, lost: pa.Array, windows: pa.Array) -> pa.Array:
-    kept, removed, shingler = [], [], Shingler()
-    for text, gone, firsts in zip(texts.to_pylist(), lost.to_pylist(), windows.to_pylist()):
+def _without(texts: pa.Array, lost: pa.Array, windows: pa.Array, anchors: pa.Array) -> pa.Array:
+    kept, removed, shingler = [], [], Shingler(fold=False)
+    for text, gone, single, whole in zip(texts, lost, windows, anchors):
+        text, gone = text.as_py(), gone.as_py()
+        firsts = first_words(text, single.as_py(), whole.as_py(), shingler) if text else []
         seen, spans = set(gone or ()), []
         for a, b, big in chunks(text) if text else ():
             if big and (number := _number(text[a:b].strip())) in seen:
@@ -147,9 +149,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     called `count` is replaced.
     """
     docs = docs.drop(count)
-    key, lost, runs, cut = (free_name(docs, n) for n in ("row_key", "lost_chunks", "lost_windows", "cut_text"))
+    key, lost, runs, whole, cut = (free_name(docs, n) for n in ("row_key", "lost_chunks", "lost_windows", "lost_anchors", "cut_text"))
     gone = repeated_chunks(docs, id_column, text).join(shared_windows(docs, id_column, text), "key", "full")
-    gone = gone.select(F.col("key").alias(key), F.col("chunks").alias(lost), F.col("windows").alias(runs))
+    gone = gone.select(F.col("key").alias(key), F.col("chunks").alias(lost), F.col("windows").alias(runs), F.col("anchors").alias(whole))
     joined = docs.withColumn(key, row_key(id_column, text)).join(gone, key, "left")
-    done = joined.withColumn(cut, F.arrow_udf(_without, "struct<text: string, removed: int>")(text, lost, runs))
-    return done.withColumns({text: F.col(cut)["text"], count: F.col(cut)["removed"]}).select(*docs.columns, count)
+    done = joined.withColumn(cut, F.arrow_udf(_without, "struct<text: string, removed: int>")(text, lost, runs, whole))
+    return done.withColumns({text: F.col(cut)["text"], count: F.col(cut)["removed"]}).drop(key, lost, runs, whole, cut)

@@ -3,9 +3,12 @@
 A run is shared if each of its windows of `RUN` words is. To look up only
 windows that can be shared, each has an anchor: the smallest hash of the
 shorter word sequences in it. Equal windows have equal anchors, and neighbours
-mostly have the same one, so documents first meet by their few anchors. Windows
-whose anchor other documents have are then compared one by one. So a run is
-found from its first word to its last, wherever lines and sentences end.
+mostly have the same one, so documents first meet by their few anchors. An
+anchor stands for all windows of a document that have it. Where the documents
+that share an anchor have the very same windows, as inside long runs, these go
+together. Only at the ends of runs, where documents differ, are windows
+compared one by one. So a run is found from its first word to its last,
+wherever lines and sentences end.
 
 Windows are equal if both their own and their anchor's 64-bit hashes are.
 White space between words doesn't count.
@@ -13,7 +16,7 @@ White space between words doesn't count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import row_key
-from tillroll.llm.shingles import Shingler, distinct, mix
+from tillroll.llm.shingles import BASE, Shingler, mix, powers
 from tillroll.session import stored
 
 _U = np.uint64
@@ -30,34 +33,49 @@ PART = 20  # words of an anchor
 FEW = 5  # fewer equal words at the edge of a line that otherwise differs are chance
 
 
-def _over(x: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One value for each `width` neighbours; spans may overlap when joined."""
+def _least(x: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` neighbours."""
     n = 1
     while n < width:
         step = min(n, width - n)
-        x = join(x[:-step], x[step:])
+        x = np.minimum(x[:-step], x[step:])
         n += step
     return x
 
 
 def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Anchor and hash of each window of a text's word hashes."""
-    if len(words) < RUN:
+    n = len(words)
+    if n < RUN:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    pair = lambda a, b: mix(a * _U(0x9E3779B97F4A7C15) + b)
-    anchors = _over(_over(words, PART, pair), RUN - PART + 1, np.minimum)
-    return anchors.view(np.int64), _over(words, RUN, pair).view(np.int64)
+    sums = np.zeros(n + 1, _U)
+    np.cumsum(words * powers(n, BASE), out=sums[1:])
+    down = powers(n, pow(BASE, -1, 2**64))
+    sequences = lambda width: mix((sums[width:] - sums[:-width]) * down[: n - width + 1])
+    return _least(sequences(PART), RUN - PART + 1).view(np.int64), sequences(RUN).view(np.int64)
+
+
+def _spans(text: str | None, shingler: Shingler) -> tuple[np.ndarray, np.ndarray]:
+    """Each different anchor of a text, and a hash of all windows that have it."""
+    anchors, hashes = windows(shingler.word_hashes(text))
+    if not len(anchors):
+        return anchors, hashes
+    order = np.argsort(anchors)
+    anchors, hashes = anchors[order], mix(hashes[order].view(_U))
+    starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+    return anchors[starts], np.add.reduceat(hashes, starts).view(np.int64)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each different anchor of each document."""
     shingler = Shingler(fold=False)
     for batch in batches:
-        if not len(batch):
-            continue
-        found = [distinct(windows(shingler.word_hashes(t.as_py()))[0]) for t in batch.column(2)]
-        at = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate(found))], ["key", "id", "anchor"])
+        for i in range(0, len(batch), 200):
+            part = batch.slice(i, 200)
+            found = [_spans(t.as_py(), shingler) for t in part.column(2)]
+            at = pa.array(np.repeat(np.arange(len(found)), [len(anchors) for anchors, _ in found]))
+            columns = [part.column(0).take(at), part.column(1).take(at), *(pa.array(np.concatenate(c)) for c in zip(*found))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "anchor", "span"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,22 +95,43 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(rows: DataFrame, *by: str) -> DataFrame:
-    """The values of `by` that documents of several ids have, or one with an id and one without, and the smallest id."""
-    met = rows.groupBy(*by).agg(F.min("id").alias("owner"), F.max("id").alias("last"), F.count("id").alias("named"), F.count("*").alias("n"))
-    return met.where("owner != last or (named > 0 and named < n)").select(*by, "owner")
+    """The values of `by` that documents of several ids have, or one with an id and one without; the smallest id,
+    and whether all have the same span.
+    """
+    met = rows.groupBy(*by).agg(
+        F.min("id").alias("owner"), F.max("id").alias("last"), F.count("id").alias("named"), F.count("*").alias("n"),
+        (F.min("span") == F.max("span")).alias("same"),
+    )
+    return met.where("owner != last or (named > 0 and named < n)").select(*by, "owner", "same")
 
 
 def shared_windows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """(key, windows): the first words of all windows that a document with a smaller id has too, by row key."""
+    """What a document with a smaller id has too, by row key.
+
+    `windows` has the first words of single windows, and `anchors` those whose
+    windows are all shared.
+    """
     rows = docs.select(row_key(id_column, text).alias("key"), F.col(id_column).alias("id"), F.col(text).alias("body"))
     kind = rows.schema["id"].dataType.simpleString()
-    anchors = rows.mapInArrow(_anchors, f"key binary, id {kind}, anchor long")
+    anchors = rows.mapInArrow(_anchors, f"key binary, id {kind}, anchor long, span long")
     anchors = stored(anchors, "shared_runs")
-    wanted = anchors.join(_shared(anchors, "anchor"), "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    met = stored(anchors.join(_shared(anchors, "anchor"), "anchor").drop("span"), "shared_runs")
+    lost = ~F.col("id").eqNullSafe(F.col("owner"))
+    whole = met.where(F.col("same") & lost).groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+    wanted = met.where("not same").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     found = rows.join(wanted, "key").mapInArrow(_windows, f"key binary, id {kind}, at int, anchor long, window long")
-    found = stored(found, "shared_runs")
-    lost = found.join(_shared(found, "anchor", "window"), ["anchor", "window"]).where(~F.col("id").eqNullSafe(F.col("owner")))
-    return lost.groupBy("key").agg(F.collect_set("at").alias("windows"))
+    found = stored(found.withColumn("span", F.lit(0)), "shared_runs")
+    single = found.join(_shared(found, "anchor", "window"), ["anchor", "window"]).where(lost)
+    single = single.groupBy("key").agg(F.collect_set("at").alias("windows"))
+    return single.join(whole, "key", "full")
+
+
+def first_words(text: str, single: list[int] | None, anchors: list[int] | None, shingler: Shingler) -> list[int]:
+    """First words of all windows that `shared_windows` tells of."""
+    if not anchors:
+        return single or []
+    own = windows(shingler.word_hashes(text))[0]
+    return sorted({*(single or ()), *np.flatnonzero(np.isin(own, np.array(anchors))).tolist()})
 
 
 def run_spans(text: str, firsts: list[int], shingler: Shingler) -> list[tuple[int, int]]:

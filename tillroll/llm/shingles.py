@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 
 _U = np.uint64
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.RandomState(11).randint(1, 2**62, 256).astype(_U)
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]  # A-Z as a-z
@@ -33,7 +33,8 @@ def distinct(x: np.ndarray) -> np.ndarray:
     return x[np.concatenate(([True], x[1:] != x[:-1]))] if len(x) else x
 
 
-def _powers(n: int, base: int) -> np.ndarray:
+def powers(n: int, base: int) -> np.ndarray:
+    """1, base, base^2, ... as 64-bit numbers."""
     out = np.full(n, base, _U)
     out[0] = 1
     return np.multiply.accumulate(out)
@@ -62,7 +63,7 @@ class Shingler:
             return np.zeros(0, _U)
         if len(raw) >= len(self._up):
             n = 2 * len(raw)
-            self._up, self._down = _powers(n, _BASE), _powers(n, pow(_BASE, -1, 2**64))
+            self._up, self._down = powers(n, BASE), powers(n, pow(BASE, -1, 2**64))
         starts, ends = self.word_edges(raw)
         sums = np.zeros(len(raw) + 1, _U)
         np.cumsum(self._bytes[raw] * self._up[: len(raw)], out=sums[1:])
@@ -79,5 +80,5 @@ class Shingler:
         width = min(self.words, len(words))
         out = np.full(len(words) - width + 1, width, _U)
         for i in range(width):
-            out = out * _U(_BASE) + words[i : len(words) - width + 1 + i]
+            out = out * _U(BASE) + words[i : len(words) - width + 1 + i]
         return mix(out)
