@@ -153,5 +153,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     gone = repeated_chunks(docs, id_column, text).join(shared_windows(docs, id_column, text), "key", "full")
     gone = gone.select(F.col("key").alias(key), F.col("chunks").alias(lost), F.col("windows").alias(runs), F.col("anchors").alias(whole))
     joined = docs.withColumn(key, row_key(id_column, text)).join(gone, key, "left")
-    done = joined.withColumn(cut, F.arrow_udf(_without, "struct<text: string, removed: int>")(text, lost, runs, whole))
+    # Called non-deterministic so that a filter on the result doesn't cut all texts a second time.
+    without = F.arrow_udf(_without, "struct<text: string, removed: int>").asNondeterministic()
+    done = joined.withColumn(cut, without(text, lost, runs, whole))
     return done.withColumns({text: F.col(cut)["text"], count: F.col(cut)["removed"]}).drop(key, lost, runs, whole, cut)
