@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -158,10 +159,10 @@ def test_the_head_ends_where_content_starts(start):
         ("<table><tbody><td>a</tbody><tfoot><th>b</table>", "a|b"),
         ("<table>loose<tr><td>a</table>end", "loose|a|end"),
         ("x<table><tr><div>one</div><p>two<td>a</td>three<tr><td>b</table>", "x|one|two|three|a|b"),
-        ("<table><tr><b>bold<tr><td>a<table><td>in</table>ner<td>z</table>", "bold|a in ner z"),
+        ("<table><tr><b>bold<tr><td>a<table><td>in</table>ner<td>z</table>", "bold|a|in|ner|z"),
         ("<table><caption>Name<td>a</table>", "Name|a"),
         ("<table><colgroup><col><tr><td>a</table>", "a"),
-        ("<table><tr><td>a<table><tr><td>b</table></table><p>after", "a b|after"),
+        ("<table><tr><td>a<table><tr><td>b</table></table><p>after", "a|b|after"),
         ("<table><tr><table><td>a</table>", "a"),
         ("<tr>no <td>table", "no table"),
     ],
@@ -171,6 +172,43 @@ def test_tables_lose_nothing(table, want):
     assert "|".join(lines) == want
 
 
+@pytest.mark.parametrize(
+    "table, want",
+    [
+        ("<tr><td><h2>Title</h2><p>One.<p>Two.<ul><li>a<li>b</ul><td><pre>x = 1\n  y</pre>", "Title||One.||Two.||- a|- b|x = 1|  y"),
+        ("<tr><th colspan=2>Both<th>Last<tr><td>a<td>b<td>c<tr><td>long cell<td colspan=2>d", "Both          Last|a          b  c|long cell  d"),
+        ("<tr><td rowspan=2>Side<td>b<tr><td>c<tr><td>d<td>e", "Side  b|      c|d     e"),
+        ("<tr><td>a<td>b<tr><td>" + "w " * 60 + "<td>c<tr><td>aa<td>d", "a   b|" + " ".join("w" * 60) + "|c|aa  d"),
+        ("<tr><td><td>b<tr><td colspan=x>a<td colspan=0>c", "   b|a  c"),
+    ],
+)
+def test_cells_keep_their_lines_and_columns_align(table, want):
+    assert html_text.visible_text(f"<table>{table}</table>") == want.replace("|", "\n")
+
+
+def test_a_tag_whose_end_is_missing_takes_no_text_behind_it():
+    pages = {"<a href=\"x>link</a>": "link", "<p title='a>b'>c": "c", "<p don't>a<b isn't>b": "ab", "<a href=x?y=\"z\">c</a>": "c", "a<b c": "a", "a < b": "a < b", "<p>a</p": "a", "<p class=>a": "a"}
+    assert {page: html_text.visible_text(page) for page in pages} == pages
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    deep = "<div>" * 20_000 + "<p hidden>secret</p><ul><li>a</ul><table><tr><td>b<td>c</table>"
+    assert html_text.visible_text(deep) == "- a\n\nb  c"
+
+
+@pytest.mark.parametrize(
+    "part",
+    ['<a "x', '<a b="x', "<a b='>\"", '<a b=">"', "<", "</a", "</script", "<script", "<!--", "<!", "<title>", "<div>", "<p>", "<ul><li>", "<ol><li>a", "<b><p>", "<table><tr><td>", "<table>", "<table>x", "<td colspan=1000 rowspan=9>a", "<pre>\n", "</b><b>", "<a b= "],
+)
+def test_long_broken_pages_take_time_in_proportion(part):
+    def seconds(size: int) -> float:
+        start = time.process_time()
+        html_text.visible_text("<table><tr>" * part.startswith("<td") + part * (size // len(part)))
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 20 * max(seconds(100_000), 0.1)
+
+
 def test_only_hiding_attributes_hide():
     shown = ["title='a hidden gem'", "class='nav hidden md:block'", "aria-hidden=true", "type=hidden", "data-x='display:none'", "style='color:red'"]
     gone = ["hidden", "HIDDEN=''", "class=a hidden", "style='color:red; display : none'", 'style="visibility:hidden"', "style=display:none"]

@@ -5,20 +5,32 @@ or `li`, and stray ones are ignored. Scripts, styles, the head and elements
 that are hidden drop out. The rest is rendered: blocks on lines of their own,
 paragraphs and headings with an empty line around them, list items with
 bullets or numbers, table rows with aligned cells, `pre` as written.
+
+Each page is read once from start to end, and neither reading nor rendering
+recurses, so the time grows with the page's length however it is nested.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</([a-zA-Z][^\s>]*)[^>]*>|<[!?/][^>]*>", re.DOTALL)
+#: A comment, start tag, end tag or declaration. A tag ends at the first `>` outside quoted values;
+#: a quote that never closes doesn't count, and a tag without `>` takes the rest of the page.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?+)*+)(?:>|\Z)"
+    r"|</([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
+    re.DOTALL,
+)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]*)))?")
 MAY_HIDE = re.compile(r"(?i)hidden|style")
 HIDING_STYLE = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b")
@@ -31,7 +43,10 @@ IN_HEAD = {"title", "meta", "link", "base", "basefont", "bgsound", "style", "scr
 ROWS = {"table", "thead", "tbody", "tfoot", "tr"}  # hold no content of their own
 CELLS = {"td", "th", "caption"}
 TABLE_PARTS = ROWS | CELLS | {"colgroup", "col"}
-DEEPEST = 200  # elements nested deeper count as their ancestor's content
+CELL_WIDTH = 80  # a row with a longer cell gives each cell lines of its own
+TABLE_WIDTH = 400  # cells of wider tables follow each other unaligned
+TABLE_DEPTH = 8  # cells of tables inside so many others are plain blocks
+MARGIN = 60  # lists within lists are indented no further
 #: a start tag ends these open elements, unless one of the second set lies between
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -59,55 +74,82 @@ def hidden(tag: str, attributes: str) -> bool:
     return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", ""))) or (tag == "input" and values.get("type", "").lower() == "hidden")
 
 
-@dataclass
 class Node:
     """An element; children are elements and strings."""
 
-    tag: str
-    seen: bool = True
-    children: list[Node | str] = field(default_factory=list)
+    __slots__ = ("tag", "seen", "spans", "children")
+
+    def __init__(self, tag: str, seen: bool = True, spans: tuple[int, int] = (1, 1)) -> None:
+        self.tag, self.seen, self.spans = tag, seen, spans
+        self.children: list[Node | str] = []
+
+
+def spans(attributes: str) -> tuple[int, int]:
+    """How many columns and rows a cell takes, within the limits of HTML."""
+    found = {name.lower(): "".join(value) for name, *value in reversed(ATTRIBUTE.findall(attributes))}
+    columns, rows = (re.match(r"\s*([0-9]{1,6})", found.get(name, "")) for name in ("colspan", "rowspan"))
+    # no columns count as one; no rows mean all that follow
+    return min(int(columns[1]) or 1, 1000) if columns else 1, min(int(rows[1]) or 65534, 65534) if rows else 1
+
+
+class OpenElements:
+    """The elements that are open, outermost first; finding one takes as long in deep pages as in flat ones."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag but the root's
+
+    def push(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def cut(self, size: int) -> None:
+        """Closes all but the `size` outermost."""
+        while len(self.nodes) > size:
+            self.places[self.nodes.pop().tag].pop()
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost element of `tags`; 0 for none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def end(self, tags: set[str], within: set[str]) -> None:
+        """Closes the outermost element of `tags` that lies inside `within`."""
+        border = self.innermost(within)
+        inside = [places[i] for t in tags if (places := self.places.get(t)) and (i := bisect_right(places, border)) < len(places)]
+        if inside:
+            self.cut(min(inside))
 
 
 def parse(page: str) -> Node:
     """The tree of a page; any text gives one."""
     root = Node("html")
-    open_ = [root]
-
-    def end(tags: set[str], within: set[str]) -> None:
-        """Closes the outermost element of `tags` that lies inside `within`."""
-        outermost = 0
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in within:
-                break
-            if open_[i].tag in tags:
-                outermost = i
-        if outermost:
-            del open_[outermost:]
+    opened = OpenElements(root)
+    nodes = opened.nodes
 
     def add(child: Node | str) -> None:
         """Puts content into the open element, or in front of the table if it stands between cells."""
-        if open_[-1].tag in ROWS and (child.strip() if isinstance(child, str) else child.tag not in TABLE_PARTS):
-            table = max((i for i, n in enumerate(open_) if n.tag == "table"), default=0)
+        if nodes[-1].tag in ROWS and (child.strip() if isinstance(child, str) else child.tag not in TABLE_PARTS):
+            table = opened.innermost({"table"})
             if table:
-                open_[table - 1].children.insert(-1, child)  # an open table is its parent's last child
+                nodes[table - 1].children.insert(-1, child)  # an open table is its parent's last child
                 return
-        open_[-1].children.append(child)
+        nodes[-1].children.append(child)
 
     def add_text(text: str) -> None:
-        if open_[-1].tag == "head" and text.strip():
-            open_.pop()
+        if nodes[-1].tag == "head" and text.strip():
+            opened.cut(len(nodes) - 1)
         add(text)
 
     def start_part(tag: str) -> None:
         """Leaves content in front of the innermost table and opens the row that a cell needs."""
-        inner = max((i for i, n in enumerate(open_) if n.tag in ROWS | CELLS), default=0)
-        if not inner or open_[inner].tag in CELLS or not any(n.tag == "table" for n in open_):
+        inner = opened.innermost(ROWS | CELLS)
+        if not inner or nodes[inner].tag in CELLS or not opened.innermost({"table"}):
             return
-        del open_[inner + 1 :]
-        if tag in ("td", "th") and open_[-1].tag != "tr" and len(open_) < DEEPEST:
+        opened.cut(inner + 1)
+        if tag in ("td", "th") and nodes[-1].tag != "tr":
             row = Node("tr")
-            open_[-1].children.append(row)
-            open_.append(row)
+            nodes[-1].children.append(row)
+            opened.push(row)
 
     at = 0
     while found := TOKEN.search(page, at):
@@ -116,48 +158,47 @@ def parse(page: str) -> Node:
         at = found.end()
         if found[1]:
             tag = found[1].lower()
-            if open_[-1].tag == "head" and tag not in IN_HEAD:
-                open_.pop()
-            if tag == "head" and any(n.tag != "html" for n in open_):
+            if nodes[-1].tag == "head" and tag not in IN_HEAD:
+                opened.cut(len(nodes) - 1)
+            if tag == "html" or (tag == "head" and len(nodes) > 1):
                 continue
             if tag in BLOCKS and tag not in ("li", "dt", "dd", "tr"):
-                end({"p"}, SCOPE)
+                opened.end({"p"}, SCOPE)
             if tag in ENDS:
-                end(*ENDS[tag])
+                opened.end(*ENDS[tag])
             if tag in TABLE_PARTS and tag != "table":
                 start_part(tag)
-            elif tag == "table" and open_[-1].tag in ROWS:
-                end({"table"}, CELLS)
-            if tag in ("html", "body") and any(n.tag == tag for n in open_):
+            elif tag == "table" and nodes[-1].tag in ROWS:
+                opened.end({"table"}, CELLS)
+            if tag == "body" and opened.innermost({tag}):
                 continue
-            node = Node(tag, tag not in UNSEEN and not hidden(tag, found[2]))
-            between = open_[-1].tag in ROWS
+            node = Node(tag, tag not in UNSEEN and not hidden(tag, found[2]), spans(found[2]) if tag in ("td", "th") and found[2] else (1, 1))
+            between = nodes[-1].tag in ROWS
             add(node)
             if tag in RAW:
-                close = re.compile(rf"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
+                close = re.compile(rf"</{tag}(?![^\s/>])[^>]*(?:>|\Z)", re.IGNORECASE).search(page, at)
                 node.children.append(html.unescape(page[at : close.start() if close else len(page)]))
                 at = close.end() if close else len(page)
-            elif tag not in EMPTY and not (tag == "form" and between) and not found[2].endswith("/") and len(open_) < DEEPEST:
-                open_.append(node)
+            elif tag not in EMPTY and not (tag == "form" and between) and not found[2].endswith("/"):
+                opened.push(node)
         elif found[3]:
             tag = found[3].lower()
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i].tag == tag:
-                    del open_[i:]
-                    break
-                if open_[i].tag == "table" or (open_[i].tag in CELLS and tag not in TABLE_PARTS):
-                    break
+            place = opened.innermost({tag})
+            if place and place >= opened.innermost({"table"} if tag in TABLE_PARTS else {"table", *CELLS}):
+                opened.cut(place)
     add_text(html.unescape(page[at:]))
     return root
 
 
-class Page:
+class Lines:
     """Lines as they fill up. Layout spaces meet, so two blocks are an empty line apart at most."""
 
     def __init__(self) -> None:
         self.lines: list[str] = []
         self.line: list[str] = []
-        self.gap = 0
+        self.gap = False
+        self.indent = self.mark = ""  # the mark of a list item stands for the indent of its first line
+        self.items = 0
 
     def text(self, text: str) -> None:
         words = " ".join(text.split())
@@ -169,92 +210,178 @@ class Page:
             self.line.append(" ")
         self.line.append(words + " " * text[-1].isspace())
 
+    def put(self, lines: Iterable[str]) -> None:
+        """Adds finished lines."""
+        for line in lines:
+            if self.gap and self.lines:
+                self.lines.append("")
+            self.gap = False
+            self.lines.append((self.mark or self.indent) + line if line else "")
+            if line:
+                self.mark = ""
+
     def end_line(self) -> None:
         line = "".join(self.line).rstrip()
         self.line = []
         if line:
-            self.lines += [""] * (self.gap and bool(self.lines)) + [line]
-            self.gap = 0
+            self.put([line])
 
     def space(self) -> None:
+        """Ends the line; an empty one follows, but not inside list items."""
+        self.end_line()
+        self.gap = self.gap or not self.items
+
+    def item(self, mark: str) -> Callable[[], None]:
+        """Starts a list item; returns what ends it."""
         self.end_line()
-        self.gap = 1
-
-
-def _lines(node: Node) -> list[str]:
-    page = Page()
-    render(node, page)
-    page.end_line()
-    return page.lines
-
-
-def _elements(node: Node, tag: str, groups: set[str]) -> Iterator[Node]:
-    for child in node.children:
-        if isinstance(child, Node) and child.seen:
-            if child.tag == tag:
-                yield child
-            elif child.tag in groups:
-                yield from _elements(child, tag, groups)
-
-
-def _table(node: Node, page: Page) -> None:
-    for caption in _elements(node, "caption", set()):
-        page.lines += _lines(caption)
-    rows = [[" ".join(_lines(c)) for c in row.children if isinstance(c, Node) and c.seen and c.tag in ("td", "th")] for row in _elements(node, "tr", {"thead", "tbody", "tfoot"})]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    # a column wider than a line would only pad the others
-    page.lines += [line for row in rows if (line := "  ".join(cell.ljust(min(w, 80)) for cell, w in zip(row, widths)).rstrip())]
-
-
-def render(node: Node, page: Page) -> None:
-    """Writes the visible text below `node`."""
-    number = 0
-    for child in node.children:
-        if isinstance(child, str):
-            page.text(child)
-        elif not child.seen:
-            continue
-        elif child.tag == "br":
+        indent, outer = self.indent, self.mark
+        if len(indent) < MARGIN:
+            self.mark = (outer or indent) + mark
+            self.indent += " " * len(mark)
+        elif not outer:
+            self.mark = indent + mark
+        self.items += 1
+
+        def end() -> None:
+            self.end_line()
+            self.items -= 1
+            self.indent = indent
+            self.mark = outer if self.mark else ""  # an item without text leaves no mark
+
+        return end
+
+
+class Table:
+    """Rows of cells, each with its first column, the column after it and its lines."""
+
+    def __init__(self) -> None:
+        self.captions: list[str] = []
+        self.rows: list[list[tuple[int, int, list[str]]]] = []
+        self.held: dict[int, tuple[int, int]] = {}  # first column: column after the cell, last row it reaches
+
+    def add(self, lines: list[str], columns: int, rows: int) -> None:
+        """Puts a cell into the last row, beside those that reach down into it."""
+        row = self.rows[-1]
+        at = row[-1][1] if row else 0
+        while at in self.held and self.held[at][1] >= len(self.rows):
+            at = self.held[at][0]
+        if rows > 1:
+            self.held[at] = at + columns, len(self.rows) + rows - 1
+        row.append((at, at + columns, lines))
+
+    def lines(self) -> list[str]:
+        """Rows of short one-line cells are aligned; other rows give each cell lines of its own."""
+        flat = [all(len(lines) < 2 and len("".join(lines)) <= CELL_WIDTH for _, _, lines in row) for row in self.rows]
+        ending: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for row, is_flat in zip(self.rows, flat):
+            for start, end, lines in row if is_flat else ():
+                ending[start] += ()
+                ending[end].append((start, len("".join(lines))))
+        offsets: dict[int, int] = {}
+        reach = 0
+        for column in sorted(ending):
+            reach = max([reach, *(offsets[start] + width + 2 for start, width in ending[column] if width)])
+            offsets[column] = reach
+        out = self.captions
+        for row, is_flat in zip(self.rows, flat):
+            if not is_flat:
+                out += [line for _, _, lines in row for line in lines]
+                continue
+            line = ""
+            for start, _, lines in row:
+                if lines:
+                    line = (line.ljust(offsets[start]) if reach <= TABLE_WIDTH else line + "  " * bool(line)) + lines[0]
+            out += [line] if line else []
+        return out
+
+
+class Layout:
+    """Writes elements as they open and close."""
+
+    def __init__(self) -> None:
+        self.page = Lines()
+        self.tables: list[Table] = []
+        self.raw: list[str] | None = None  # text inside `pre`
+        self.numbers: dict[int, int] = defaultdict(int)  # items so far of each open list
+
+    def text(self, text: str, parent: Node) -> None:
+        if self.raw is not None:
+            self.raw.append(text)
+        elif parent.tag not in ROWS or text.strip():
+            self.page.text(text)
+
+    def open(self, node: Node, parent: Node) -> Callable[[], None] | None:
+        """Starts an element; returns what ends it."""
+        page, tag = self.page, node.tag
+        if self.raw is not None:
+            self.raw += ["\n"] if tag == "br" else []
+        elif tag == "br":
             page.end_line()
-        elif child.tag == "pre":
+        elif tag == "pre":
             page.space()
-            text = "".join(_raw(child)).strip("\n")
-            page.lines += [""] * bool(page.lines) + text.split("\n") if text else []
-            page.gap = 1
-        elif child.tag == "table":
+            self.raw = []
+            return self._end_pre
+        elif tag == "li":
+            self.numbers[id(parent)] += 1
+            return page.item(f"{self.numbers[id(parent)]}. " if parent.tag == "ol" else "- ")
+        elif tag == "table" and len(self.tables) < TABLE_DEPTH:
             page.space()
-            if page.lines:
-                page.lines.append("")
-            _table(child, page)
-            page.gap = 1
-        elif child.tag == "li":
-            number += 1
-            page.end_line()
-            mark = f"{number}. " if node.tag == "ol" else "- "
-            for i, line in enumerate(_lines(child)):
-                page.line = [mark if not i else " " * len(mark), line]
-                page.end_line()
-        elif child.tag in BLOCKS:
-            page.space() if child.tag in SPACED else page.end_line()
-            render(child, page)
-            page.space() if child.tag in SPACED else page.end_line()
-        else:
-            render(child, page)
-
-
-def _raw(node: Node) -> Iterator[str]:
-    for child in node.children:
-        if isinstance(child, str):
-            yield child
-        elif child.tag == "br":
-            yield "\n"
-        elif child.seen:
-            yield from _raw(child)
+            self.tables.append(Table())
+            return self._end_table
+        elif tag in CELLS | {"tr"} and parent.tag in ROWS and self.tables:
+            return self._table_part(node)
+        elif tag in BLOCKS:
+            end = page.space if tag in SPACED else page.end_line
+            end()
+            return end
+        return None
+
+    def _end_pre(self) -> None:
+        text, self.raw = "".join(self.raw or ()).strip("\n"), None
+        self.page.put(text.split("\n") if text else ())
+        self.page.space()
+
+    def _end_table(self) -> None:
+        self.page.space()
+        self.page.put(self.tables.pop().lines())
+        self.page.space()
+
+    def _table_part(self, node: Node) -> Callable[[], None] | None:
+        table, outer = self.tables[-1], self.page
+        if node.tag == "tr":
+            table.rows.append([])
+            return None
+        self.page = Lines()
+
+        def end() -> None:
+            self.page.end_line()
+            lines, self.page = self.page.lines, outer
+            if node.tag == "caption":
+                table.captions += lines
+            else:
+                table.add(lines, *node.spans)
+
+        return end
 
 
 def visible_text(page: str | None) -> str:
     """The page's visible text; empty for null."""
-    return "\n".join(_lines(parse(page))) if page else ""
+    layout = Layout()
+    root = parse(page or "")
+    inside = [(root, iter(root.children), layout.page.end_line)]
+    while inside:
+        node, rest, end = inside[-1]
+        for child in rest:
+            if isinstance(child, str):
+                layout.text(child, node)
+            elif child.seen:
+                inside.append((child, iter(child.children), layout.open(child, node)))
+                break
+        else:
+            inside.pop()
+            if end:
+                end()
+    return "\n".join(layout.page.lines)
 
 
 def _texts(pages: pa.Array) -> pa.Array:
