@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import aggregates as agg
 from tillroll.operators.cleaning import clean_customers, clean_products
 from tillroll.operators.dedup import keep_first
+from tillroll.plans import incremental
 from tillroll.plans.audit import order_audit
 from tillroll.plans.incremental import IncrementalStore, batch_cuts
 from tillroll.plans.insights import insights_report
@@ -128,3 +129,45 @@ def test_insights_stay_current_without_past_sales(spark, raw, monkeypatch):
     for view in (views[1], views[1], raw):
         store.apply(view)
     assert _bag(store.insights()) == _bag(insights_report(sales_summary(raw)))
+
+
+def test_many_runs_are_merged_and_lose_nothing(spark, raw, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGED_RUNS", 2)
+    store = IncrementalStore(spark, run_dir(spark, "test-merge"), insights=True)
+    views = _views(raw, 6)
+    # Orders run ahead of their customers and products, so many wait for later runs.
+    for i, view in enumerate(views):
+        behind = views[max(0, i - 2)]
+        store.apply({"orders": view["orders"], "customers": behind["customers"], "products": behind["products"]})
+    assert store.pending().count() > 0
+    store.apply(raw)
+    assert len(store.committed()) <= 4 and store.committed()[-1][0] == 6
+    assert _bag(store.sales()) == _bag(sales_summary(raw))
+    assert _bag(store.order_audit()) == _bag(order_audit(raw["orders"]))
+    assert _bag(store.watermarked_monthly_revenue()) == _bag(watermarked_monthly_revenue(raw))
+    assert _bag(store.insights()) == _bag(insights_report(sales_summary(raw)))
+    waiting = store.pending().select("order_id")
+    assert waiting.join(store.sales().select("order_id"), "order_id").isEmpty()
+    assert waiting.count() + store.sales().count() == store.order_audit().first().kept
+
+
+def test_a_small_run_reads_a_small_part_of_the_known_keys(spark, raw):
+    store = IncrementalStore(spark, run_dir(spark, "test-buckets"))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.setInt("parquet.page.row.count.limit", 500)  # a small history in as many pages as a long one has
+    try:
+        row = raw["orders"].limit(1)
+        history = spark.range(200_000).crossJoin(row).withColumns({"order_id": F.concat(F.lit("H"), "id"), "line_no": F.col("id") + 2})
+        store.apply({"orders": history}, sales=False)
+    finally:
+        hadoop.unset("parquet.page.row.count.limit")
+    seen = store._seen_keys("orders", [7, 900], store.committed())
+    n_found = len(seen.collect())
+    scan = seen._jdf.queryExecution().executedPlan().collectLeaves().head()
+    n_read = scan.metrics().apply("numOutputRows").value()
+    assert 0 < n_found <= n_read < 0.1 * 200_000
+    new = row.withColumns({"order_id": F.lit("new"), "batch_id": F.col("batch_id") + 1}).unionByName(
+        history.where("id = 5").select(*row.columns).withColumn("batch_id", F.col("batch_id") + 1)
+    )
+    store.apply({"orders": new}, sales=False)
+    assert store.first_rows("orders").count() == 200_001

@@ -6,24 +6,32 @@ before, the sales rows that became loadable, and small per-run deltas of the
 running aggregates.  The stored result therefore always equals a full
 rebuild over the same rows, however the batches were grouped into runs.
 
-Layout below the store folder (all Parquet, partitioned by run):
+Layout below the store folder (all Parquet, one folder for each run):
 
     customers/, products/, orders/   first rows of every key seen, valid or not
     sales/                           loaded sales rows
-    pending/                         valid orders still waiting for a parent (snapshot per run)
+    pending/, released/              valid orders that began to wait for a parent, and the
+                                     keys of those whose parents came
     batches/                         landed batches applied by each run
     marks/                           per order batch: largest valid order date
     monthly/, watermarked/, audit/   per-run deltas of the running aggregates
     sums/, insights/                 sums by customer, product, category and month, and the
                                      six insights from them (snapshot per run, if asked for)
     late/                            rows of files that came after newer ones, set aside
-    commits/                         one row per finished run, written last
-
-Every run writes into a fresh `attempt` folder and records (epoch, attempt)
-in commits/ only after everything else is written.  Readers only see
-committed attempts, so a run that stops half way leaves nothing visible and
-the next run simply redoes its work.  Nothing is ever deleted.  One run
-at a time may write to a store.
+    commits/                         for each finished run the folders that hold all state,
+                                     written last
+
+Every run writes into a fresh `attempt` folder and names it in commits/ only
+after everything else is written.  Readers only see what the newest commit
+names, so a run that stops half way leaves nothing visible and the next run
+simply redoes its work.  Each MERGED_RUNS runs become one, and so do as many
+merged ones: however many runs there were, a few folders hold the state, and
+each row is rewritten a few times at most.  Nothing is ever deleted; folders
+that the newest commit doesn't name can be.  One run at a time may write to
+a store.
+
+First rows are sorted by the bucket of their key's hash.  A small run looks
+for its keys in its own buckets alone, and file statistics skip the others.
 """
 
 from __future__ import annotations
@@ -32,7 +40,7 @@ import uuid
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,7 +68,11 @@ from tillroll.schemas import (
 #: Days behind the newest order date after which an order counts as late.
 WATERMARK_DAYS = 30
 
-_RUN_COLS = ("epoch", "attempt")
+#: So many runs of one size are merged into one.
+MERGED_RUNS = 8
+
+#: Buckets of key hashes. A run's bucket numbers go through the driver.
+BUCKETS = 1024
 
 
 def _with_key_columns(df: DataFrame, key: str) -> DataFrame:
@@ -69,11 +81,15 @@ def _with_key_columns(df: DataFrame, key: str) -> DataFrame:
     return df.withColumns({"_k1": F.coalesce(k, F.lit("")), "_k0": k.isNull()})
 
 
-def _only_keys(dim: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Dimension rows whose key occurs in `facts` (NULL matching NULL)."""
+def _only_keys(rows: DataFrame, others: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose key occurs in `others` (NULL matching NULL), or with left_anti the rest."""
     keys = ["_k1", "_k0"]
-    wanted = _with_key_columns(facts, key).select(*keys)
-    return _with_key_columns(dim, key).join(wanted, keys, "left_semi").drop(*keys)
+    wanted = _with_key_columns(others, key).select(*keys)
+    return _with_key_columns(rows, key).join(wanted, keys, how).drop(*keys)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("_k1", "_k0"), F.lit(BUCKETS)).cast("int")
 
 
 class IncrementalStore:
@@ -90,36 +106,81 @@ class IncrementalStore:
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _files(self, path: str):
+        """The file system that holds `path`, and its name there."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+    def _exists(self, path: str) -> bool:
+        files, folder = self._files(path)
+        return files.exists(folder)
+
+    def _parts(self) -> list[tuple[int, str, int]]:
+        """(epoch, attempt, times merged) of the folders that hold all state, oldest first."""
+        files, pattern = self._files(self._path("commits/*"))
+        commits = files.globStatus(pattern) or []  # sorted by name
+        for i in reversed(range(len(commits))):
+            commit = commits[i].getPath().toString()
+            if self._exists(f"{commit}/_SUCCESS"):  # else it stopped half way
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(commit).collect()
+                return sorted((r.epoch, r.attempt, r.merged) for r in rows)
+        return []
+
     def committed(self) -> list[tuple[int, str]]:
-        """(epoch, attempt) of every finished run, oldest first.
+        """(epoch, attempt) of the runs, merged ones included, that hold all state, oldest first.
 
-        One row per run: small run metadata, read on the driver.
+        Their number grows with the logarithm of the number of runs.
         """
-        try:
-            rows = self.spark.read.parquet(self._path("commits")).select(*_RUN_COLS).collect()
-        except Exception as err:  # no run has finished yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return []
-            raise
-        return sorted((int(r.epoch), str(r.attempt)) for r in rows)
+        return [(epoch, attempt) for epoch, attempt, _ in self._parts()]
 
-    def _read(self, table: str, schema: T.StructType, runs: Iterable[tuple[int, str]] | None = None) -> DataFrame:
-        runs = list(self.committed() if runs is None else runs)
-        full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(full).option("basePath", self._path(table)).parquet(self._path(table))
-        wanted = F.struct(F.col("epoch"), F.col("attempt")).isin(
-            *[F.struct(F.lit(e).cast("long"), F.lit(a)) for e, a in runs]
-        )
-        return df.where(wanted).select(*schema.fieldNames())
+    def has_applied(self, epoch: int) -> bool:
+        """Whether a run with this or a later epoch has finished."""
+        return any(epoch <= e for e, _ in self.committed())
 
-    def _write(self, df: DataFrame, table: str, epoch: int, attempt: str) -> None:
-        df.write.mode("errorifexists").parquet(f"{self._path(table)}/epoch={epoch}/attempt={attempt}")
+    def _run_path(self, table: str, run: tuple[int, str]) -> str:
+        return f"{self._path(table)}/epoch={run[0]}/attempt={run[1]}"
 
     def _has(self, table: str, run: tuple[int, str]) -> bool:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._path(table)}/epoch={run[0]}/attempt={run[1]}")
-        return folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+        return self._exists(self._run_path(table, run))
+
+    def _read(self, table: str, schema: T.StructType, runs: Iterable[tuple[int, str]] | None = None) -> DataFrame:
+        runs = self.committed() if runs is None else runs
+        paths = [self._run_path(table, run) for run in runs if self._has(table, run)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _write(self, df: DataFrame, table: str, epoch: int, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(self._run_path(table, (epoch, attempt)))
+
+    def _merge_runs(self, parts: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+        """Merges the newest runs while MERGED_RUNS of them were merged equally often."""
+        while len(parts) >= MERGED_RUNS and parts[-1][2] == parts[-MERGED_RUNS][2]:
+            newest = [part[:2] for part in parts[-MERGED_RUNS:]]
+            epoch, attempt = newest[-1][0], uuid.uuid4().hex
+            for table, merged in self._merged_tables(newest).items():
+                if any(self._has(table, run) for run in newest):
+                    self._write(merged, table, epoch, attempt)
+            parts = [*parts[:-MERGED_RUNS], (epoch, attempt, parts[-1][2] + 1)]
+        return parts
+
+    def _merged_tables(self, runs: list[tuple[int, str]]) -> dict[str, DataFrame]:
+        """The state that `runs` hold together, by table."""
+        firsts = {s: self._read(s, self._stored_schema(s), runs).repartitionByRange("_bucket").sortWithinPartitions("_bucket") for s in RAW_COLUMNS}
+        released = self._read("released", _RELEASED_SCHEMA, runs)
+        began = self._read("pending", _PENDING_SCHEMA, runs)
+        marks = self._read("marks", _MARKS_SCHEMA, runs)
+        return firsts | {
+            "sales": self._read("sales", _SALES_STATE_SCHEMA, runs),
+            "pending": self.pending(runs),
+            "released": _only_keys(released, began, "order_id", "left_anti"),
+            "batches": self.applied_batches(runs).distinct(),
+            "marks": marks.groupBy("batch_id").agg(F.max("max_date").alias("max_date")),
+            "monthly": self.monthly_revenue(runs),
+            "watermarked": self.watermarked_monthly_revenue(runs),
+            "audit": self.order_audit(runs),
+            "late": self._read("late", _LATE_SCHEMA, runs),
+            "sums": self._read("sums", _SUMS_SCHEMA, runs[-1:]),
+            "insights": self._read("insights", _INSIGHTS_SCHEMA, runs[-1:]),
+        }
 
     # -- state tables -------------------------------------------------------------
 
@@ -128,6 +189,10 @@ class IncrementalStore:
         fields = list(raw_schema(source).fields)
         return T.StructType(fields + [T.StructField("_k1", T.StringType()), T.StructField("_k0", T.BooleanType())])
 
+    @classmethod
+    def _stored_schema(cls, source: str) -> T.StructType:
+        return T.StructType([*cls.first_rows_schema(source).fields, T.StructField("_bucket", T.IntegerType())])
+
     def first_rows(self, source: str, runs=None) -> DataFrame:
         """First raw row of every key of `source` applied so far (valid or not)."""
         return self._read(source, self.first_rows_schema(source), runs)
@@ -141,8 +206,9 @@ class IncrementalStore:
         return self._read("sales", _SALES_STATE_SCHEMA, runs).select(*SALES_COLUMNS)
 
     def pending(self, runs=None) -> DataFrame:
-        runs = list(self.committed() if runs is None else runs)
-        return self._read("pending", _PENDING_SCHEMA, runs[-1:])
+        """Valid orders that wait for their customer or product."""
+        runs = self.committed() if runs is None else runs
+        return _only_keys(self._read("pending", _PENDING_SCHEMA, runs), self._read("released", _RELEASED_SCHEMA, runs), "order_id", "left_anti")
 
     def customers(self, runs=None) -> DataFrame:
         """The clean customer dimension as of the last finished run."""
@@ -152,14 +218,14 @@ class IncrementalStore:
         """The clean product dimension as of the last finished run."""
         return product_dimension(self.first_rows("products", runs))
 
-    def monthly_revenue(self) -> DataFrame:
+    def monthly_revenue(self, runs=None) -> DataFrame:
         """Revenue per order_month of the loaded rows, summed from per-run deltas."""
-        deltas = self._read("monthly", _MONTHLY_SCHEMA)
+        deltas = self._read("monthly", _MONTHLY_SCHEMA, runs)
         return deltas.groupBy("order_month").agg(money_sum().alias("total_amount"))
 
-    def watermarked_monthly_revenue(self) -> DataFrame:
+    def watermarked_monthly_revenue(self, runs=None) -> DataFrame:
         """Monthly revenue without late rows, and the late row count, from deltas."""
-        deltas = self._read("watermarked", _WATERMARKED_SCHEMA)
+        deltas = self._read("watermarked", _WATERMARKED_SCHEMA, runs)
         return deltas.groupBy("order_month").agg(
             money_sum().alias("total_amount"), F.sum("late_rows").cast("long").alias("late_rows")
         )
@@ -172,25 +238,33 @@ class IncrementalStore:
         """Rows of files that came after newer ones and were therefore set aside."""
         return self._read("late", _LATE_SCHEMA).where(F.col("source") == source).select(f"{source}.*")
 
-    def order_audit(self) -> DataFrame:
+    def order_audit(self, runs=None) -> DataFrame:
         """Running order audit counts, summed from per-run deltas."""
-        deltas = self._read("audit", _AUDIT_SCHEMA)
+        deltas = self._read("audit", _AUDIT_SCHEMA, runs)
         return deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _AUDIT_SCHEMA.fieldNames()])
 
     # -- applying new rows ----------------------------------------------------------
 
+    def _seen_keys(self, source: str, buckets: list[int], runs) -> DataFrame:
+        """The keys of first rows in the given buckets."""
+        seen = self._read(source, self._stored_schema(source), runs)
+        return (seen.where(F.col("_bucket").isin(buckets)) if len(buckets) < BUCKETS else seen).select("_k1", "_k0")
+
     def _new_first_rows(self, source: str, rows: DataFrame, runs) -> DataFrame:
         """First rows of keys in `rows` that no earlier run has seen.
 
-        The history of seen keys is first cut down to the keys of this run
-        with a semi join whose small side (this run's keys) can be broadcast,
-        so the history is scanned and probed but never shuffled.
+        The history of seen keys is first cut down to the buckets of this
+        run's keys, then to the keys with a semi join whose small side (this
+        run's keys) can be broadcast, so the history is never shuffled.
         """
         key = RAW_KEYS[source]
-        firsts = _with_key_columns(keep_first(rows, key), key)
-        keys = ["_k1", "_k0"]
-        seen = self.first_rows(source, runs).select(*keys).join(firsts.select(*keys), keys, "left_semi")
-        return firsts.join(seen, keys, "left_anti")
+        firsts = _with_key_columns(keep_first(rows, key), key).withColumn("_bucket", _bucket())
+        if runs:
+            keys = ["_k1", "_k0"]
+            buckets = _with_key_columns(rows.select(key), key).select(_bucket()).distinct().collect()
+            seen = self._seen_keys(source, [b for b, in buckets], runs).join(firsts.select(*keys), keys, "left_semi")
+            firsts = firsts.join(seen, keys, "left_anti")
+        return firsts.select(*self._stored_schema(source).fieldNames()).sortWithinPartitions("_bucket")
 
     def apply(
         self,
@@ -204,19 +278,21 @@ class IncrementalStore:
 
         `raw` maps source name to raw rows; missing sources bring nothing.
         With skip_applied, rows of batches an earlier run applied are left
-        out (a run over a whole landing table takes only what is new).  With
-        an explicit `epoch` (a streaming micro-batch id) an epoch that is
-        already committed is not applied again.  With sales=False only the
+        out (a run over a whole landing table takes only what is new).  An
+        explicit `epoch` (a streaming micro-batch id) must grow from run to
+        run; one that has_applied() is not applied again.  With sales=False only the
         first rows and the order audit are kept (a dimension or dedup store).
         `late` holds rows to set aside with this run (see late_rows).
         Returns the epoch written, or None when nothing was done.
         """
-        runs = self.committed()
-        done = {e for e, _ in runs}
+        parts = self._parts()
+        last = parts[-1][0] if parts else -1
         if epoch is None:
-            epoch = max(done) + 1 if done else 0
-        elif epoch in done:
+            epoch = last + 1
+        elif epoch <= last:
             return None
+        parts = self._merge_runs(parts)
+        runs = [part[:2] for part in parts]
         attempt = uuid.uuid4().hex
         spark = self.spark
 
@@ -243,7 +319,7 @@ class IncrementalStore:
         if "orders" in given:
             self._write(self._audit_delta(rows["orders"], checked), "audit", epoch, attempt)
         if sales:
-            self._apply_sales(checked, runs, all_runs, epoch, attempt)
+            self._apply_sales(new_firsts, checked, runs, all_runs, epoch, attempt)
 
         batches = reduce(
             DataFrame.unionByName,
@@ -255,16 +331,21 @@ class IncrementalStore:
             self._write(late.select(*_LATE_SCHEMA.fieldNames()), "late", epoch, attempt)
 
         # Commit: the run becomes visible only now.
-        commit = spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
-        commit.write.mode("append").parquet(self._path("commits"))
+        commit = spark.createDataFrame([*parts, (epoch, attempt, 0)], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.parquet(f"{self._path('commits')}/{epoch:019d}-{attempt}")
         return epoch
 
-    def _apply_sales(self, checked: DataFrame, runs, all_runs, epoch: int, attempt: str) -> None:
+    def _apply_sales(self, new_firsts: dict[str, DataFrame], checked: DataFrame, runs, all_runs, epoch: int, attempt: str) -> None:
         """Load the orders that became loadable and update the running aggregates."""
         this_run = [(epoch, attempt)]
-        # Loadable orders: new valid orders plus those still waiting.
+        # New valid orders, and waiting ones whose customer or product came with this run.
         new_valid = checked.where(F.col("reject_reason").isNull()).select(*_PENDING_SCHEMA.fieldNames())
-        candidates = self.pending(runs).unionByName(new_valid)
+        waiting = self.pending(runs)
+        came, made = customer_dimension(new_firsts["customers"]), product_dimension(new_firsts["products"])
+        woken = _only_keys(waiting, came, "customer_id").unionByName(
+            _only_keys(_only_keys(waiting, came, "customer_id", "left_anti"), made, "product_id")
+        )
+        candidates = woken.unionByName(new_valid)
         # Only the dimension rows these orders can match are read into the join.
         customers = _only_keys(self.customers(all_runs), candidates, "customer_id")
         products = _only_keys(self.products(all_runs), candidates, "product_id")
@@ -273,10 +354,8 @@ class IncrementalStore:
         self._write(loaded, "sales", epoch, attempt)
         loaded = self._read("sales", _SALES_STATE_SCHEMA, this_run)
 
-        waiting = _with_key_columns(candidates, "order_id").join(
-            _with_key_columns(loaded, "order_id").select("_k1", "_k0"), ["_k1", "_k0"], "left_anti"
-        )
-        self._write(waiting.select(*_PENDING_SCHEMA.fieldNames()), "pending", epoch, attempt)
+        self._write(_only_keys(new_valid, loaded, "order_id", "left_anti"), "pending", epoch, attempt)
+        self._write(_only_keys(woken, loaded, "order_id").select("order_id"), "released", epoch, attempt)
 
         # Per-run deltas of the running aggregates.
         self._write_marks_and_watermarks(new_valid, loaded, runs, epoch, attempt)
@@ -353,6 +432,10 @@ _PENDING_SCHEMA = _struct(
     ("landed_at", T.TimestampType()),
 )
 
+_RELEASED_SCHEMA = _struct(("order_id", T.StringType()))
+
+_COMMIT_SCHEMA = _struct(("epoch", T.LongType()), ("attempt", T.StringType()), ("merged", T.IntegerType()))
+
 _SALES_STATE_SCHEMA = T.StructType(list(SALES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
 
 _MONTHLY_SCHEMA = _struct(("order_month", T.StringType()), ("total_amount", AMOUNT_TYPE))

@@ -71,7 +71,7 @@ def apply_micro_batch(store: IncrementalStore, sources: Sequence[str], sales: bo
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if int(batch_id) in {epoch for epoch, _ in store.committed()}:
+        if store.has_applied(int(batch_id)):
             return
         batch = batch.persist()  # several steps read it; lost parts are read from the files again
         raw, late = {}, None
