@@ -59,13 +59,20 @@ def test_learned_grammar_finds_unseen_toxic_texts(spark):
 
 
 def test_a_clause_decides_how_an_insult_counts():
-    grammar = toxicity.Grammar({"idiot*": 4.0}, toxicity.fit_readings(np.zeros((0, 6)), np.zeros(0)))
+    grammar = toxicity.Grammar({"idiot*": 4.0}, toxicity.fit_readings(np.zeros((0, len(toxicity.READINGS) + 1)), np.zeros(0)))
     reading = lambda text: [n for n, f in zip(toxicity.READINGS, grammar.features(text)) if f]
     assert reading("You are an idiot.") == ["aimed"]
     assert reading("That is not idiotic. Fine") == ["negated"]
     assert reading("The paper said idiots won") == ["reported"]
     assert reading("I will kill you") == ["threat"]
     assert reading("nonidiot, skill your craft") == []
+    assert reading("You aren't an idiot") == reading("You aren’t an idiot") == reading("You are not an idiot") == ["negated"]
+    assert reading("You're an idiot") == ["aimed"]
+    assert reading("I will not kill you") == reading("I won't ever hurt you") == ["negated threat"]
+    assert reading("The report said he would kill you") == ["reported threat"]
+    assert reading("He killed you") == reading("Je te tuerai") == ["threat"]
+    assert reading("I will kill you, idiot") == ["threat", "aimed"]
+    assert grammar.score("I will kill you") >= 0.5 > max(map(grammar.score, ("I will not kill you", "The report said he would kill you")))
     assert grammar.score("You idiot!") > 0.5 > grammar.score("He wrote about idiots")
 
 

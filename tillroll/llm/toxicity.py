@@ -5,7 +5,8 @@ Aho-Corasick automaton, finds insults, each with a weight, and threats. Only
 clauses that hold one are read further: each word becomes a class (insult,
 threat, target, negation, reporting verb or other), and acceptors over the
 string of classes tell whether an insult is plain, aimed at somebody, negated
-or reported. The heaviest insult of each reading is a feature of the text.
+or reported, and whether a threat against somebody is meant, negated or
+reported. The heaviest insult of each reading is a feature of the text.
 
 Insults and the weight of each reading are learned from labelled texts.
 Languages that build words from stems get stems: "idiot" is a word, "idiot*"
@@ -33,16 +34,19 @@ from tillroll.session import stored
 
 SAMPLE = 10_000  # labelled texts to learn from, at most
 CLAUSE = re.compile(r"[.!?;:\n]")
-LETTERS = re.compile(r"[^\W\d_]+")
-THREATS = "kill hurt destroy murder töten umbringen vernichten tuer détruire frapper matar destruir golpear".split()
+WORD = re.compile(r"[^\W\d_]+n['’]t\b|[^\W\d_]+")  # "aren't" is one word, "you're" two
+#: Threats begin so, in any form: "killed", "tuerai".
+THREATS = tuple("kill hurt destroy murder töte umbring umgebracht vernicht tuer détruir frapper matar destruir golpear".split())
 CLASSES = {
     "T": "you your yours yourself u du dich dir dein deine ihr euch tu toi te ton ta vous votre tú usted ustedes tus vosotros".split(),
-    "N": "not no never isn't aren't don't nicht kein keine nie niemals pas jamais aucun nunca jamás ningún".split(),
+    "N": "not no never nicht kein keine nie niemals pas jamais aucun nunca jamás ningún".split(),
     "R": "said says say called calls wrote quoted sagte sagt nannte schrieb dit disait appelle écrit dijo dice llamó escribió".split(),
 }
 CLASS_OF = {word: kind for kind, words in CLASSES.items() for word in words}
-#: Readings of a clause, the first that accepts its classes counts. I: insult, H: threat.
+#: Readings of a clause; of those of threats and those of insults, the first that accepts its classes counts. I: insult, H: threat.
 READINGS = {
+    "reported threat": re.compile(r"R.*(?:H.{0,4}T|T.{0,4}H)"),
+    "negated threat": re.compile(r"N.{0,2}(?:H.{0,4}T|T.{0,4}H)|T.{0,2}N.{0,2}H"),
     "threat": re.compile(r"H.{0,4}T|T.{0,4}H"),
     "reported": re.compile(r"R.*I"),
     "negated": re.compile(r"N.{0,2}I"),
@@ -121,7 +125,7 @@ class Grammar:
     def __post_init__(self) -> None:
         self.finder = ahocorasick.Automaton()
         for word in THREATS:
-            self.finder.add_word(word, (len(word), True))
+            self.finder.add_word(word, (len(word), False))
         for term in self.insults:
             self.finder.add_word(term.rstrip("*"), (len(term.rstrip("*")), not term.endswith("*")))
         self.finder.make_automaton()
@@ -147,15 +151,16 @@ class Grammar:
             done = stop.start() if stop else len(low)
             opened = max(low.rfind(c, 0, start) for c in ".!?;:\n") + 1
             classes, heaviest = [], 0.0
-            for word in LETTERS.findall(low, opened, done):
+            for word in WORD.findall(low, opened, done):
                 weight = self.weight(word)
                 heaviest = max(heaviest, weight)
-                classes.append("I" if weight else "H" if word in THREATS else CLASS_OF.get(word, "."))
-            clause = "".join(classes)
+                classes.append("I" if weight else "H" if word.startswith(THREATS) else "N" if word.endswith(("n't", "n’t")) else CLASS_OF.get(word, "."))
+            clause, read = "".join(classes), set()
             for i, (name, reading) in enumerate(READINGS.items()):
-                if reading.search(clause):
-                    found[i] = max(found[i], 1.0 if name == "threat" else heaviest)
-                    break
+                threat = name.endswith("threat")
+                if threat not in read and reading.search(clause):
+                    found[i] = max(found[i], 1.0 if threat else heaviest)
+                    read.add(threat)
         return found
 
     def score(self, text: str | None) -> float:
@@ -169,7 +174,7 @@ def fit_readings(features: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) ->
     The prior holds where labels say nothing: insults and threats count, and
     count for less when they are negated or reported.
     """
-    prior = np.array([3.0, 0.5, 0.5, 1.5, 1.0, -3.0])
+    prior = np.array([1.0, 1.0, 3.0, 0.5, 0.5, 1.5, 1.0, -3.0])
     w, pull = prior.copy(), np.full(len(prior), ridge)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ w, -30, 30)))
