@@ -37,7 +37,7 @@ from tillroll.session import stored
 _U = np.uint64
 PERCENT = 80
 FREQUENT = 2_000  # a shingle is frequent if more than one document in so many has it
-SIGNATURES = 4_000_000  # for each task that brings them together
+SIGNATURES = 2_000_000  # for each task that brings them together
 BLOCK = 500_000  # shingles of a block of sets that are compared with another
 
 _BANDS = [1]
@@ -139,8 +139,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     del blobs
     order = np.lexsort((sets, signs))
     signs, sets = signs[order], sets[order]
-    new = np.concatenate(([True], signs[1:] != signs[:-1]))
-    smallest = sets[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    starts = np.flatnonzero(np.concatenate(([True], signs[1:] != signs[:-1])))
+    del order, signs
+    smallest = np.repeat(sets[starts], np.diff(np.append(starts, len(sets))))
     other = smallest != sets
     edges = np.unique(np.stack((smallest[other], sets[other])), axis=1) if other.any() else np.zeros((2, 0), np.int64)
     yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], ["a", "b"])
