@@ -17,18 +17,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import free_name, row_key
-from tillroll.llm.shared_runs import first_words, run_spans, shared_windows
+from tillroll.llm.shared_runs import anchors, first_words, run_spans, windows
 from tillroll.llm.shingles import Shingler
 from tillroll.session import stored
 
 PASSAGE = 50  # words, counted by spaces, of a line that stands for itself
 LEAST = 10  # words of a chunk, counted by spaces
+SLICE = 500  # documents that a task takes at once
 
 
 def _cut(lines: list[str], first: int) -> Iterator[tuple[int, int, bool]]:
@@ -83,40 +85,102 @@ def _number(chunk: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
-    """Each different removable chunk of each document."""
+def _removable(text: str) -> dict[int, str]:
+    """Each different chunk of a text that may be removed, by its hash."""
+    return {_number(c): c for a, b, big in chunks(text) if big and (c := text[a:b].strip())}
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What documents may meet by: the hashes of their chunks (cut) and the anchors of their windows."""
+    shingler = Shingler(fold=False)
     for batch in batches:
-        for i in range(0, len(batch), 1000):
-            at, numbers, texts = [], [], []
-            part = batch.slice(i, 1000)
-            for row, text in enumerate(part.column(2).to_pylist()):
-                own = {_number(c): c for a, b, big in chunks(text or "") if big and (c := text[a:b].strip())}
-                at += [row] * len(own)
-                numbers += own
-                texts += own.values()
-            columns = [part.column(0).take(pa.array(at, pa.int32())), part.column(1).take(pa.array(at, pa.int32())), pa.array(numbers, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(texts, pa.string())] * with_text, ["key", "id", "chunk", "text"][: 3 + with_text])
-
-
-def repeated_chunks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """(key, chunks): the hashes of the chunks that each document loses, by its row key."""
-    rows = docs.select(row_key(id_column, text).alias("key"), F.col(id_column).alias("id"), F.col(text).alias("body"))
-    kind = rows.schema["id"].dataType.simpleString()
-    shape = f"key binary, id {kind}, chunk long"
-    full = rows.mapInArrow(lambda b: _occurrences(b, True), shape + ", text string")
-    # equal smallest and largest text: all texts of this hash have the same bytes
-    same = full.groupBy("chunk").agg(F.count("*").alias("n"), F.min("id").alias("owner"), F.min("text").alias("low"), F.max("text").alias("high"))
-    repeated = stored(same.where("n > 1 and low = high").select("chunk", "owner"), "line_dedup")
-    slim = rows.mapInArrow(lambda b: _occurrences(b, False), shape)
-    lost = slim.join(repeated, "chunk").where(F.col("owner").isNotNull() & ~F.col("id").eqNullSafe(F.col("owner")))
-    return lost.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
+        for i in range(0, len(batch), SLICE):
+            part, counts, cut, marks, spans = batch.slice(i, SLICE), [], [], [], []
+            for text in part.column(2).to_pylist():
+                own = np.array(list(_removable(text or "")), np.int64)
+                found, hashes = anchors(shingler.word_hashes(text))
+                counts.append(len(own) + len(found))
+                cut += [np.ones(len(own), bool), np.zeros(len(found), bool)]
+                marks += [own, found]
+                spans += [np.zeros(len(own), np.int64), hashes]
+            row = pa.array(np.repeat(np.arange(len(counts)), counts))
+            columns = [part.column(0).take(row), part.column(1).take(row), *(pa.array(np.concatenate(c)) for c in (cut, marks, spans))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "cut", "mark", "span"])
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of each document that have one of its `anchors`; then the texts of its `chunks`, each text once."""
+    shingler = Shingler(fold=False)
+    for batch in batches:
+        for i in range(0, len(batch), SLICE):
+            part, ats, found, texts = batch.slice(i, SLICE), [], [], set()
+            for text, wanted, cut in zip(part.column(2).to_pylist(), part.column(3), part.column(4).to_pylist()):
+                if cut:
+                    own = _removable(text)
+                    texts.update((number, own[number]) for number in cut)
+                if len(wanted):
+                    mine, hashes = windows(shingler.word_hashes(text))
+                    at = np.flatnonzero(np.isin(mine, wanted.values.to_numpy()))
+                    found.append((mine[at], hashes[at]))
+                else:
+                    at = np.zeros(0, np.int64)
+                ats.append(at)
+            row = pa.array([*np.repeat(np.arange(len(ats)), list(map(len, ats))), *[None] * len(texts)], pa.int32())
+            n = len(row) - len(texts)
+            first, second = map(np.concatenate, zip(*found)) if found else np.zeros((2, 0), np.int64)
+            columns = [
+                part.column(0).take(row),
+                part.column(1).take(row),
+                pa.concat_arrays([pa.array(np.concatenate(ats).astype(np.int32)), pa.nulls(len(texts), pa.int32())]),
+                pa.concat_arrays([pa.array(first), pa.array([number for number, _ in texts], pa.int64())]),
+                pa.concat_arrays([pa.array(second), pa.nulls(len(texts), pa.int64())]),
+                pa.concat_arrays([pa.nulls(n, pa.string()), pa.array([text for _, text in texts], pa.string())]),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "at", "mark", "window", "text"])
+
+
+def _shared(rows: DataFrame, *by: str) -> DataFrame:
+    """The values of `by` that documents of several ids have, or one with an id and one without; the smallest id,
+    and whether all have the same span.
+    """
+    met = rows.groupBy(*by).agg(
+        F.min("id").alias("owner"), F.max("id").alias("last"), F.count("id").alias("named"), F.count("*").alias("n"),
+        (F.min("span") == F.max("span")).alias("same"),
+    )
+    return met.where("owner != last or (named > 0 and named < n)").select(*by, "owner", "same")
+
 
+def shared_passages(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """What each document loses to one with a smaller id, by row key.
 
-def _without(texts: pa.Array, lost: pa.Array, windows: pa.Array, anchors: pa.Array) -> pa.Array:
+    `chunks` has the hashes of chunks, `windows` the first words of single
+    windows, and `anchors` those whose windows all go. Documents meet by
+    hashes alone; texts are read again only to compare the bytes of chunks
+    that have met, and windows where documents with the same anchor differ.
+    """
+    rows = docs.select(row_key(id_column, text).alias("key"), F.col(id_column).alias("id"), F.col(text).alias("body"))
+    kind = rows.schema["id"].dataType.simpleString()
+    marks = stored(rows.mapInArrow(_marks, f"key binary, id {kind}, cut boolean, mark long, span long"), "line_dedup")
+    met = stored(marks.join(_shared(marks, "cut", "mark"), ["cut", "mark"]).drop("span"), "line_dedup")
+    of = lambda condition: F.collect_set(F.when(condition, F.col("mark")))
+    wanted = met.where("cut or not same").groupBy("key").agg(of(~F.col("cut")).alias("anchors"), of(F.col("cut")).alias("chunks"))
+    found = rows.join(wanted.hint("shuffle_hash"), "key")  # lists are small next to texts, which then needn't be sorted
+    found = stored(found.mapInArrow(_looked_up, f"key binary, id {kind}, at int, mark long, window long, text string"), "line_dedup")
+
+    lost = ~F.col("id").eqNullSafe(F.col("owner"))
+    unlike = found.where("text is not null").groupBy("mark").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
+    equal = met.where(F.col("same") & lost).join(unlike.select("mark", F.lit(True).alias("cut")), ["cut", "mark"], "left_anti")
+    equal = equal.groupBy("key").agg(of(~F.col("cut")).alias("anchors"), of(F.col("cut")).alias("chunks"))
+    found = found.where("text is null").withColumn("span", F.lit(0))
+    single = found.join(_shared(found, "mark", "window"), ["mark", "window"]).where(lost)
+    return equal.join(single.groupBy("key").agg(F.collect_set("at").alias("windows")), "key", "full")
+
+
+def _without(texts: pa.Array, lost: pa.Array, single: pa.Array, whole: pa.Array) -> pa.Array:
     kept, removed, shingler = [], [], Shingler(fold=False)
-    for text, gone, single, whole in zip(texts, lost, windows, anchors):
+    for text, gone, at, anchor in zip(texts, lost, single, whole):
         text, gone = text.as_py(), gone.as_py()
-        firsts = first_words(text, single.as_py(), whole.as_py(), shingler) if text else []
+        firsts = first_words(text, at.as_py(), anchor.as_py(), shingler) if text else []
         seen, spans = set(gone or ()), []
         for a, b, big in chunks(text) if text else ():
             if big and (number := _number(text[a:b].strip())) in seen:
@@ -150,9 +214,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     """
     docs = docs.drop(count)
     key, lost, runs, whole, cut = (free_name(docs, n) for n in ("row_key", "lost_chunks", "lost_windows", "lost_anchors", "cut_text"))
-    gone = repeated_chunks(docs, id_column, text).join(shared_windows(docs, id_column, text), "key", "full")
-    gone = gone.select(F.col("key").alias(key), F.col("chunks").alias(lost), F.col("windows").alias(runs), F.col("anchors").alias(whole))
-    joined = docs.withColumn(key, row_key(id_column, text)).join(gone, key, "left")
+    gone = shared_passages(docs, id_column, text).select(F.col("key").alias(key), F.col("chunks").alias(lost), F.col("windows").alias(runs), F.col("anchors").alias(whole))
+    joined = docs.withColumn(key, row_key(id_column, text)).join(gone.hint("shuffle_hash"), key, "left")
     # Called non-deterministic so that a filter on the result doesn't cut all texts a second time.
     without = F.arrow_udf(_without, "struct<text: string, removed: int>").asNondeterministic()
     done = joined.withColumn(cut, without(text, lost, runs, whole))

@@ -16,16 +16,9 @@ White space between words doesn't count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillroll.llm.rows import row_key
 from tillroll.llm.shingles import BASE, Shingler, mix, powers
-from tillroll.session import stored
 
 _U = np.uint64
 RUN = 50  # words
@@ -55,83 +48,23 @@ def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _least(sequences(PART), RUN - PART + 1).view(np.int64), sequences(RUN).view(np.int64)
 
 
-def _spans(text: str | None, shingler: Shingler) -> tuple[np.ndarray, np.ndarray]:
-    """Each different anchor of a text, and a hash of all windows that have it."""
-    anchors, hashes = windows(shingler.word_hashes(text))
-    if not len(anchors):
-        return anchors, hashes
-    order = np.argsort(anchors)
-    anchors, hashes = anchors[order], mix(hashes[order].view(_U))
-    starts = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
-    return anchors[starts], np.add.reduceat(hashes, starts).view(np.int64)
-
-
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different anchor of each document."""
-    shingler = Shingler(fold=False)
-    for batch in batches:
-        for i in range(0, len(batch), 200):
-            part = batch.slice(i, 200)
-            found = [_spans(t.as_py(), shingler) for t in part.column(2)]
-            at = pa.array(np.repeat(np.arange(len(found)), [len(anchors) for anchors, _ in found]))
-            columns = [part.column(0).take(at), part.column(1).take(at), *(pa.array(np.concatenate(c)) for c in zip(*found))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "anchor", "span"])
-
-
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of each document that have one of the given anchors."""
-    shingler = Shingler(fold=False)
-    for batch in batches:
-        for i in range(0, len(batch), 200):
-            part, ats, found = batch.slice(i, 200), [], []
-            for text, wanted in zip(part.column(2), part.column(3)):
-                anchors, hashes = windows(shingler.word_hashes(text.as_py()))
-                at = np.flatnonzero(np.isin(anchors, wanted.values.to_numpy()))
-                ats.append(at)
-                found.append((anchors[at], hashes[at]))
-            row = pa.array(np.repeat(np.arange(len(ats)), [len(at) for at in ats]))
-            columns = [np.concatenate(ats).astype(np.int32), *map(np.concatenate, zip(*found))]
-            yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *map(pa.array, columns)], ["key", "id", "at", "anchor", "window"])
-
-
-def _shared(rows: DataFrame, *by: str) -> DataFrame:
-    """The values of `by` that documents of several ids have, or one with an id and one without; the smallest id,
-    and whether all have the same span.
-    """
-    met = rows.groupBy(*by).agg(
-        F.min("id").alias("owner"), F.max("id").alias("last"), F.count("id").alias("named"), F.count("*").alias("n"),
-        (F.min("span") == F.max("span")).alias("same"),
-    )
-    return met.where("owner != last or (named > 0 and named < n)").select(*by, "owner", "same")
-
+def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different anchor of a text's word hashes, and a hash of all windows that have it."""
+    found, hashes = windows(words)
+    if not len(found):
+        return found, hashes
+    order = np.argsort(found)
+    found, hashes = found[order], mix(hashes[order].view(_U))
+    starts = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+    return found[starts], np.add.reduceat(hashes, starts).view(np.int64)
 
-def shared_windows(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """What a document with a smaller id has too, by row key.
 
-    `windows` has the first words of single windows, and `anchors` those whose
-    windows are all shared.
-    """
-    rows = docs.select(row_key(id_column, text).alias("key"), F.col(id_column).alias("id"), F.col(text).alias("body"))
-    kind = rows.schema["id"].dataType.simpleString()
-    anchors = rows.mapInArrow(_anchors, f"key binary, id {kind}, anchor long, span long")
-    anchors = stored(anchors, "shared_runs")
-    met = stored(anchors.join(_shared(anchors, "anchor"), "anchor").drop("span"), "shared_runs")
-    lost = ~F.col("id").eqNullSafe(F.col("owner"))
-    whole = met.where(F.col("same") & lost).groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    wanted = met.where("not same").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    found = rows.join(wanted, "key").mapInArrow(_windows, f"key binary, id {kind}, at int, anchor long, window long")
-    found = stored(found.withColumn("span", F.lit(0)), "shared_runs")
-    single = found.join(_shared(found, "anchor", "window"), ["anchor", "window"]).where(lost)
-    single = single.groupBy("key").agg(F.collect_set("at").alias("windows"))
-    return single.join(whole, "key", "full")
-
-
-def first_words(text: str, single: list[int] | None, anchors: list[int] | None, shingler: Shingler) -> list[int]:
-    """First words of all windows that `shared_windows` tells of."""
-    if not anchors:
+def first_words(text: str, single: list[int] | None, whole: list[int] | None, shingler: Shingler) -> list[int]:
+    """First words of the `single` windows and of all that have one of the anchors `whole`."""
+    if not whole:
         return single or []
     own = windows(shingler.word_hashes(text))[0]
-    return sorted({*(single or ()), *np.flatnonzero(np.isin(own, np.array(anchors))).tolist()})
+    return sorted({*(single or ()), *np.flatnonzero(np.isin(own, np.array(whole))).tolist()})
 
 
 def run_spans(text: str, firsts: list[int], shingler: Shingler) -> list[tuple[int, int]]:
