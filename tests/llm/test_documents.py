@@ -198,3 +198,25 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, small_dir):
     assert out.columns == [*docs.columns, "ids", "decoded"]
     assert out.where("size(ids) = 0").isEmpty()
     assert out.select("doc_id").distinct().count() > 0.5 * docs.count()
+
+
+def test_similar_sets_share_a_signature_and_most_others_do_not():
+    rng = np.random.default_rng(3)
+    met = []
+    for size in [*range(1, 40), *range(40, 700, 13)]:
+        pool = np.unique(rng.integers(0, 2**64, 3 * size + 9, np.uint64))
+        rng.shuffle(pool)
+        own = rng.integers(0, size + 1)  # one of the pair has `own` shingles to itself, the other as many as the bound allows
+        while True:
+            both = size - own
+            more = (100 * both - 80 * size) // 80  # both / (size + more) >= 0.8
+            if more >= 0:
+                break
+            own //= 2
+        pair = [np.sort(pool[:size]), np.sort(np.concatenate((pool[own:size], pool[size : size + more])))]
+        signs = [near_copies.signatures(x, len(x), 80, 0)[0] for x in pair]
+        assert len(np.intersect1d(*signs)), (size, own, more)
+        far = np.sort(np.concatenate((pool[: size // 4], pool[size : 2 * size - size // 4])))  # a quarter in common
+        if size >= 40:
+            met.append(len(np.intersect1d(signs[0], near_copies.signatures(far, len(far), 80, 0)[0])) > 0)
+    assert np.mean(met) < 0.5

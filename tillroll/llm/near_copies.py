@@ -2,12 +2,13 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold. For sets of given sizes this bounds the number k of shingles
-that only one of them has. If the domain of all shingles is cut into
-partitions, those k shingles spoil k partitions at most; in all others the
-two sets agree. So a set signs its first k + 1 partitions that hold
-anything, and two similar sets share at least one signature:
+that only one of them has. The domain of all shingles is cut into groups of
+three partitions. A set signs each pair of partitions in a group, by what the
+two hold together. To spoil all pairs of a group that holds anything in two
+partitions takes two differing shingles, so k of them can't spoil the first
+k / 2 + 1 such groups: two similar sets share at least one signature.
 
-* Each band of set sizes has its own k and its own number of partitions. A
+* Each band of set sizes has its own k and its own number of groups. A
   set signs for its own band and for the next one, where larger partners are.
 * Shingles that very many documents have are left out of the partitions.
   This keeps k valid and prevents documents that only share a passage from
@@ -37,7 +38,8 @@ from tillroll.session import stored
 _U = np.uint64
 PERCENT = 80
 FREQUENT = 2_000  # a shingle is frequent if more than one document in so many has it
-SIGNATURES = 2_000_000  # for each task that brings them together
+SHARE = 2_000_000  # shingles, whose signatures a task brings together
+SLICE = 2_000  # documents whose signatures are folded before they are sent
 BLOCK = 500_000  # shingles of a block of sets that are compared with another
 
 _BANDS = [1]
@@ -54,24 +56,33 @@ def set_number(shingles: np.ndarray) -> int:
 def signatures(shingles: np.ndarray, size: int, percent: int, domain: int) -> tuple[np.ndarray, bool]:
     """Signatures of a sorted set that belongs to one of `size` shingles, and whether they suffice.
 
-    They do if there are more partitions that hold anything than may differ.
+    They do if it takes more differing shingles to spoil them all than two
+    similar sets may have.
     """
     found, enough = [], True
     own = int(np.searchsorted(BANDS, size))
     most = size * 100 // percent  # a similar set's size
+    values = mix(shingles)
     for band in range(own, int(np.searchsorted(BANDS, most)) + 1):
         largest = int(BANDS[band])
         differ = (100 - percent) * (size + min(largest, most)) // (100 + percent)
-        parts = (100 - percent) * 9 * largest // (4 * (100 + percent)) + 3
-        part = ((shingles >> _U(32)) * _U(parts)) >> _U(32)
+        groups = (100 - percent) * 9 * largest // (8 * (100 + percent)) + 3
+        part = (((shingles >> _U(32)) * _U(3 * groups)) >> _U(32)).astype(np.int64)
         starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))) if len(part) else np.zeros(0, int)
-        if len(starts) <= differ:
+        held, filled = np.zeros(3 * groups, _U), np.zeros(3 * groups, np.int64)
+        if len(starts):
+            held[part[starts]] = np.add.reduceat(values, starts)
+            filled[part[starts]] = 1
+        held, filled = held.reshape(-1, 3), filled.reshape(-1, 3)
+        spoilt = np.cumsum(np.minimum(filled.sum(1), 2))  # by so many differing shingles at least
+        if spoilt[-1] <= differ:
             enough = False
             found.append(np.array([band * 4 + domain], _U))  # meets all others that lack partitions
-        if len(starts):
-            kept = starts[: differ + 1]
-            sums = np.add.reduceat(mix(shingles), starts)[: differ + 1]
-            found.append(sums + mix(part[kept] * _U(4) + _U(band << 40 | domain)))
+        kept = int(np.searchsorted(spoilt, differ + 1)) + 1
+        held, filled = held[:kept], filled[:kept]
+        pairs = held.sum(1, keepdims=True) - held  # each leaves one partition out
+        names = np.arange(pairs.size, dtype=_U).reshape(-1, 3) * _U(4) + _U(band << 40 | domain)
+        found.append((pairs + mix(names))[filled.sum(1, keepdims=True) > filled])
     return mix(np.concatenate(found)), enough
 
 
@@ -130,21 +141,33 @@ def _describe(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from the smallest to each other set with the same signature."""
-    blobs = [(a.as_buffer(), b.as_buffer()) for batch in batches for a, b in zip(*(batch.column(i) for i in (1, 2)))]
-    if not blobs:
-        return
-    signs, sets = (np.concatenate([np.frombuffer(blob[i], np.int64) for blob in blobs]) for i in (0, 1))
-    del blobs
+def fold(signs: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each different signature with its smallest set, and distinct edges from that to the others that have it."""
     order = np.lexsort((sets, signs))
     signs, sets = signs[order], sets[order]
-    starts = np.flatnonzero(np.concatenate(([True], signs[1:] != signs[:-1])))
-    del order, signs
+    starts = np.flatnonzero(np.concatenate(([True], signs[1:] != signs[:-1]))) if len(signs) else np.zeros(0, int)
     smallest = np.repeat(sets[starts], np.diff(np.append(starts, len(sets))))
-    other = smallest != sets
-    edges = np.unique(np.stack((smallest[other], sets[other])), axis=1) if other.any() else np.zeros((2, 0), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], ["a", "b"])
+    far = smallest != sets
+    a, b = smallest[far], sets[far]
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))) if len(a) else np.zeros(0, bool)
+    return signs[starts], sets[starts], a[new], b[new]
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges between sets with the same signature, and those that senders have found."""
+    signs, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for first, second, edges in zip(*(batch.column(i) for i in (1, 2, 3))):
+            x, y = (np.frombuffer(blob.as_buffer(), np.int64) for blob in (first, second))
+            if edges.as_py():
+                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["a", "b"])
+            else:
+                signs.append(x)
+                sets.append(y)
+    a, b = fold(np.concatenate(signs), np.concatenate(sets))[2:]
+    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def _link(docs: DataFrame, id_column: str, text: str, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -158,13 +181,13 @@ def _link(docs: DataFrame, id_column: str, text: str, percent: int) -> tuple[Dat
     often = described.where("key is null").groupBy("set").agg(F.sum("n").alias("n")).where(F.col("n") > max(50, total["docs"] / FREQUENT))
     # at most FREQUENT times the mean size of a set
     frequent = spark.sparkContext.broadcast(np.sort(np.array([r["set"] for r in often.select("set").toLocalIterator()], np.int64).view(_U)))
-    buckets = max(1, -(-total["shingles"] // (2 * SIGNATURES)))
+    buckets = max(1, -(-total["shingles"] // SHARE))
 
     def sign(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen, common = Shingler(), set(), frequent.value
-        for batch in texts:
+        for column in (batch.column(0).slice(i, SLICE) for batch in texts for i in range(0, len(batch), SLICE)):
             signs, sets, counts = [np.zeros(0, _U)], [], []
-            for t in batch.column(0):
+            for t in column:
                 shingles = shingler.shingle_set(t.as_py())
                 number = set_number(shingles)
                 if not len(shingles) or number in seen:
@@ -181,14 +204,20 @@ def _link(docs: DataFrame, id_column: str, text: str, percent: int) -> tuple[Dat
                 signs.append(found)
                 sets.append(number)
                 counts.append(len(found))
-            flat, owner = np.concatenate(signs), np.repeat(np.array(sets, np.int64), counts)
+            flat, owner, a, b = fold(np.concatenate(signs), np.repeat(np.array(sets, np.int64), counts))
             bucket = (flat % _U(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             names, starts = np.unique(bucket[order], return_index=True)
             cut = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])] if len(x) else []
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(cut(flat), pa.binary()), pa.array(cut(owner), pa.binary())], ["bucket", "signs", "sets"])
-
-    signed = bodies.select("body").mapInArrow(sign, "bucket int, signs binary, sets binary")
+            rows = list(zip(names.tolist(), cut(flat), cut(owner)))
+            if len(a):
+                rows.append((int(a[0] % buckets), a.tobytes(), b.tobytes()))
+            numbers, first, second = zip(*rows) if rows else ((), (), ())
+            edges = [False] * len(names) + [True] * (len(rows) - len(names))
+            columns = [pa.array(numbers, pa.int32()), pa.array(first, pa.binary()), pa.array(second, pa.binary()), pa.array(edges, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "first", "second", "edges"])
+
+    signed = bodies.select("body").mapInArrow(sign, "bucket int, first binary, second binary, edges boolean")
     clusters = components(signed.repartitionById(buckets, "bucket").mapInArrow(_meet, "a long, b long"))
 
     # one row of each set in a cluster brings its text
