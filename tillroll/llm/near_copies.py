@@ -39,7 +39,7 @@ _U = np.uint64
 PERCENT = 80
 FREQUENT = 2_000  # a shingle is frequent if more than one document in so many has it
 SHARE = 2_000_000  # shingles, whose signatures a task brings together
-SLICE = 2_000  # documents whose signatures are folded before they are sent
+SLICE = 500  # documents whose signatures are folded before they are sent
 BLOCK = 500_000  # shingles of a block of sets that are compared with another
 
 _BANDS = [1]
@@ -122,20 +122,21 @@ def _describe(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingler = Shingler()
     for batch in texts:
         sets = [shingler.shingle_set(t.as_py()) for t in batch.column("body")]
-        values, counts = np.zeros(0, _U), np.zeros(0, int)
-        if sum(map(len, sets)):
-            values = np.sort(np.concatenate(sets))
-            starts = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
-            counts = np.diff(np.append(starts, len(values)))
-            often = counts >= max(2, len(sets) / FREQUENT / 2)
-            values, counts = values[starts[often]], counts[often]
+        sizes, numbers = [len(s) for s in sets], [set_number(s) for s in sets]
+        values = np.concatenate([np.zeros(0, _U), *sets])
+        del sets  # as large as the texts
+        values.sort()
+        often = max(2, -(-len(sizes) // (2 * FREQUENT)))
+        found = distinct(values[: 1 - often][values[: 1 - often] == values[often - 1 :]])
+        counts = np.searchsorted(values, found, "right") - np.searchsorted(values, found)
+        values = found
         none = len(values)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.concat_arrays([batch.column("key"), pa.nulls(none, batch.schema.field("key").type)]),
                 pa.concat_arrays([batch.column("id"), pa.nulls(none, batch.schema.field("id").type)]),
-                pa.array(np.concatenate(([len(s) for s in sets], counts)).astype(np.int64)),
-                pa.array(np.concatenate(([set_number(s) for s in sets], values.view(np.int64))).astype(np.int64)),
+                pa.array(np.concatenate((sizes, counts)).astype(np.int64)),
+                pa.array(np.concatenate((numbers, values.view(np.int64))).astype(np.int64)),
             ],
             ["key", "id", "n", "set"],
         )
@@ -155,6 +156,42 @@ def fold(signs: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, ...]:
     return signs[starts], sets[starts], a[new], b[new]
 
 
+def _sign(texts: Iterator[pa.RecordBatch], common: np.ndarray, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Signatures and sets for each bucket, and the edges already found, as bytes."""
+    shingler, seen = Shingler(), set()
+    for column in (batch.column(0).slice(i, SLICE) for batch in texts for i in range(0, len(batch), SLICE)):
+        signs, sets, counts = [np.zeros(0, _U)], [], []
+        for t in column:
+            shingles = shingler.shingle_set(t.as_py())
+            number = set_number(shingles)
+            if not len(shingles) or number in seen:
+                continue
+            seen.add(number)
+            rare = shingles
+            if len(common):
+                at = np.searchsorted(common, shingles)
+                at[at == len(common)] = 0
+                rare = shingles[common[at] != shingles]
+            found, enough = signatures(rare, len(shingles), percent, 0)
+            if not enough and len(rare) < len(shingles):
+                found = np.concatenate((found, signatures(shingles, len(shingles), percent, 1)[0]))
+            signs.append(found)
+            sets.append(number)
+            counts.append(len(found))
+        flat, owner, a, b = fold(np.concatenate(signs), np.repeat(np.array(sets, np.int64), counts))
+        bucket = (flat % _U(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        names, starts = np.unique(bucket[order], return_index=True)
+        cut = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])] if len(x) else []
+        rows = list(zip(names.tolist(), cut(flat), cut(owner)))
+        if len(a):
+            rows.append((int(a[0] % buckets), a.tobytes(), b.tobytes()))
+        numbers, first, second = zip(*rows) if rows else ((), (), ())
+        edges = [False] * len(names) + [True] * (len(rows) - len(names))
+        columns = [pa.array(numbers, pa.int32()), pa.array(first, pa.binary()), pa.array(second, pa.binary()), pa.array(edges, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "first", "second", "edges"])
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges between sets with the same signature, and those that senders have found."""
     signs, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -183,41 +220,7 @@ def _link(docs: DataFrame, id_column: str, text: str, percent: int) -> tuple[Dat
     frequent = spark.sparkContext.broadcast(np.sort(np.array([r["set"] for r in often.select("set").toLocalIterator()], np.int64).view(_U)))
     buckets = max(1, -(-total["shingles"] // SHARE))
 
-    def sign(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler, seen, common = Shingler(), set(), frequent.value
-        for column in (batch.column(0).slice(i, SLICE) for batch in texts for i in range(0, len(batch), SLICE)):
-            signs, sets, counts = [np.zeros(0, _U)], [], []
-            for t in column:
-                shingles = shingler.shingle_set(t.as_py())
-                number = set_number(shingles)
-                if not len(shingles) or number in seen:
-                    continue
-                seen.add(number)
-                rare = shingles
-                if len(common):
-                    at = np.searchsorted(common, shingles)
-                    at[at == len(common)] = 0
-                    rare = shingles[common[at] != shingles]
-                found, enough = signatures(rare, len(shingles), percent, 0)
-                if not enough and len(rare) < len(shingles):
-                    found = np.concatenate((found, signatures(shingles, len(shingles), percent, 1)[0]))
-                signs.append(found)
-                sets.append(number)
-                counts.append(len(found))
-            flat, owner, a, b = fold(np.concatenate(signs), np.repeat(np.array(sets, np.int64), counts))
-            bucket = (flat % _U(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            names, starts = np.unique(bucket[order], return_index=True)
-            cut = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])] if len(x) else []
-            rows = list(zip(names.tolist(), cut(flat), cut(owner)))
-            if len(a):
-                rows.append((int(a[0] % buckets), a.tobytes(), b.tobytes()))
-            numbers, first, second = zip(*rows) if rows else ((), (), ())
-            edges = [False] * len(names) + [True] * (len(rows) - len(names))
-            columns = [pa.array(numbers, pa.int32()), pa.array(first, pa.binary()), pa.array(second, pa.binary()), pa.array(edges, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "first", "second", "edges"])
-
-    signed = bodies.select("body").mapInArrow(sign, "bucket int, first binary, second binary, edges boolean")
+    signed = bodies.select("body").mapInArrow(lambda texts: _sign(texts, frequent.value, percent, buckets), "bucket int, first binary, second binary, edges boolean")
     clusters = components(signed.repartitionById(buckets, "bucket").mapInArrow(_meet, "a long, b long"))
 
     # one row of each set in a cluster brings its text
