@@ -16,6 +16,8 @@ White space between words doesn't count.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 from tillroll.llm.shingles import BASE, Shingler, mix, powers
@@ -36,14 +38,20 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+@lru_cache(8)
+def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
+    return powers(n, BASE), powers(n, pow(BASE, -1, 2**64))
+
+
 def windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Anchor and hash of each window of a text's word hashes."""
     n = len(words)
     if n < RUN:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    up, down = _tables(1 << n.bit_length())
     sums = np.zeros(n + 1, _U)
-    np.cumsum(words * powers(n, BASE), out=sums[1:])
-    down = powers(n, pow(BASE, -1, 2**64))
+    np.cumsum(words * up[:n], out=sums[1:])
     sequences = lambda width: mix((sums[width:] - sums[:-width]) * down[: n - width + 1])
     return _least(sequences(PART), RUN - PART + 1).view(np.int64), sequences(RUN).view(np.int64)
 
