@@ -13,6 +13,7 @@ from tillroll.plans.pipeline import run_full_load
 from tillroll.plans.sales import sales_summary
 from tillroll.schemas import SALES_COLUMNS, SALES_SCHEMA
 from tillroll.session import run_dir
+from tillroll.sources import csv_files
 from tillroll.sources.landing import read_raw_tables
 from tillroll.sources.csv_files import read_csv_landing, read_sales_csv, write_sales_csv
 from tillroll.sources.sales_store import read_sales, replace_sales_table
@@ -73,6 +74,14 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert "1.50" in text and "-1.00" in text and '"Ann ""Al"" Lee"' in text
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 10)
+    path = run_dir(spark, "test-csv")
+    csv_files.write_csv(spark.range(25).coalesce(1), path)
+    lines = spark.read.text(path).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in lines) == [6, 11, 11]  # with a header each
+
+
 def test_csv_landing_reader_keeps_file_order(spark, tmp_path):
     # Two made-up landed files; the later file repeats a key with other content.
     first = tmp_path / "landing" / "a.csv"

@@ -26,6 +26,9 @@ _DIALECT = {
 }
 
 
+#: Most rows of a written file. A reader that allows line breaks inside quotes can't split a file.
+FILE_ROWS = 500_000
+
 #: Most columns that a delivered file may have.
 MOST_COLUMNS = 32
 
@@ -89,8 +92,8 @@ def read_csv_landing(spark: SparkSession, paths: str | Sequence[str], columns: S
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV files, replacing the folder: no index column, NULL
     as an empty field, text untrimmed and quoted when it holds a comma, quote
-    or line break (quotes doubled)."""
-    df.write.mode("overwrite").options(**_DIALECT).option("nullValue", "").csv(path)
+    or line break (quotes doubled). No file holds more than FILE_ROWS rows."""
+    df.write.mode("overwrite").options(**_DIALECT).option("nullValue", "").option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def write_sales_csv(sales: DataFrame, path: str) -> None:
