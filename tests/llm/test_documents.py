@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,15 @@ def test_near_copy_groups_match_all_pairs(spark, texts):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + empty
 
 
+def test_few_texts_and_bytes_are_exchanged_for_near_copies(spark):
+    keys = spark.range(20_000).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("key"), "id")
+    found = {r.id for r in near_copies.likely_among(keys, keys.where("id % 100 = 0"), 1 << 20).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 250
+    texts = pa.RecordBatch.from_pydict({"body": [" ".join(f"w{i}-{j}" for j in range(300)) for i in range(20)]})
+    rows = pa.Table.from_batches(near_copies._sign(iter([texts]), np.zeros(0, np.uint64), 80, 7)).to_pylist()
+    assert {len(r["first"]) / len(r["second"]) for r in rows if not r["edges"]} == {5 / 8}
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 300)
     base = words(4, 120)
