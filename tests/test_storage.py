@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from tests.edge_tables import edge_raw
 from tillroll.plans.pipeline import run_full_load
 from tillroll.plans.sales import sales_summary
 from tillroll.schemas import SALES_COLUMNS, SALES_SCHEMA
-from tillroll.session import run_dir
+from tillroll.session import only_last_stored, run_dir, stored
 from tillroll.sources import csv_files
 from tillroll.sources.landing import read_raw_tables
 from tillroll.sources.csv_files import read_csv_landing, read_sales_csv, write_sales_csv
@@ -159,3 +162,21 @@ def test_table_files_hold_ranges_of_dates(spark, small_dir):
     spans.sort()
     assert len(spans) > 4 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     spark.sql("DROP TABLE ranged_sales")
+
+
+def test_stored_tables_leave_no_shuffle_files_and_only_the_last_stays(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for d in folders for f in Path(d).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    with only_last_stored():
+        first = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test-stored")
+        last = stored(first.groupBy("count").agg(F.max("k").alias("k")), "test-stored")
+    for _ in range(50):  # they are deleted in the background
+        if not (left := shuffle_files() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert [Path(unquote(urlparse(df.inputFiles()[0]).path)).exists() for df in (first, last)] == [False, True]
+    assert {(r["count"], r["k"]) for r in last.collect()} == {(143, 5), (142, 6)}
