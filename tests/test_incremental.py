@@ -52,6 +52,18 @@ def test_runs_equal_full_rebuild(spark, raw, runs):
     assert _bag(store.watermarked_monthly_revenue()) == _bag(watermarked_monthly_revenue(raw))
 
 
+def test_a_run_parses_its_orders_once(spark, raw, monkeypatch):
+    plans, join_sales = [], incremental.join_sales
+
+    def spied(clean, keep):
+        plans.append(clean.orders._jdf.queryExecution().optimizedPlan().toString())
+        return join_sales(clean, keep)
+
+    monkeypatch.setattr(incremental, "join_sales", spied)
+    IncrementalStore(spark, run_dir(spark, "test-parsing")).apply(raw)
+    assert len(plans) == 1 and "[0-9]{4}-" not in plans[0]  # the pattern of dates
+
+
 def test_rerun_and_stopped_run_change_nothing(spark, raw):
     store = IncrementalStore(spark, run_dir(spark, "test-restart"))
     first, second = _views(raw, 2)

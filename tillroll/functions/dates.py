@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A four-digit year, then a month and a day of one or two digits.  The
-# pattern rules out what the date parser alone would let through
-# ('2022-007-04') and every placeholder token; the parser then rejects days
-# that do not exist ('2023-02-30').  There is no year 0.
-DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# pattern rules out what a cast alone would let through ('2023', ' 2022-07-04')
+# and every placeholder token; the cast then rejects days that do not exist
+# ('2023-02-30').  There is no year 0.
+DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def coerce_date(c: Column | str) -> Column:
     """Text 'yyyy-M-d' to a date; NULL when missing, malformed or not a real day."""
     s = F.col(c) if isinstance(c, str) else c
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-M-d"))
+    return F.when(s.rlike(DATE_PATTERN), s.try_cast("date"))
 
 
 def month_key(d: Column | str) -> Column:

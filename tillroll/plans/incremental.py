@@ -64,6 +64,7 @@ from tillroll.schemas import (
     SALES_SCHEMA,
     raw_schema,
 )
+from tillroll.session import stored
 
 #: Days behind the newest order date after which an order counts as late.
 WATERMARK_DAYS = 30
@@ -316,6 +317,8 @@ class IncrementalStore:
         new_firsts = {s: self.first_rows(s, this_run if s in given else []) for s in RAW_COLUMNS}
         all_runs = runs + this_run
         checked = checked_orders(new_firsts["orders"])
+        if sales:  # many steps read them, so texts are parsed once
+            checked = stored(checked, "checked_orders")
         if "orders" in given:
             self._write(self._audit_delta(rows["orders"], checked), "audit", epoch, attempt)
         if sales:
