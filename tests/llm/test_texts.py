@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import bpe, html_text, jobs, personal_data, topk_search, toxicity, url_filter
 
 
@@ -34,6 +35,15 @@ def test_ids_equal_the_tokenizers_library(spark, vocabulary):
         assert r.back == known.decode(want, skip_special_tokens=False)
 
 
+def test_one_python_worker_encodes_and_decodes(spark, vocabulary):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(["I'll don't", "", None, " ", "ΟΔΟΣ ab" * 40])], "doc_id int, text string, ids string")
+    done = corpus_pipeline.encoded(spark, docs, "")
+    assert done.columns == ["doc_id", "text", "ids", "ids_", "decoded"]
+    assert done._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    apart = docs.withColumn("ids_", bpe.encoder(spark, vocabulary)("text")).withColumn("decoded", bpe.decoder(spark, vocabulary)("ids_"))
+    assert sorted(done.collect()) == sorted(apart.collect())
+
+
 def toxic_corpus(n: int):
     """Made-up sentences; a text is toxic if it has an insult, which may carry any ending."""
     rng = random.Random(8)
