@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import exact_dedup, jobs, line_dedup, mixing, near_copies
 from tillroll.llm.rows import word_count
+from tillroll.llm.shared_runs import anchors, windows
+from tillroll.llm.shingles import Shingler
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row_key string, n long"
 
@@ -149,6 +151,21 @@ def test_shared_passages_go_from_end_to_end(spark, n, ends):
     assert found[12].startswith("é ") and len(found[12]) > len(passage)
 
 
+def test_texts_hashed_together_give_the_anchors_of_each_text_alone():
+    words = [str(n) for n in range(400)]
+    texts = [" ".join(words), None, " ".join(words[:49]), "", " ".join(words[30:80]), "a\n" * 200, " ".join(words[100:] * 2)]
+    shingler = Shingler(fold=False)
+    together = list(zip(*(x.tolist() for x in anchors(*shingler.joined_hashes(texts)))))
+    alone = []
+    for i, text in enumerate(texts):
+        of_text, found, hashes = anchors(*shingler.joined_hashes([text]))
+        assert not of_text.any()
+        assert set(found.tolist()) == set(windows(shingler.word_hashes(text))[0].tolist())
+        alone += [(i, *pair) for pair in zip(found.tolist(), hashes.tolist())]
+    assert together == alone
+    assert {i for i, _, _ in together} == {0, 4, 5, 6}
+
+
 def test_chunks_cover_the_text():
     for text in ("", "\n", "a", "a. b. c\n\n", "x " * 200 + "\n" + "y. " * 90, "\n".join(words(1, 99))):
         spans = line_dedup.chunks(text)
