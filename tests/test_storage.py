@@ -44,6 +44,25 @@ def test_full_load_is_idempotent_and_replaces_old_years(spark):
     assert years == {2023}
 
 
+def test_full_load_bounds_what_a_task_sorts(spark, monkeypatch):
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.maxConcurrentOutputFileWriters")
+    before, seen = [spark.conf.get(k) for k in keys], {}
+    writer = type(spark.range(1).write)
+    write = writer.parquet
+
+    def spied(self, path, *args, **kwargs):
+        seen[path] = [int(spark.conf.get(k).rstrip("b")) for k in keys]
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", spied)
+    path = run_dir(spark, "test-load")
+    run_full_load(spark, edge_raw(spark), path)
+    parts = [part for p, (part, _) in seen.items() if p == path or "/first_rows/" in p]
+    assert len(parts) == 4 and max(parts) <= 32 * 1024 * 1024
+    assert seen[path][1] > 1  # years are written side by side, not sorted first
+    assert [spark.conf.get(k) for k in keys] == before
+
+
 def test_year_read_prunes_partitions(spark):
     path = run_dir(spark, "test-year")
     run_full_load(spark, edge_raw(spark), path)

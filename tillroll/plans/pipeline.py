@@ -13,9 +13,12 @@ from tillroll.operators.cleaning import ORDER_RULES, customer_dimension, custome
 from tillroll.plans.audit import counted_firsts, tag_orders
 from tillroll.plans.insights import insights_report
 from tillroll.plans.sales import CleanTables, clean_all, join_sales
-from tillroll.session import stored
+from tillroll.session import setting, stored
 from tillroll.sources.sales_store import read_sales, store_sales, verify_stored
 
+#: A task sorts the part of a file that it reads by key. This bounds the part, and so the task's memory.
+PART_BYTES = 32 * 1024 * 1024
+
 
 @dataclass
 class LoadResult:
@@ -58,15 +61,16 @@ def run_full_load(
     With `rejected_path`, every raw order row that did not reach the table is
     written there too, with the first rule it failed.
     """
-    if report:  # the table and the drop counts both come from the first rows of each key
-        firsts = {source: stored(df, "first_rows") for source, df in counted_firsts(raw).items()}
-        orders = firsts["orders"].where(F.col("reject_reason").isNull()).drop("reject_reason", "_rows")
-        clean = CleanTables(customer_dimension(firsts["customers"]), product_dimension(firsts["products"]), orders)
-    else:
-        clean = clean_all(raw)
-    if rejected_path:  # both tables below read the dimensions
-        clean = CleanTables(stored(clean.customers, "customers"), stored(clean.products, "products"), clean.orders)
-    rows = store_sales(join_sales(clean), table_path)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(PART_BYTES)):
+        if report:  # the table and the drop counts both come from the first rows of each key
+            firsts = {source: stored(df, "first_rows") for source, df in counted_firsts(raw).items()}
+            orders = firsts["orders"].where(F.col("reject_reason").isNull()).drop("reject_reason", "_rows")
+            clean = CleanTables(customer_dimension(firsts["customers"]), product_dimension(firsts["products"]), orders)
+        else:
+            clean = clean_all(raw)
+        if rejected_path:  # both tables below read the dimensions
+            clean = CleanTables(stored(clean.customers, "customers"), stored(clean.products, "products"), clean.orders)
+        rows = store_sales(join_sales(clean), table_path)
     verify_stored(spark, table_path, rows)
     if rejected_path:
         tagged = tag_orders(raw["orders"], clean.customers, clean.products)

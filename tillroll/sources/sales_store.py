@@ -13,23 +13,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schemas import SALES_COLUMNS, SALES_SCHEMA
-from tillroll.session import run_dir, stored
+from tillroll.session import run_dir, setting, stored
+
+
+#: So many years a task writes side by side. It sorts its rows by year only if there are more.
+YEARS_AT_ONCE = 16
 
 
 def store_sales(sales: DataFrame, path: str, observation: Observation | None = None) -> int:
     """Overwrite the sales table at `path`; return the number of rows written.
 
     The row count is observed during the write itself, so no extra pass over
-    the data is needed to know it.
+    the data is needed to know it.  Tasks keep a file open for each year, so
+    they needn't hold all their rows to sort them by year first.
     """
     obs = observation or Observation("stored_sales")
     counted = sales.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (
-        counted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("order_year")
-        .parquet(path)
-    )
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("order_year")
+    with setting(sales.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(YEARS_AT_ONCE)):
+        writer.parquet(path)
     return int(obs.get["rows"])
 
 
