@@ -111,3 +111,9 @@ def test_generated_and_planted_rows_of_empty_tables(spark):
     ids = spark.createDataFrame([("C1", "P1")], "customer_id string, product_id string")
     planted = sampling.inject_invalid_orders(raw["orders"], ids.select("customer_id"), ids.select("product_id"), raw, 4, 1).collect()
     assert {(r.batch_id, r.landed_at is None) for r in planted} == {(1, False)}
+
+
+def test_generated_rows_are_stored_once(spark, small_dir):
+    folder = run_dir(spark, "test-generated")
+    made = generate_raw_tables(read_raw_tables(spark, small_dir), folder)
+    assert made.inputFiles() and all(folder.removeprefix("file:") in file for file in made.inputFiles())
